@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.config import EARLY_CUTOFF_DAY
 from cohortscope.operators import cleaning, features, funnel, reports, scoring, trends
+from cohortscope.session import checkpoint_dir
 from cohortscope.sources.tables import Inputs, load_inputs
 
 DERIVED_TABLES = ("base_students", "early_vle_features", "early_assess_features",
@@ -61,11 +62,17 @@ def build_derived(t: Inputs, cutoff_day: int = EARLY_CUTOFF_DAY) -> dict[str, Da
 
 
 def risk_from_derived(derived: dict[str, DataFrame]) -> DataFrame:
-    """Score every ``base_students`` row from the stored or lazy derived tables."""
+    """Score every ``base_students`` row from the stored or lazy derived tables.
+
+    Scoring reads the assembled features three times (scaling statistics, tier cut points,
+    the rows themselves), so the assembled table is checkpointed once to the shared
+    checkpoint folder, which also cuts the lineage back to the raw click log.
+    """
     assembled = features.assemble_features(
         derived["base_students"], derived["early_vle_features"],
         derived["early_assess_features"], derived["assessment_summary"])
-    return scoring.student_risk(assembled)
+    checkpoint_dir(assembled.sparkSession)
+    return scoring.student_risk(assembled.checkpoint(eager=True))
 
 
 def build_student_risk(t: Inputs, cutoff_day: int = EARLY_CUTOFF_DAY) -> DataFrame:

@@ -1,0 +1,30 @@
+-- Raw coded labels with cleaned values, ranks and row counts.
+WITH imd AS (
+  SELECT imd_band AS raw_value, count(*) AS n_rows,
+         CASE WHEN trim(imd_band) IN ('0-10', '10-20', '20-30', '30-40', '40-50', '50-60', '60-70', '70-80', '80-90', '90-100')
+              THEN trim(imd_band) || '%' ELSE trim(imd_band) END AS clean_value
+  FROM student_info GROUP BY imd_band
+)
+SELECT 'imd_band' AS column_name, raw_value, clean_value,
+       CAST(CASE clean_value WHEN '0-10%' THEN 1 WHEN '10-20%' THEN 2 WHEN '20-30%' THEN 3 WHEN '30-40%' THEN 4
+            WHEN '40-50%' THEN 5 WHEN '50-60%' THEN 6 WHEN '60-70%' THEN 7 WHEN '70-80%' THEN 8
+            WHEN '80-90%' THEN 9 WHEN '90-100%' THEN 10 END AS INTEGER) AS rank,
+       CAST(n_rows AS BIGINT) AS n_rows
+FROM imd
+UNION ALL
+SELECT 'age_band', age_band, age_band,
+       CAST(CASE age_band WHEN '0-35' THEN 1 WHEN '35-55' THEN 2 WHEN '55<=' THEN 3 END AS INTEGER),
+       CAST(count(*) AS BIGINT)
+FROM student_info GROUP BY age_band
+UNION ALL
+SELECT 'highest_education', highest_education, highest_education,
+       CAST(CASE highest_education WHEN 'No Formal quals' THEN 1 WHEN 'Lower Than A Level' THEN 2
+            WHEN 'A Level or Equivalent' THEN 3 WHEN 'HE Qualification' THEN 4
+            WHEN 'Post Graduate Qualification' THEN 5 END AS INTEGER),
+       CAST(count(*) AS BIGINT)
+FROM student_info GROUP BY highest_education
+UNION ALL
+SELECT 'final_result', final_result,
+       CASE WHEN final_result IN ('Pass', 'Fail', 'Withdrawn', 'Distinction') THEN final_result ELSE 'Unknown' END,
+       CAST(NULL AS INTEGER), CAST(count(*) AS BIGINT)
+FROM student_info GROUP BY final_result

@@ -100,6 +100,8 @@ def stable_dir(spark: SparkSession, purpose: str, source: str) -> str:
     """
     import hashlib
 
-    digest = hashlib.sha1(os.path.abspath(source).encode() if "://" not in source
-                          else source.encode()).hexdigest()[:16]
+    from cohortscope import __version__
+
+    where = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(f"{__version__}|{where}".encode()).hexdigest()[:16]
     return f"{output_dir(spark)}/{purpose}/{digest}"

@@ -90,6 +90,34 @@ def inactivity_at_cutoff(
         .alias("inactive_flag"))
 
 
+
+def inactivity_gap_alerts(
+    student_info: DataFrame, student_vle: DataFrame, gap_days: int = 14,
+    cutoff_day: int = EARLY_CUTOFF_DAY,
+) -> DataFrame:
+    """Per enrolment, every run of at least ``gap_days`` consecutive days without a click row
+    inside days 0 to ``cutoff_day``: the run's first day, the day the alert fires (the
+    ``gap_days``-th idle day) and the last active day before it (NULL when the run starts on
+    day 0).
+
+    Runs are the gaps between consecutive distinct active days, with day -1 and
+    ``cutoff_day + 1`` as bounds, so the window per enrolment holds at most
+    ``cutoff_day + 3`` rows however many clicks the enrolment has.
+    """
+    keys = enrolments(student_info)
+    days = (student_vle.where(F.col("date").between(0, cutoff_day))
+            .select(*ENROLMENT, "date").distinct()
+            .join(keys, ENROLMENT, "left_semi"))
+    bounds = keys.select(*ENROLMENT, F.explode(F.array(
+        F.lit(-1).cast("long"), F.lit(cutoff_day + 1).cast("long"))).alias("date"))
+    w = Window.partitionBy(*ENROLMENT).orderBy("date")
+    gaps = days.unionByName(bounds).withColumn("next_day", F.lead("date").over(w))
+    idle = F.col("next_day") - F.col("date") - 1
+    return gaps.where(idle >= gap_days).select(
+        *ENROLMENT, (F.col("date") + 1).alias("gap_start"),
+        (F.col("date") + gap_days).alias("alert_day"),
+        F.when(F.col("date") >= 0, F.col("date")).alias("last_active_day"))
+
 def first_engagement(
     student_info: DataFrame,
     student_vle: DataFrame,

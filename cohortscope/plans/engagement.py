@@ -60,6 +60,12 @@ def inactivity_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.inactivity_at_cutoff(t.student_info, t.student_vle)
 
 
+def inactivity_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per enrolment every run of 14 or more idle days within days 0 to 30."""
+    t = load_inputs(spark, data_dir)
+    return engagement.inactivity_gap_alerts(t.student_info, t.student_vle)
+
+
 def first_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per enrolment first and last click day and first submission day."""
     t = load_inputs(spark, data_dir)

@@ -11,6 +11,7 @@ MODULES = (
     "cohortscope.plans.outcomes",
     "cohortscope.plans.approximate",
     "cohortscope.plans.storage",
+    "cohortscope.plans.modeling",
 )
 
 

@@ -32,11 +32,16 @@ def early_activity(student_vle: DataFrame, cutoff_day: int = EARLY_CUTOFF_DAY) -
 
 
 def click_totals(clicks: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys``: total clicks (repeats counted), distinct days, distinct resources."""
+    """Per ``keys``: total clicks (repeats counted), distinct days, distinct resources.
+
+    Distinct days and resources are sizes of sets merged map-side in one aggregation. Both
+    sets are bounded by reference data (the course's day range, the cohort's resources), so
+    this avoids the row expansion and second shuffle of two distinct aggregates.
+    """
     return clicks.groupBy(*keys).agg(
         F.sum("sum_click").cast("long").alias("total_clicks"),
-        F.count_distinct("date").alias("active_days"),
-        F.count_distinct("id_site").alias("resources"),
+        F.size(F.collect_set("date")).cast("long").alias("active_days"),
+        F.size(F.collect_set("id_site")).cast("long").alias("resources"),
     )
 
 

@@ -48,11 +48,12 @@ def cohort_trends(student_vle: DataFrame, student_info: DataFrame) -> DataFrame:
 
 
 def student_weekly_clicks(student_vle: DataFrame) -> DataFrame:
-    """Per enrolment and week with rows: clicks, distinct active days, distinct resources."""
+    """Per enrolment and week with rows: clicks, distinct active days, distinct resources
+    (set sizes: at most 7 days and the cohort's resources per group)."""
     return with_week(student_vle).groupBy(*ENROLMENT, "week_number").agg(
         F.sum("sum_click").cast("long").alias("clicks"),
-        F.count_distinct("date").alias("active_days"),
-        F.count_distinct("id_site").alias("resources"),
+        F.size(F.collect_set("date")).cast("long").alias("active_days"),
+        F.size(F.collect_set("id_site")).cast("long").alias("resources"),
     )
 
 

@@ -31,7 +31,7 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     Repeated change rows count once; applying the same changes again gives the same table.
     """
     changes = changes.select(*target.columns).distinct()
-    kept = target.join(changes.select(*keys), keys, "left_anti")
+    kept = target.join(changes.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(changes)
 
 

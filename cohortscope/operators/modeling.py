@@ -173,8 +173,12 @@ def risk_weight_calibration(risk: DataFrame, reg_param: float = 0.0) -> DataFram
     A logistic regression of non-completion on the six component shares, with every
     coefficient bounded below by 0 so each component can only add risk, is fitted on the
     ``train`` enrolments. Calibrated points are the coefficients rescaled to sum to 100, so
-    they replace the hand-set points of the same 0-100 score. The held-out enrolments give
-    the ROC area of the hand-set total and of the calibrated total. One row per component.
+    they replace the hand-set points of the same 0-100 score. Because a component whose
+    shares sit in a narrow band (e.g. clicks scaled against one extreme account) needs a large
+    coefficient to matter, each row also gives the training standard deviation of the share
+    and the coefficient per standard deviation, which compares components fairly. The
+    held-out enrolments give the ROC area of the hand-set total and of the calibrated total.
+    One row per component.
     """
     frame = _checkpointed(component_frame(risk))
     share_cols = [f"{c.name}_share" for c in RISK_COMPONENTS]
@@ -187,6 +191,8 @@ def risk_weight_calibration(risk: DataFrame, reg_param: float = 0.0) -> DataFram
         lowerBoundsOnCoefficients=Matrices.dense(1, n, [0.0] * n))
     model = lr.fit(train)
     coefs = [float(x) for x in model.coefficients]
+    spread = train.agg(*[F.stddev_samp(c).alias(c) for c in share_cols]).first()
+    sds = [float(spread[c]) if spread[c] is not None else None for c in share_cols]
     total = sum(coefs)
     calibrated = [100.0 * c / total if total > 0 else 100.0 / n for c in coefs]
 
@@ -199,13 +205,16 @@ def risk_weight_calibration(risk: DataFrame, reg_param: float = 0.0) -> DataFram
     counts = frame.groupBy().pivot("split", ["train", "test"]).count().first()
 
     spark = risk.sparkSession
-    rows = [(i + 1, c.name, c.source, float(c.points), coefs[i], calibrated[i])
+    rows = [(i + 1, c.name, c.source, float(c.points), coefs[i], calibrated[i], sds[i],
+             coefs[i] * sds[i] if sds[i] is not None else None)
             for i, c in enumerate(RISK_COMPONENTS)]
     out = spark.createDataFrame(
         rows, "position int, component string, source string, hand_set_points double, "
-              "coefficient double, calibrated_points double")
+              "coefficient double, calibrated_points double, share_sd double, "
+              "coefficient_per_sd double")
     return out.select(
         "position", "component", "source", "hand_set_points", "coefficient",
+        "share_sd", "coefficient_per_sd",
         round_half_even(F.col("calibrated_points"), 2).alias("calibrated_points"),
         F.lit(float(model.intercept)).alias("intercept"),
         F.lit(auc_hand).cast("double").alias("heldout_auc_hand_set"),

@@ -100,23 +100,31 @@ def inactivity_gap_alerts(
     ``gap_days``-th idle day) and the last active day before it (NULL when the run starts on
     day 0).
 
-    Runs are the gaps between consecutive distinct active days, with day -1 and
-    ``cutoff_day + 1`` as bounds, so the window per enrolment holds at most
-    ``cutoff_day + 3`` rows however many clicks the enrolment has.
+    Active days become one bit mask per enrolment, a ``bit_or`` that combines map-side, so the
+    click log is shuffled once as at most one row per enrolment and task, whatever share of
+    rows one enrolment holds. The roster is left-joined on the same key; runs are read off the
+    mask with array functions, bounded by the window's length.
     """
-    keys = enrolments(student_info)
-    days = (student_vle.where(F.col("date").between(0, cutoff_day))
-            .select(*ENROLMENT, "date").distinct()
-            .join(keys, ENROLMENT, "left_semi"))
-    bounds = keys.select(*ENROLMENT, F.explode(F.array(
-        F.lit(-1).cast("long"), F.lit(cutoff_day + 1).cast("long"))).alias("date"))
-    w = Window.partitionBy(*ENROLMENT).orderBy("date")
-    gaps = days.unionByName(bounds).withColumn("next_day", F.lead("date").over(w))
-    idle = F.col("next_day") - F.col("date") - 1
-    return gaps.where(idle >= gap_days).select(
-        *ENROLMENT, (F.col("date") + 1).alias("gap_start"),
-        (F.col("date") + gap_days).alias("alert_day"),
-        F.when(F.col("date") >= 0, F.col("date")).alias("last_active_day"))
+    if not 0 <= cutoff_day <= 61:
+        raise ValueError("cutoff_day must lie in 0..61 to fit a day mask")
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("date").cast("int"))
+    masks = (student_vle.where(F.col("date").between(0, cutoff_day))
+             .groupBy(*ENROLMENT).agg(F.bit_or(day_bit).alias("_mask")))
+    joined = enrolments(student_info).join(masks, ENROLMENT, "left")
+    mask = F.coalesce(F.col("_mask"), F.lit(0).cast("long"))
+    window_days = F.sequence(F.lit(0), F.lit(cutoff_day))
+    active = F.concat(
+        F.array(F.lit(-1)),
+        F.filter(window_days, lambda d: F.getbit(mask, d) == 1),
+        F.array(F.lit(cutoff_day + 1)))
+    pairs = F.arrays_zip(F.slice(active, 1, F.size(active) - 1).alias("prev"),
+                         F.slice(active, 2, F.size(active)).alias("next"))
+    gaps = F.filter(pairs, lambda g: g["next"] - g["prev"] - 1 >= gap_days)
+    runs = joined.select(*ENROLMENT, F.explode(gaps).alias("_g"))
+    prev = F.col("_g.prev").cast("long")
+    return runs.select(
+        *ENROLMENT, (prev + 1).alias("gap_start"), (prev + gap_days).alias("alert_day"),
+        F.when(prev >= 0, prev).alias("last_active_day"))
 
 def first_engagement(
     student_info: DataFrame,

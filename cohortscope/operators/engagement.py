@@ -126,6 +126,49 @@ def inactivity_gap_alerts(
         *ENROLMENT, (prev + 1).alias("gap_start"), (prev + gap_days).alias("alert_day"),
         F.when(prev >= 0, prev).alias("last_active_day"))
 
+
+def cohort_retention_curve(
+    student_info: DataFrame, student_vle: DataFrame, first_week: int = 0, last_week: int = 39,
+) -> DataFrame:
+    """Per cohort and week ``first_week`` to ``last_week``: enrolments of the cohort, those
+    with a click row in the week, those still engaged (last click week at or after it) and
+    both as shares of the cohort's enrolments.
+
+    One shuffle of the click log gives each enrolment its set of active weeks (bounded by the
+    course's weeks) and its last week; counts per cohort and week follow from small
+    aggregates, and the running "still engaged" count is a window over at most one row per
+    week of a cohort.
+    """
+    roster = enrolments(student_info)
+    weeks = student_vle.withColumn("week_number", week_number("date"))
+    per_enrolment = (weeks.groupBy(*ENROLMENT).agg(
+        F.collect_set("week_number").alias("_weeks"), F.max("week_number").alias("_last"))
+        .join(roster, ENROLMENT, "left_semi"))
+    active = (per_enrolment.select(*COHORT, F.explode("_weeks").alias("week_number"))
+              .groupBy(*COHORT, "week_number").agg(F.count(F.lit(1)).alias("n_active")))
+    last = (per_enrolment.groupBy(*COHORT, F.col("_last").alias("week_number"))
+            .agg(F.count(F.lit(1)).alias("_n_last")))
+    size = roster.groupBy(*COHORT).agg(F.count(F.lit(1)).alias("n_enrolments"))
+    grid = size.select(*COHORT, "n_enrolments", F.explode(
+        F.sequence(F.lit(first_week).cast("long"), F.lit(last_week).cast("long")))
+        .alias("week_number"))
+    # Enrolments whose last week falls after the range stay engaged through every week of it.
+    capped = last.withColumn("week_number", F.greatest(
+        F.least(F.col("week_number"), F.lit(last_week).cast("long")),
+        F.lit(first_week - 1).cast("long"))).groupBy(*COHORT, "week_number").agg(
+        F.sum("_n_last").alias("_n_last"))
+    later = Window.partitionBy(*COHORT).orderBy(F.col("week_number").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    out = (grid.join(active, [*COHORT, "week_number"], "left")
+           .join(capped, [*COHORT, "week_number"], "left")
+           .withColumn("n_retained",
+                       F.sum(F.coalesce("_n_last", F.lit(0))).over(later).cast("long"))
+           .fillna(0, subset=["n_active"]))
+    return out.select(
+        *COHORT, "week_number", "n_enrolments", "n_active", "n_retained",
+        ratio("n_active", "n_enrolments").alias("active_share"),
+        ratio("n_retained", "n_enrolments").alias("retained_share"))
+
 def first_engagement(
     student_info: DataFrame,
     student_vle: DataFrame,

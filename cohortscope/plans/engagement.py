@@ -66,6 +66,12 @@ def inactivity_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.inactivity_gap_alerts(t.student_info, t.student_vle)
 
 
+def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort and week 0-39 the shares of enrolments active and still engaged."""
+    t = load_inputs(spark, data_dir)
+    return engagement.cohort_retention_curve(t.student_info, t.student_vle)
+
+
 def first_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per enrolment first and last click day and first submission day."""
     t = load_inputs(spark, data_dir)

@@ -107,3 +107,15 @@ def test_filters_and_columns_reach_the_scan(spark):
     plan = trends._jdf.queryExecution().executedPlan().toString()
     assert ("ReadSchema: struct<code_module:string,code_presentation:string,id_student:bigint,"
             "final_result:string>") in plan
+
+
+def test_retention_never_rises_and_bounds_activity(spark):
+    rows = engagement.cohort_retention_curve(spark, data_dir("odd")).collect()
+    by_cohort = {}
+    for r in rows:
+        assert r.n_active <= r.n_retained <= r.n_enrolments
+        by_cohort.setdefault((r.code_module, r.code_presentation), []).append(r)
+    for series in by_cohort.values():
+        series.sort(key=lambda r: r.week_number)
+        assert [r.week_number for r in series] == list(range(0, 40))
+        assert all(a.n_retained >= b.n_retained for a, b in zip(series, series[1:]))

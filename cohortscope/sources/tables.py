@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,25 +38,36 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return bind_schema(df, schema) if schema is not None else trim_headers(df)
 
 
-@dataclass
 class Inputs:
-    """The seven raw inputs as lazy DataFrames (nothing is read until an action runs)."""
+    """The seven raw inputs of one folder as lazy DataFrames.
+
+    Each table is bound (path resolved, schema read and checked) the first time it is used,
+    so a job touching two tables does not open the other five; nothing is read until an
+    action runs.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._data_dir = data_dir
+        self._bound: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._bound:
+            self._bound[name] = read_input(self._spark, self._data_dir, name)
+        return self._bound[name]
 
-    courses: DataFrame
-    assessments: DataFrame
-    vle: DataFrame
-    student_info: DataFrame
-    student_registration: DataFrame
-    student_assessment: DataFrame
-    student_vle: DataFrame
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in INPUT_TABLES:
+            return self.table(name)
+        raise AttributeError(name)
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in INPUT_TABLES}
+        return {name: self.table(name) for name in INPUT_TABLES}
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """Bind all seven inputs of ``data_dir`` (one ``<name>.parquet`` per table)."""
-    return Inputs(**{name: read_input(spark, data_dir, name) for name in INPUT_TABLES})
+    """The seven inputs of ``data_dir`` (one ``<name>.parquet`` per table), bound on use."""
+    return Inputs(spark, data_dir)
 
 
 def register_inputs(spark: SparkSession, inputs: Inputs) -> None:

@@ -21,6 +21,12 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (one entry per enrolment in the keyed streams and the alert stream) lives
+    # in RocksDB on local disk instead of executor memory, with changelog checkpoints so each
+    # micro-batch uploads only what changed.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 OUTPUT_DIR_KEY = "cohortscope.output.dir"

@@ -14,23 +14,29 @@ from cohortscope.operators.joins import broadcast_if_small
 
 
 def column_profile(name: str, df: DataFrame) -> DataFrame:
-    """Per column of ``df``: rows, NULL cells, distinct non-NULL values, repeated rows."""
-    n_rows = df.agg(F.count(F.lit(1)).alias("n")).scalar()
-    repeated = n_rows - df.distinct().agg(F.count(F.lit(1))).scalar()
-    parts = []
-    for column in df.columns:
+    """Per column of ``df``: rows, NULL cells, distinct non-NULL values, repeated rows.
+
+    All columns are profiled in one aggregation over one scan: Spark plans the per-column
+    distinct counts as one expanded aggregate that drops repeated values map-side before
+    the shuffle. Repeated rows are table rows minus distinct rows, a second aggregate.
+    """
+    cols = df.columns
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, column in enumerate(cols):
         c = F.col(f"`{column}`")
-        parts.append(df.agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.sum(F.when(c.isNull(), 1).otherwise(0)).cast("long").alias("n_null"),
-            F.count_distinct(c).alias("n_distinct"),
-        ).select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
-                 "n_rows", "n_null", "n_distinct",
-                 repeated.cast("long").alias("n_repeated_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        aggs += [F.sum(F.when(c.isNull(), 1).otherwise(0)).cast("long").alias(f"_null{i}"),
+                 F.count_distinct(c).alias(f"_dist{i}")]
+    stats = df.agg(*aggs)
+    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+    per_column = F.explode(F.array(*[
+        F.struct(F.lit(column).alias("column_name"), F.col(f"_null{i}").alias("n_null"),
+                 F.col(f"_dist{i}").alias("n_distinct"))
+        for i, column in enumerate(cols)])).alias("_c")
+    return stats.select("_rows", per_column).select(
+        F.lit(name).alias("table_name"), F.col("_c.column_name").alias("column_name"),
+        F.col("_rows").alias("n_rows"), F.col("_c.n_null").alias("n_null"),
+        F.col("_c.n_distinct").alias("n_distinct"),
+        (F.col("_rows") - distinct_rows).cast("long").alias("n_repeated_rows"))
 
 
 def input_quality_report(tables: dict[str, DataFrame]) -> DataFrame:

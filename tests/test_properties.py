@@ -93,7 +93,8 @@ def test_sample_size_and_determinism(spark):
 def test_plans_have_no_python_udf(spark):
     folder = data_dir("sf0.001")
     for fn in (products.student_risk, products.funnel_summary, products.cohort_trends,
-               engagement.engagement_streaks):
+               engagement.engagement_streaks, engagement.inactivity_gap_alerts,
+               engagement.cohort_retention_curve, engagement.student_week_vector):
         plan = fn(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
         assert "ArrowEvalPython" not in plan

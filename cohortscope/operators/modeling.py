@@ -136,6 +136,8 @@ def dropout_classifier(risk: DataFrame, reg_param: float = 0.001) -> DataFrame:
     """
     frame = _checkpointed(classifier_frame(risk))
     train = frame.where((F.col("split") == "train") & F.col("label").isNotNull())
+    if train.isEmpty():
+        raise ValueError("no training enrolment with a known outcome")
     model = dropout_pipeline(reg_param).fit(train)
     scored = model.transform(frame).withColumn(
         "p_not_complete", vector_to_array("probability")[1])
@@ -248,6 +250,12 @@ def engagement_clusters(
     distance to the assigned centre.
     """
     active = _checkpointed(profile_shares(week_vectors))
+    if active.isEmpty():
+        return week_vectors.select(
+            *ENROLMENT, F.lit(-1).alias("cluster"),
+            F.col("total_clicks").cast("long").alias("total_clicks"),
+            F.lit(0).alias("active_weeks"), F.lit(None).cast("int").alias("peak_week"),
+            F.lit(None).cast("double").alias("distance_to_centre"))
     model = KMeans(featuresCol="shape", predictionCol="raw_cluster", k=k, seed=seed,
                    maxIter=50, initMode="k-means||").fit(active)
     centres = model.clusterCenters()

@@ -106,6 +106,10 @@ def threshold_bootstrap(
     replicate values), the bootstrap standard error, the mean replicate value and the number
     of replicates.
     """
+    if n_replicates < 2:
+        raise ValueError("need at least two replicates")
+    if not 0.0 < confidence < 1.0:
+        raise ValueError("confidence must lie strictly between 0 and 1")
     hist = score_histogram(scored, column)
     per_rep = weighted_quantiles(replicate_counts(hist, n_replicates, seed), quantiles)
     # Both cut points read the replicate table; store it once in the checkpoint folder.

@@ -154,3 +154,17 @@ def test_cluster_profiles_cover_every_enrolment(spark):
     n = products.base_students(spark, folder).select(*ENROLMENT).distinct().count()
     assert sum(r.n_enrolments for r in profiles) == n
     assert all(len(r.mean_weekly_clicks) == 43 for r in profiles)
+
+
+def test_clusters_without_any_click_are_all_unassigned(spark):
+    rows = [(i, "AAA", "2013J", [0] * 43, 0) for i in range(3)]
+    vectors = spark.createDataFrame(
+        rows, "id_student long, code_module string, code_presentation string, "
+              "weekly_clicks array<long>, total_clicks long")
+    out = modeling.engagement_clusters(vectors).collect()
+    assert [r.cluster for r in out] == [-1, -1, -1]
+
+
+def test_bootstrap_rejects_too_few_replicates(spark, risk):
+    with pytest.raises(ValueError):
+        resampling.threshold_bootstrap(risk, n_replicates=1)

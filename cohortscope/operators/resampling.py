@@ -63,6 +63,10 @@ def replicate_counts(histogram: DataFrame, n_replicates: int = DEFAULT_REPLICATE
         "value_key": F.xxhash64(F.col("value")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)),
         "replicate": F.explode(F.sequence(F.lit(0), F.lit(n_replicates - 1))),
     }).select("replicate", "value", "value_key", "n")
+    # The histogram is tiny, so spread the draws by replicate over an explicit number of
+    # tasks (an explicit count is kept by adaptive execution) instead of one Python worker.
+    slices = max(1, min(n_replicates, histogram.sparkSession.sparkContext.defaultParallelism))
+    keyed = keyed.repartition(slices, "replicate")
     drawn = keyed.mapInPandas(_poisson_counts(seed),
                               "replicate int, value double, count long")
     original = histogram.select(F.lit(-1).alias("replicate"), "value",

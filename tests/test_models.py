@@ -168,3 +168,14 @@ def test_clusters_without_any_click_are_all_unassigned(spark):
 def test_bootstrap_rejects_too_few_replicates(spark, risk):
     with pytest.raises(ValueError):
         resampling.threshold_bootstrap(risk, n_replicates=1)
+
+
+def test_bootstrap_is_reproducible_across_partitionings(spark, risk):
+    a = sorted(map(tuple, resampling.threshold_bootstrap(risk, n_replicates=40).collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = sorted(map(tuple, resampling.threshold_bootstrap(
+            risk.repartition(5), n_replicates=40).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert a == b

@@ -127,6 +127,46 @@ def dropout_pipeline(reg_param: float = 0.001, max_iter: int = 100) -> Pipeline:
     return Pipeline(stages=[imputer, assembler, lr])
 
 
+def fit_dropout_model(risk: DataFrame, reg_param: float = 0.001):
+    """The checkpointed classifier frame, its labelled training rows and the fitted pipeline."""
+    frame = _checkpointed(classifier_frame(risk))
+    train = frame.where((F.col("split") == "train") & F.col("label").isNotNull())
+    if train.isEmpty():
+        raise ValueError("no training enrolment with a known outcome")
+    return frame, train, dropout_pipeline(reg_param).fit(train)
+
+
+def _feature_label(column: str) -> str:
+    for suffix in ("_value_filled", "_value"):
+        if column.endswith(suffix):
+            return column[: -len(suffix)]
+    return column
+
+
+def dropout_model_coefficients(risk: DataFrame, reg_param: float = 0.001) -> DataFrame:
+    """The fitted dropout model explained: one row per day-30 feature with its coefficient
+    (log-odds per unit), the training standard deviation of the (imputed) feature, the
+    coefficient per standard deviation and the odds ratio of a one-deviation increase, plus
+    the intercept. Only the coefficient vector comes back from the fit."""
+    _, train, model = fit_dropout_model(risk, reg_param)
+    imputer, assembler, lr = model.stages
+    names = assembler.getInputCols()
+    spread = imputer.transform(train).agg(*[F.stddev_samp(c).alias(c) for c in names]).first()
+    rows = []
+    for i, name in enumerate(names):
+        coef = float(lr.coefficients[i])
+        sd = float(spread[name]) if spread[name] is not None else None
+        per_sd = coef * sd if sd is not None else None
+        rows.append((i + 1, _feature_label(name), coef, sd, per_sd))
+    out = risk.sparkSession.createDataFrame(
+        rows, "position int, feature string, coefficient double, feature_sd double, "
+              "coefficient_per_sd double")
+    return out.select(
+        "position", "feature", "coefficient", "feature_sd", "coefficient_per_sd",
+        F.exp("coefficient_per_sd").alias("odds_ratio_per_sd"),
+        F.lit(float(lr.intercept)).alias("intercept"))
+
+
 def dropout_classifier(risk: DataFrame, reg_param: float = 0.001) -> DataFrame:
     """Probability of not completing (Withdrawn or Fail) for every enrolment, from its day-30
     features, with the area under the ROC curve on the held-out enrolments.
@@ -134,11 +174,7 @@ def dropout_classifier(risk: DataFrame, reg_param: float = 0.001) -> DataFrame:
     Trained on the labelled ``train`` enrolments; every enrolment is scored, including those
     with an unknown outcome (``split`` = ``unlabelled``).
     """
-    frame = _checkpointed(classifier_frame(risk))
-    train = frame.where((F.col("split") == "train") & F.col("label").isNotNull())
-    if train.isEmpty():
-        raise ValueError("no training enrolment with a known outcome")
-    model = dropout_pipeline(reg_param).fit(train)
+    frame, _, model = fit_dropout_model(risk, reg_param)
     scored = model.transform(frame).withColumn(
         "p_not_complete", vector_to_array("probability")[1])
     test = scored.where((F.col("split") == "test") & F.col("label").isNotNull())

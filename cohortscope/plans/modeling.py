@@ -18,6 +18,12 @@ def dropout_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.dropout_classifier(build_student_risk(load_inputs(spark, data_dir)))
 
 
+def dropout_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day-30 feature of the dropout model its coefficient and odds ratio per deviation."""
+    return modeling.dropout_model_coefficients(
+        build_student_risk(load_inputs(spark, data_dir)))
+
+
 def risk_weight_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six risk components' hand-set points next to points fitted to non-completion."""
     return modeling.risk_weight_calibration(build_student_risk(load_inputs(spark, data_dir)))

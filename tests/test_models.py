@@ -179,3 +179,23 @@ def test_bootstrap_is_reproducible_across_partitionings(spark, risk):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_model_coefficients_reproduce_the_probabilities(spark, risk):
+    coefs = modeling.dropout_model_coefficients(risk).orderBy("position").collect()
+    assert [r.feature for r in coefs] == [
+        n.removesuffix("_value") for n in modeling.feature_names()]
+    # Rebuild each probability by hand from the coefficients and the imputed features.
+    frame, train, model = modeling.fit_dropout_model(risk)
+    imputer = model.stages[0]
+    filled = imputer.transform(frame.where(F.col("split") == "test")).limit(50).collect()
+    names = model.stages[1].getInputCols()
+    probs = {(r.id_student, r.code_module, r.code_presentation): r.p_not_complete
+             for r in modeling.dropout_classifier(risk).collect()}
+    for row in filled:
+        z = coefs[0].intercept + sum(c.coefficient * row[n] for c, n in zip(coefs, names))
+        key = (row.id_student, row.code_module, row.code_presentation)
+        assert probs[key] == pytest.approx(1 / (1 + np.exp(-z)), abs=1e-9)
+    for c in coefs:
+        if c.coefficient_per_sd is not None:
+            assert c.odds_ratio_per_sd == pytest.approx(np.exp(c.coefficient_per_sd))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.llm import tokens
+from cohortscope.llm import licenses, secrets, tokens
 from cohortscope.sources.tables import table_path
 
 
@@ -22,3 +22,13 @@ def word_vocabulary() -> str:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and the decoded text of every document."""
     return tokens.round_trip_digests(documents(spark, data_dir), word_vocabulary())
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices, misspelt ones too, of every document."""
+    return licenses.license_scan(documents(spark, data_dir))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials standing in every document."""
+    return secrets.secret_scan(documents(spark, data_dir))

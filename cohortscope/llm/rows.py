@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,7 @@ def column(name: str) -> Column:
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of each part hold about ``SLICE_BYTES`` (one row at least)."""
     start, held = 0, 0
-    for row, size in enumerate(pa.compute.binary_length(batch[text]).to_pylist()):
+    for row, size in enumerate(pc.binary_length(batch[text]).to_pylist()):
         if held and held + (size or 0) > SLICE_BYTES:
             yield batch.slice(start, row - start)
             start, held = row, 0

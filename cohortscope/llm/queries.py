@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.llm import licenses, secrets, tokens
+from cohortscope.llm import licenses, personal, quality, secrets, tokens
 from cohortscope.sources.tables import table_path
 
 
@@ -32,3 +32,14 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials standing in every document."""
     return secrets.secret_scan(documents(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition counts, distance from the languages' habits and verdict of every document."""
+    docs = documents(spark, data_dir)
+    return quality.quality_rules(docs, quality.learn_references(docs))
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data standing in every document."""
+    return personal.personal_data(documents(spark, data_dir))

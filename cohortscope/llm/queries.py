@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.llm import licenses, personal, quality, secrets, tokens
+from cohortscope.llm import licenses, personal, quality, secrets, simhash, tokens
 from cohortscope.sources.tables import table_path
 
 
@@ -43,3 +43,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data standing in every document."""
     return personal.personal_data(documents(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(documents(spark, data_dir))

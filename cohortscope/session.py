@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    # Checkpointed intermediate tables go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (one entry per enrolment in the keyed streams and the alert stream) lives
     # in RocksDB on local disk instead of executor memory, with changelog checkpoints so each
     # micro-batch uploads only what changed.
@@ -66,19 +68,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder is created and registered when the setting is absent.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
+    registered = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if registered.isDefined():
+        return (current or registered.get()).rstrip("/")
     if not current:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        current = jdir.get() if jdir.isDefined() else None
-    if current:
-        return current.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    current = tempfile.mkdtemp(prefix="cohortscope-")
-    spark.conf.set("spark.checkpoint.dir", current)
+        if not _is_local(spark):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        current = tempfile.mkdtemp(prefix="cohortscope-")
     spark.sparkContext.setCheckpointDir(current)
-    return spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    return (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext._jsc.sc().getCheckpointDir().get()).rstrip("/")
 
 
 def output_dir(spark: SparkSession) -> str:

@@ -31,6 +31,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself made in this run, such as a stored
+    intermediate table it has finished with; never a path taken from outside."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)

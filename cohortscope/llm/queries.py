@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.llm import licenses, personal, quality, secrets, simhash, tokens
+from cohortscope.llm import licenses, personal, phrases, quality, secrets, simhash, tokens
 from cohortscope.sources.tables import table_path
 
 
@@ -14,6 +14,10 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "benchmark"))
+
+
 def word_vocabulary() -> str:
     """Path of the lower-case word vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -48,3 +52,8 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(documents(spark, data_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark's items."""
+    return phrases.contamination(documents(spark, data_dir), benchmark(spark, data_dir))

@@ -47,6 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         now = links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long")),
                         F.sum(F.hash("b", "a").cast("long"))).first()
         if now == seen or now[0] == 0:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            return links.select(F.explode(F.array("a", "b")).alias("node"),
+                                F.col("b").alias("component")).distinct()
         seen = now
         links = _hang_up(links).checkpoint()

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.llm import licenses, personal, phrases, quality, secrets, simhash, tokens
+from cohortscope.llm import (licenses, lines, personal, phrases, quality, secrets, simhash,
+                             tokens)
 from cohortscope.sources.tables import table_path
 
 
@@ -57,3 +58,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document stands in the benchmark's items."""
     return phrases.contamination(documents(spark, data_dir), benchmark(spark, data_dir))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that it shares with an earlier place."""
+    return lines.dedup_lines(documents(spark, data_dir))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.llm.components import connected_components
+from cohortscope.llm.entries import lists_to_compare, tree_links
 from cohortscope.llm.rows import column, map_texts
 from cohortscope.session import checkpoint_dir
 
@@ -62,20 +63,6 @@ def near(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return found
 
 
-def tree_links(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect what a symmetric matrix of links connects, without any circle."""
-    free, links = np.ones(len(linked), bool), []
-    for start in range(len(linked)):
-        reached = [start] if free[start] else []
-        free[start] = False
-        for node in reached:
-            fresh = np.flatnonzero(linked[node] & free)
-            free[fresh] = False
-            reached += fresh.tolist()
-            links += [(node, other) for other in fresh.tolist()]
-    return links
-
-
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each row's list of (fingerprint, node)."""
     for batch in batches:
@@ -104,19 +91,7 @@ def near_links(prints: DataFrame) -> DataFrame:
     postings = prints.select(
         member, F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask))
                                        for mask in signed])).alias("group", "bytes"))
-    sizes = postings.groupBy("group", "bytes").count().where("count > 1")
-    shared = (postings.join(sizes, ["group", "bytes"])
-              .withColumn("parts", F.ceil(F.col("count") / PART_SIZE).cast("int"))
-              .withColumn("part", F.pmod(F.xxhash64("member.fingerprint"), F.col("parts"))
-                          .cast("int"))
-              .groupBy("group", "bytes", "parts", "part")
-              .agg(F.collect_list("member").alias("members")))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    pairs = (shared.where("parts > 1").select("group", "bytes", "part", "members", other)
-             .groupBy("group", "bytes", F.least("part", "other").alias("first"),
-                      F.greatest("part", "other").alias("second"))
-             .agg(F.flatten(F.collect_list("members")).alias("members")))
-    lists = shared.where("parts = 1").select("members").unionByName(pairs.select("members"))
+    lists = lists_to_compare(postings, ["group", "bytes"], PART_SIZE)
     return lists.mapInArrow(_compare, "a bigint, b bigint")
 
 

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.llm import (licenses, lines, personal, phrases, quality, secrets, simhash,
-                             tokens)
+from cohortscope.llm import (language, licenses, lines, personal, phrases, quality, secrets,
+                             simhash, tokens)
 from cohortscope.sources.tables import table_path
 
 
@@ -63,3 +63,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that it shares with an earlier place."""
     return lines.dedup_lines(documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, and whether it is certain enough to keep the document."""
+    return language.identify(documents(spark, data_dir))

@@ -125,19 +125,24 @@ def encoder(path: str) -> ChunkEncoder:
 
 def encode_documents(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """Per row its id and ``token_ids``, the ids of its whole text.
+    """Per row its id, ``token_ids`` of its whole text, their number, and ``decoded_sha256`` of
+    the text they decode to, by which a later reader can tell that nothing was lost.
 
     A missing or empty text has no ids. Repeated rows are each encoded. The tokenizer file must
     be readable under its path on every executor.
     """
 
     def run(texts: list[bytes]) -> list:
-        encoder(tokenizer_path).learn(texts)
-        ids = [np.array(encoder(tokenizer_path).encode(text), np.int32) for text in texts]
-        ends = np.cumsum([0] + [len(x) for x in ids]).astype(np.int32)
-        return [pa.ListArray.from_arrays(ends, np.concatenate(ids or [np.empty(0, np.int32)]))]
+        own = encoder(tokenizer_path)
+        own.learn(texts)
+        ids = [own.encode(text) for text in texts]
+        sizes = [len(x) for x in ids]
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, sum(sizes))
+        return [sizes, pa.ListArray.from_arrays(np.cumsum([0, *sizes]).astype(np.int32), flat),
+                [hashlib.sha256(own.decode(x).encode()).hexdigest() for x in ids]]
 
-    return map_texts(df, id_col, text_col, run, "token_ids array<int>", as_bytes=True)
+    return map_texts(df, id_col, text_col, run,
+                     "n_tokens bigint, token_ids array<int>, decoded_sha256 string", as_bytes=True)
 
 
 def round_trip_digests(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cohortscope.llm.rows import column, slices
+from cohortscope.llm.rows import column, join_on_id, slices
 from cohortscope.session import checkpoint_dir
 
 # Triples of letters fall into so many bins.
@@ -200,6 +200,5 @@ def identify(
 def keep_identified(df: DataFrame, id_col: str = "doc_id", **columns: str) -> DataFrame:
     """The rows of ``df`` whose language is known, all columns kept. Of rows that share an id, a
     missing one included, all stay if one does."""
-    kept = identify(df, id_col, **columns).where("kept").select(
-        column(id_col).alias("kept_id")).distinct()
-    return df.join(kept, column(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = identify(df, id_col, **columns).where("kept").select(column(id_col))
+    return join_on_id(df, id_col, kept, "left_semi")

@@ -28,6 +28,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # The model's sequences: the words within so many places of a digit or a title.
 REACH = 6
+# Longer stretches are read in pieces, so that a text full of numbers needs no endless sequence.
+LONGEST = 200
 _CUE = re.compile(r"[0-9]|\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme)\b", re.ASCII)
 # Words that the model sees as such; of all others it sees the form only.
 CUE_WORDS = frozenset(
@@ -77,6 +79,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+@lru_cache(maxsize=100_000)
 def word_shape(word: str) -> str:
     """The form of a word: X and x for runs of capitals and small letters, digits counted."""
     word = word.rstrip(".,;:!?\"'")
@@ -210,7 +213,7 @@ def cue_sequences(text: str) -> list[list[re.Match]]:
             if not stretches or start > end:
                 stretches.append([start, start])
             end = stretches[-1][1] = min(at + REACH + 1, len(words))
-    return [words[a:b] for a, b in stretches]
+    return [words[at:min(at + LONGEST, b)] for a, b in stretches for at in range(a, b, LONGEST)]
 
 
 def model_spans(texts: list[str], model: WordFormModel) -> list[list[tuple[str, int, int]]]:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.window import Window
 
-from cohortscope.llm.rows import column, slices
+from cohortscope.llm.rows import column, join_on_id, slices
 from cohortscope.llm.words import plain_words
 from cohortscope.session import checkpoint_dir, fresh_dir
 from cohortscope.sources.store import discard
@@ -233,6 +233,5 @@ def drop_contaminated(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                       text_col: str = "text") -> DataFrame:
     """The rows of ``df`` that are not contaminated, all columns kept; rows that share an id,
     a missing one included, go together."""
-    found = contamination(df, benchmark, id_col, text_col).where("contaminated").select(
-        column(id_col).alias("found_id")).distinct()
-    return df.join(found, column(id_col).eqNullSafe(F.col("found_id")), "left_anti")
+    found = contamination(df, benchmark, id_col, text_col).where("contaminated")
+    return join_on_id(df, id_col, found.select(column(id_col)), "left_anti")

@@ -24,6 +24,20 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def join_on_id(df: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``df`` with a table of ids; missing ids match one another."""
+    name = free_name(df, "wanted_id")
+    return df.join(ids.toDF(name).distinct(), column(id_col).eqNullSafe(column(name)), how)
+
+
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of each part hold about ``SLICE_BYTES`` (one row at least)."""
     start, held = 0, 0

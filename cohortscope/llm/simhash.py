@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm.components import connected_components
 from cohortscope.llm.entries import lists_to_compare, tree_links
-from cohortscope.llm.rows import column, map_texts
+from cohortscope.llm.rows import column, join_on_id, map_texts
 from cohortscope.session import checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -120,7 +120,7 @@ def keep_one_per_group(df: DataFrame, id_col: str = "doc_id",
 
     Rows that share an id are kept or dropped together; rows without an id are kept.
     """
-    kept = near_duplicates(df, id_col, text_col).where(
-        column(id_col).eqNullSafe(F.col("component_id")) | column(id_col).isNull()).select(
-        column(id_col).alias("kept_id")).distinct()
-    return df.join(kept, column(id_col).eqNullSafe(F.col("kept_id")), "left_semi")
+    groups = near_duplicates(df, id_col, text_col)
+    kept = groups.where(column(id_col).eqNullSafe(F.col("component_id"))
+                        | column(id_col).isNull()).select(column(id_col))
+    return join_on_id(df, id_col, kept, "left_semi")

@@ -37,6 +37,8 @@ def tree_links(linked: np.ndarray) -> list[tuple[int, int]]:
         reached = [start] if free[start] else []
         free[start] = False
         for node in reached:
+            if not free.any():
+                return links
             fresh = np.flatnonzero(linked[node] & free)
             free[fresh] = False
             reached += fresh.tolist()

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortscope.llm.components import connected_components
 from cohortscope.llm.entries import lists_to_compare, tree_links
-from cohortscope.llm.rows import column, slices
+from cohortscope.llm.rows import column, free_name, slices
 from cohortscope.operators.joins import broadcast_if_small
 from cohortscope.session import checkpoint_dir, fresh_dir
 from cohortscope.sources.store import discard
@@ -51,7 +51,8 @@ def shingles(data: bytes) -> np.ndarray:
 
 
 def band_codes(lines: list[bytes]) -> np.ndarray:
-    """One row of band codes for each plain line; lines need eight bytes at least."""
+    """One row of band codes for each plain line; lines need eight bytes at least. Each band
+    mixes its hashes in its own way, so codes of different bands do not meet."""
     lengths = np.array([len(line) for line in lines])
     runs = shingles(b"".join(lines))
     inside = np.ones(len(runs), bool)
@@ -113,7 +114,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = [np.unique(shingles(row["plain"])) for row in rows]
             sizes = np.array([len(x) for x in sets])
             starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            together = np.concatenate(sets)
 
             class Similar:
                 """Row ``i`` tells which lines are similar to line ``i``; made when asked for."""
@@ -122,9 +123,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     return len(rows)
 
                 def __getitem__(self, i: int) -> np.ndarray:
-                    own = np.zeros(len(values), bool)
-                    own[codes[starts[i]:starts[i] + sizes[i]]] = True
-                    shared = np.add.reduceat(own[codes], starts, dtype=np.int64)
+                    own = sets[i]
+                    found = own[np.minimum(own.searchsorted(together), len(own) - 1)] == together
+                    shared = np.add.reduceat(found, starts, dtype=np.int64)
                     return shared >= SIMILARITY * (sizes + sizes[i] - shared)
 
             for x, y in tree_links(Similar()):
@@ -137,8 +138,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def similar_lines(lines: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every line (by its code) that is similar to another one."""
     postings = lines.select(F.col("line").alias("member"),
-                            F.posexplode("bands").alias("band", "code"))
-    lists = (lists_to_compare(postings, ["band", "code"], PART_SIZE)
+                            F.explode("bands").alias("code"))
+    lists = (lists_to_compare(postings, ["code"], PART_SIZE)
              .select(F.array_sort("members").alias("lines")).distinct()
              .select(F.xxhash64("lines").alias("list"), "lines").checkpoint())
     wanted = lists.select(F.explode("lines").alias("line")).distinct()
@@ -173,21 +174,23 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def dedup_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``df`` without its repeated lines: all rows and columns, the text shortened, and
-    ``removed_lines`` with the numbers (from 0) of the lines taken out.
+    ``removed_lines`` with the numbers (from 0) of the lines taken out (in place of a column of
+    that name).
 
     Lines of fewer than 50 bytes stay. The first line of a group, by id and then by place, stays.
     Missing and empty texts stay as they are. Rows that share id and text count as one row, so
     none of them loses lines to the other. A text can become empty.
     """
-    repeated = broadcast_if_small(repeated_lines(df, id_col, text_col), BROADCAST_ROWS).select(
-        F.col("id").alias("__id"), F.col("text_hash").alias("__text_hash"),
-        F.col("numbers").alias("__numbers"))
-    numbers = F.col("__numbers")
+    names = [free_name(df, name) for name in ("line_id", "line_text_hash", "line_numbers")]
+    repeated = broadcast_if_small(repeated_lines(df, id_col, text_col).toDF(*names),
+                                  BROADCAST_ROWS)
+    numbers = column(names[2])
     text = F.when(numbers.isNull(), column(text_col)).otherwise(F.array_join(F.filter(
         F.split(column(text_col), "\n", -1),
         lambda line, at: ~F.array_contains(numbers, at)), "\n"))
-    same = (column(id_col).eqNullSafe(F.col("__id"))
-            & (F.xxhash64(column(text_col)) == F.col("__text_hash")))
+    same = (column(id_col).eqNullSafe(column(names[0]))
+            & (F.xxhash64(column(text_col)) == column(names[1])))
     return df.join(repeated, same, "left").select(
-        *[text.alias(name) if name == text_col else column(name) for name in df.columns],
+        *[text.alias(name) if name == text_col else column(name) for name in df.columns
+          if name != "removed_lines"],
         F.coalesce(numbers, F.array().cast("array<int>")).alias("removed_lines"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cohortscope.config import COHORT, EARLY_CUTOFF_DAY, ENROLMENT
 from cohortscope.functions.numeric import week_number
@@ -15,6 +16,10 @@ from cohortscope.operators.features import early_activity
 from cohortscope.operators.joins import broadcast_if_small
 
 
+# Buckets of the sample's hash: a cohort's counts are at most so many rows.
+SAMPLE_BUCKETS = 1_000_000
+
+
 def approx_weekly_active_students(student_vle: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact rows and estimated distinct students per cohort and week (relative error ~rsd)."""
     return (student_vle.withColumn("week_number", week_number("date"))
@@ -48,33 +53,30 @@ def heavy_hitter_resources(student_vle: DataFrame, min_share: float = 0.01) -> D
     """
     per_site = student_vle.groupBy(*COHORT, "id_site").agg(
         F.sum("sum_click").cast("long").alias("est_clicks"))
-    per_cohort = student_vle.groupBy(*COHORT).agg(
-        F.sum("sum_click").cast("long").alias("cohort_clicks"))
-    joined = per_site.join(broadcast_if_small(per_cohort), COHORT, "inner")
+    in_cohort = Window.partitionBy(*COHORT)  # over the few rows that are left, one per site
+    totals = per_site.withColumn("cohort_clicks", F.sum("est_clicks").over(in_cohort))
     share_ok = F.col("est_clicks").cast("double") >= F.lit(min_share) * F.col("cohort_clicks")
-    return joined.where((F.col("cohort_clicks") > 0) & share_ok).select(
+    return totals.where((F.col("cohort_clicks") > 0) & share_ok).select(
         *COHORT, "id_site", "est_clicks", "cohort_clicks")
 
 
-def uniform_hash(seed: int, *cols: str):
-    """A reproducible uniform number in [0, 1) per row, from the row's key columns only."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return F.pmod(h, F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52))
-
-
-def stratified_sample(
-    student_info: DataFrame, fraction: float = 0.1, seed: int = 17, accuracy: int = 1_000_000
-) -> DataFrame:
+def stratified_sample(student_info: DataFrame, fraction: float = 0.1,
+                      seed: int = 17) -> DataFrame:
     """A reproducible ``fraction`` sample of the distinct enrolments of each cohort.
 
-    Every enrolment gets a key-hashed uniform number, independent of its attributes and of
-    the cluster layout. Within each cohort the cut point is the ``fraction`` quantile of
-    those numbers from a mergeable summary, so the sample size is ``fraction * n`` up to the
-    summary's rank error ``n / accuracy``, instead of a binomial spread.
+    An enrolment's key is hashed into one of a million buckets, and each cohort keeps its lowest
+    buckets, as many as bring it closest to ``fraction`` of its enrolments from below. The buckets'
+    exact counts decide, so the same input and seed give the same sample on any cluster; the
+    sample misses the share by less than the enrolments of one bucket.
     """
     keys = student_info.select(*ENROLMENT).distinct().withColumn(
-        "_u", uniform_hash(seed, *ENROLMENT))
-    cuts = keys.groupBy(*COHORT).agg(
-        F.percentile_approx("_u", fraction, accuracy).alias("_cut"))
+        "_bucket", F.pmod(F.xxhash64(F.lit(seed), *ENROLMENT), F.lit(SAMPLE_BUCKETS)))
+    sizes = keys.groupBy(*COHORT, "_bucket").agg(F.count("*").alias("_n"))
+    in_cohort = Window.partitionBy(*COHORT)
+    up_to_here = F.sum("_n").over(in_cohort.orderBy("_bucket"))
+    kept = sizes.select(*COHORT, "_bucket", up_to_here.alias("_low"),
+                        F.sum("_n").over(in_cohort).alias("_all")).where(
+        F.col("_low") <= F.round(F.col("_all") * F.lit(fraction)))
+    cuts = kept.groupBy(*COHORT).agg(F.max("_bucket").alias("_cut"))
     joined = keys.join(broadcast_if_small(cuts), COHORT, "inner")
-    return joined.where(F.col("_u") <= F.col("_cut")).select(*COHORT, "id_student")
+    return joined.where(F.col("_bucket") <= F.col("_cut")).select(*COHORT, "id_student")

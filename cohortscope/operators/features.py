@@ -138,20 +138,15 @@ ZERO_FILLED = (
 )
 
 
-def assemble_features(
-    base: DataFrame,
-    vle_features: DataFrame,
-    assess_features: DataFrame,
-    summary: DataFrame,
-) -> DataFrame:
-    """Left-join the three per-enrolment aggregates onto ``base_students``.
+def assemble_features(base: DataFrame, vle_features: DataFrame,
+                      assess_features: DataFrame) -> DataFrame:
+    """Left-join the two early aggregates onto ``base_students``.
 
-    Counts and flags of enrolments without early activity become 0; means and full-course
-    columns stay NULL. One output row per ``base_students`` row.
+    Counts and flags of enrolments without early activity become 0; means stay NULL. One
+    output row per ``base_students`` row.
     """
     out = (base
            .join(vle_features, ENROLMENT, "left")
-           .join(assess_features, ENROLMENT, "left")
-           .join(summary, ENROLMENT, "left"))
+           .join(assess_features, ENROLMENT, "left"))
     out = out.withColumn("has_imd_info", F.col("imd_rank").isNotNull().cast("int"))
     return out.fillna(0, subset=list(ZERO_FILLED))

@@ -35,18 +35,20 @@ def assessment_difficulty(assessments: DataFrame, student_assessment: DataFrame)
         late_rate.alias("late_rate"))
 
 
-def score_quartiles_by_assessment(student_assessment: DataFrame) -> DataFrame:
+def score_quartiles_by_assessment(assessments: DataFrame,
+                                  student_assessment: DataFrame) -> DataFrame:
     """Exact, interpolated score quartiles per assessment over unbanked, scored rows.
+    Submissions to an assessment that ``assessments`` lacks are left out.
 
     ``percentile`` keeps a value-to-count map; scores are whole numbers 0-100, so the map
     per assessment is small however many rows it has.
     """
     scored = student_assessment.where((F.col("is_banked") == 0) & F.col("score").isNotNull())
     q = F.percentile("score", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return scored.groupBy("id_assessment").agg(
+    per = scored.groupBy("id_assessment").agg(
         F.count(F.lit(1)).alias("n_scores"), F.min("score").alias("min_score"),
-        q.alias("_q"), F.max("score").alias("max_score"),
-    ).select("id_assessment", "n_scores", F.col("min_score").cast("double"),
+        q.alias("_q"), F.max("score").alias("max_score"))
+    return per.join(assessments.select("id_assessment"), "id_assessment", "left_semi").select("id_assessment", "n_scores", F.col("min_score").cast("double"),
              F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
              F.col("_q")[2].alias("q3"), F.col("max_score").cast("double"))
 

@@ -171,14 +171,3 @@ def quarantine_split(
             ("unknown_site", ~F.col("_s")),
         ]),
     }
-
-
-def reason_counts(split: dict[str, DataFrame]) -> DataFrame:
-    """Rows per table and reason (``clean`` included)."""
-    parts = [df.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
-             .select(F.lit(name).alias("table_name"), "reason", "n_rows")
-             for name, df in split.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

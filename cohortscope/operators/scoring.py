@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.config import RISK_COMPONENTS, TIER_QUANTILES, RiskComponent
+from cohortscope.config import ENROLMENT, RISK_COMPONENTS, TIER_QUANTILES, RiskComponent
 from cohortscope.functions.numeric import round_half_even
 from cohortscope.schemas import STUDENT_RISK, conform
 
@@ -26,7 +26,8 @@ FILL_STRATEGIES = ("median", "zero")
 def check_fill(strategy: str) -> None:
     """Reject a fill strategy other than ``median`` or ``zero``."""
     if strategy not in FILL_STRATEGIES:
-        raise ValueError(f"Unsupported fill strategy: {strategy}")
+        raise ValueError(f"missing values can be filled by {' or '.join(FILL_STRATEGIES)}, "
+                         f"not by {strategy!r}")
 
 
 def scaling_statistics(df: DataFrame, components=RISK_COMPONENTS) -> Column:
@@ -117,10 +118,16 @@ def assign_tiers(scored: DataFrame, thresholds: DataFrame | None = None) -> Data
     return scored.withColumn("risk_tier", tier)
 
 
-def student_risk(features: DataFrame) -> DataFrame:
-    """Score and tier every enrolment of the assembled feature table; 38 export columns.
+def score_enrolments(features: DataFrame) -> DataFrame:
+    """Score and tier every enrolment of the assembled feature table.
 
-    Imputed values live only inside the component expressions, so the exported feature
-    columns keep their missing values, and no full-course column feeds the score.
+    Imputed values live only inside the component expressions, so the feature columns keep
+    their missing values.
     """
-    return conform(assign_tiers(add_components(features)), STUDENT_RISK)
+    return assign_tiers(add_components(features))
+
+
+def student_risk(scores: DataFrame, summary: DataFrame) -> DataFrame:
+    """The 38 export columns: the scores with each enrolment's whole-course assessment summary,
+    which never feeds the score."""
+    return conform(scores.join(summary, ENROLMENT, "left"), STUDENT_RISK)

@@ -8,30 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortscope.config import ENROLMENT
 from cohortscope.operators import engagement, modeling, resampling
 from cohortscope.operators.cleaning import clean_student_info
-from cohortscope.plans.products import build_student_risk
+from cohortscope.plans.products import build_scores
 from cohortscope.sources.tables import load_inputs
 
 
 def dropout_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per enrolment the learned probability of not completing, from day-30 features, with
     the held-out ROC area."""
-    return modeling.dropout_classifier(build_student_risk(load_inputs(spark, data_dir)))
+    return modeling.dropout_classifier(build_scores(load_inputs(spark, data_dir)))
 
 
 def dropout_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day-30 feature of the dropout model its coefficient and odds ratio per deviation."""
     return modeling.dropout_model_coefficients(
-        build_student_risk(load_inputs(spark, data_dir)))
+        build_scores(load_inputs(spark, data_dir)))
 
 
 def risk_weight_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six risk components' hand-set points next to points fitted to non-completion."""
-    return modeling.risk_weight_calibration(build_student_risk(load_inputs(spark, data_dir)))
+    return modeling.risk_weight_calibration(build_scores(load_inputs(spark, data_dir)))
 
 
 def risk_threshold_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% bootstrap intervals of the p33 and p66 tier cut points (200 replicates)."""
-    return resampling.threshold_bootstrap(build_student_risk(load_inputs(spark, data_dir)))
+    return resampling.threshold_bootstrap(build_scores(load_inputs(spark, data_dir)))
 
 
 def _week_vectors(spark: SparkSession, data_dir: str):

@@ -8,7 +8,7 @@ from cohortscope.operators import dashboard, outcomes
 from cohortscope.plans.products import (
     build_base_students,
     build_funnel_summary,
-    build_student_risk,
+    build_scores,
 )
 from cohortscope.sources.tables import load_inputs
 
@@ -21,8 +21,8 @@ def assessment_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_quartiles_by_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact score quartiles of each assessment."""
-    return outcomes.score_quartiles_by_assessment(
-        load_inputs(spark, data_dir).student_assessment)
+    t = load_inputs(spark, data_dir)
+    return outcomes.score_quartiles_by_assessment(t.assessments, t.student_assessment)
 
 
 def submission_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +73,11 @@ def label_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-tier enrolments per cohort, ranked by score, with the main reason."""
-    return dashboard.high_risk_watchlist(build_student_risk(load_inputs(spark, data_dir)))
+    return dashboard.high_risk_watchlist(build_scores(load_inputs(spark, data_dir)))
 
 
 def cohort_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dashboard row per course run."""
     t = load_inputs(spark, data_dir)
     return dashboard.cohort_overview(t.courses, t.student_info, build_funnel_summary(t),
-                                     build_student_risk(t), t.student_vle)
+                                     build_scores(t), t.student_vle)

@@ -61,7 +61,7 @@ def build_derived(t: Inputs, cutoff_day: int = EARLY_CUTOFF_DAY) -> dict[str, Da
     }
 
 
-def risk_from_derived(derived: dict[str, DataFrame]) -> DataFrame:
+def scores_from_derived(derived: dict[str, DataFrame]) -> DataFrame:
     """Score every ``base_students`` row from the stored or lazy derived tables.
 
     Scoring reads the assembled features three times (scaling statistics, tier cut points,
@@ -70,20 +70,29 @@ def risk_from_derived(derived: dict[str, DataFrame]) -> DataFrame:
     """
     assembled = features.assemble_features(
         derived["base_students"], derived["early_vle_features"],
-        derived["early_assess_features"], derived["assessment_summary"])
+        derived["early_assess_features"])
     checkpoint_dir(assembled.sparkSession)
-    return scoring.student_risk(assembled.checkpoint(eager=True))
+    return scoring.score_enrolments(assembled.checkpoint(eager=True))
 
 
-def build_student_risk(t: Inputs, cutoff_day: int = EARLY_CUTOFF_DAY) -> DataFrame:
-    return risk_from_derived({
+def risk_from_derived(derived: dict[str, DataFrame]) -> DataFrame:
+    """The risk export from the stored or lazy derived tables."""
+    return scoring.student_risk(scores_from_derived(derived), derived["assessment_summary"])
+
+
+def build_scores(t: Inputs, cutoff_day: int = EARLY_CUTOFF_DAY) -> DataFrame:
+    """Scores and tiers with the day-30 features, for reports that need no course summary."""
+    return scores_from_derived({
         "base_students": build_base_students(t, cutoff_day),
         "early_vle_features": build_early_vle_features(t, cutoff_day),
         "early_assess_features": build_early_assess_features(t, cutoff_day),
-        "assessment_summary": build_assessment_summary(t),
     })
 
 
+def build_student_risk(t: Inputs, cutoff_day: int = EARLY_CUTOFF_DAY) -> DataFrame:
+    return scoring.student_risk(build_scores(t, cutoff_day), build_assessment_summary(t))
+
+
 # -- queries over a folder of inputs ----------------------------------------------------------
 
 def base_students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,61 +140,66 @@ def student_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_student_risk(load_inputs(spark, data_dir))
 
 
+def scored_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enrolment's day-30 features, risk components, total and tier."""
+    return build_scores(load_inputs(spark, data_dir))
+
+
 def risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two exact tier cut points over all risk rows."""
-    return scoring.tier_thresholds(student_risk(spark, data_dir))
+    return scoring.tier_thresholds(scored_enrolments(spark, data_dir))
 
 
 def approx_risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier cut points from a quantile sketch, for runs where exact quantiles cost too much."""
-    return scoring.approx_tier_thresholds(student_risk(spark, data_dir))
+    return scoring.approx_tier_thresholds(scored_enrolments(spark, data_dir))
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.score_summary(student_risk(spark, data_dir))
+    return reports.score_summary(scored_enrolments(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.null_counts(student_risk(spark, data_dir))
+    return reports.null_counts(scored_enrolments(spark, data_dir))
 
 
 def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.coverage_counts(student_risk(spark, data_dir))
+    return reports.coverage_counts(scored_enrolments(spark, data_dir))
 
 
 def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.tier_distribution(student_risk(spark, data_dir))
+    return reports.tier_distribution(scored_enrolments(spark, data_dir))
 
 
 def outcome_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.outcome_by_tier(student_risk(spark, data_dir))
+    return reports.outcome_by_tier(scored_enrolments(spark, data_dir))
 
 
 def risk_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.risk_by_cohort(student_risk(spark, data_dir))
+    return reports.risk_by_cohort(scored_enrolments(spark, data_dir))
 
 
 def risk_component_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.risk_component_profile(student_risk(spark, data_dir))
+    return reports.risk_component_profile(scored_enrolments(spark, data_dir))
 
 
 def risk_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.risk_score_auc(student_risk(spark, data_dir))
+    return reports.risk_score_auc(scored_enrolments(spark, data_dir))
 
 
 def risk_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.risk_score_bands(student_risk(spark, data_dir))
+    return reports.risk_score_bands(scored_enrolments(spark, data_dir))
 
 
 def engagement_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.engagement_by_outcome(student_risk(spark, data_dir))
+    return reports.engagement_by_outcome(scored_enrolments(spark, data_dir))
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts of the inputs, the six derived tables and the risk export."""
+    """Row and column counts of the inputs, the six derived tables and the risk export. The
+    derived tables are computed once, into a checkpoint that both counts and scores read."""
+    checkpoint_dir(spark)
     t = load_inputs(spark, data_dir)
-    tables = dict(t.as_dict())
-    derived = build_derived(t)
-    tables.update(derived)
-    tables["student_risk"] = risk_from_derived(derived)
-    return reports.table_shapes(tables)
+    derived = {name: df.checkpoint() for name, df in build_derived(t).items()}
+    return reports.table_shapes({**t.as_dict(), **derived,
+                                 "student_risk": risk_from_derived(derived)})

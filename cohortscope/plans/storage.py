@@ -12,14 +12,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortscope import __version__
 from cohortscope.config import EARLY_CUTOFF_DAY
-from cohortscope.operators import funnel, reports
-from cohortscope.plans.products import DERIVED_TABLES, build_derived, risk_from_derived
+from cohortscope.operators import funnel, reports, scoring
+from cohortscope.plans.ingest import csv_paths, ingest_csv_tables, null_cells
+from cohortscope.plans.products import (DERIVED_TABLES, build_assessment_summary,
+                                        build_cohort_trends, build_derived, build_funnel_summary,
+                                        build_scores, risk_from_derived)
 from cohortscope.schemas import DERIVED_SCHEMAS, EXPORT_SCHEMAS, INPUT_SCHEMAS
-from cohortscope.session import stable_dir
+from cohortscope.session import checkpoint_dir, output_dir, stable_dir
 from cohortscope.sources.csv import read_csv_export, same_rows, write_csv
-from cohortscope.sources.store import write_once
-from cohortscope.sources.tables import load_inputs, register_inputs
+from cohortscope.sources.store import exists, fingerprint, mark_complete, write_once
+from cohortscope.sources.tables import Inputs, load_inputs, register_inputs, table_path
 
 EXPORTS = ("student_risk", "funnel_summary", "cohort_trends", "assessment_summary")
 
@@ -51,18 +55,30 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in INPUT_SCHEMAS])
 
 
-def store_derived(
-    spark: SparkSession, data_dir: str, target: str, cutoff_day: int = EARLY_CUTOFF_DAY
-) -> dict[str, bool]:
-    """Store the six derived tables under ``target``, skipping any already stored.
+def store_derived(t: Inputs, target: str, cutoff_day: int = EARLY_CUTOFF_DAY) -> dict[str, bool]:
+    """Store the six derived tables under ``target``, skipping any already stored in full.
 
-    Each table is written to a staging folder and renamed into place, so a stopped run
-    leaves no half-written table and a rerun writes only the missing ones.
+    A rerun after a stop writes only the missing ones. Use :func:`derived_dir` for a target that
+    belongs to these inputs and this cutoff alone.
     """
-    derived = build_derived(load_inputs(spark, data_dir), cutoff_day)
+    derived = build_derived(t, cutoff_day)
     return {name: write_once(derived[name], f"{target}/{name}") for name in DERIVED_TABLES}
 
 
+def derived_dir(spark: SparkSession, folder: str, input_paths: list[str],
+                cutoff_day: int = EARLY_CUTOFF_DAY) -> str:
+    """The place under ``folder`` for tables derived from these very input files and cutoff.
+
+    Other inputs, changed or added files, another cutoff or another version of this package
+    lead to another place, so stored tables are never reused for what they were not made from.
+    """
+    return f"{folder}/{fingerprint(spark, input_paths, cutoff_day, __version__)}"
+
+
+def parquet_paths(data_dir: str) -> list[str]:
+    return [table_path(data_dir, name) for name in INPUT_SCHEMAS]
+
+
 def read_stored(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     return {name: spark.read.schema(DERIVED_SCHEMAS[name]).parquet(f"{target}/{name}")
             for name in DERIVED_TABLES}
@@ -70,9 +86,9 @@ def read_stored(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 
 def materialize_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the six derived tables durably; per table its stored rows and whether this run
-    wrote it. The location is stable per input folder, so a second run writes nothing."""
-    target = stable_dir(spark, "derived", data_dir)
-    written = store_derived(spark, data_dir, target)
+    wrote it. The location belongs to the input files, so a second run writes nothing."""
+    target = derived_dir(spark, f"{output_dir(spark)}/derived", parquet_paths(data_dir))
+    written = store_derived(load_inputs(spark, data_dir), target)
     stored = read_stored(spark, target)
     return _union([
         stored[name].agg(F.count(F.lit(1)).alias("n_rows")).select(
@@ -80,12 +96,25 @@ def materialize_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in DERIVED_TABLES])
 
 
-def write_exports(products: dict[str, DataFrame], target: str) -> None:
+def write_exports(products: dict[str, DataFrame], target: str, release: bool = True) -> None:
     """Write each product as a headed CSV folder under ``target``, replacing an earlier one,
-    with columns in the export schema's order."""
+    with columns in the export schema's order. Without ``release`` no folder is marked as
+    complete yet; :func:`release_exports` does that."""
     for name, df in products.items():
         write_csv(df.select(*[f.name for f in EXPORT_SCHEMAS[name].fields]),
-                  f"{target}/{name}")
+                  f"{target}/{name}", mark=release)
+
+
+def withdraw_exports(spark: SparkSession, target: str) -> None:
+    """Replace the exports of earlier runs by empty ones that are not marked as complete."""
+    write_exports({name: spark.createDataFrame([], EXPORT_SCHEMAS[name]) for name in EXPORTS
+                   if exists(spark, f"{target}/{name}")}, target, release=False)
+
+
+def release_exports(spark: SparkSession, target: str) -> None:
+    """Mark all exports as complete."""
+    for name in EXPORTS:
+        mark_complete(spark, f"{target}/{name}")
 
 
 def read_exports(spark: SparkSession, target: str, names=EXPORTS) -> dict[str, DataFrame]:
@@ -95,16 +124,15 @@ def read_exports(spark: SparkSession, target: str, names=EXPORTS) -> dict[str, D
 
 def export_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four dashboard products as CSV and confirm them by reading them back."""
-    from cohortscope.plans.products import (
-        build_assessment_summary, build_cohort_trends, build_funnel_summary,
-        build_student_risk)
-
+    checkpoint_dir(spark)
     t = load_inputs(spark, data_dir)
+    # Stored once: the export and the comparison with it read the same rows.
+    summary = build_assessment_summary(t).checkpoint()
     products = {
-        "student_risk": build_student_risk(t),
-        "funnel_summary": build_funnel_summary(t),
-        "cohort_trends": build_cohort_trends(t),
-        "assessment_summary": build_assessment_summary(t),
+        "student_risk": scoring.student_risk(build_scores(t), summary).checkpoint(),
+        "funnel_summary": build_funnel_summary(t).checkpoint(),
+        "cohort_trends": build_cohort_trends(t).checkpoint(),
+        "assessment_summary": summary,
     }
     target = stable_dir(spark, "exports", data_dir)
     write_exports(products, target)
@@ -136,51 +164,71 @@ def validation_reports(
 
 
 def run_early_alert_job(
-    spark: SparkSession, input_dir: str, output_dir: str, cutoff_day: int = EARLY_CUTOFF_DAY
+    spark: SparkSession, input_dir: str, output_dir: str, cutoff_day: int = EARLY_CUTOFF_DAY,
+    from_csv: bool = False,
 ) -> DataFrame:
     """The whole batch run.
 
-    1. load the seven inputs by name with declared schemas;
-    2. store the six derived tables under ``output_dir/derived``, reusing stored ones;
-    3. score and tier every enrolment from the stored tables;
-    4. write the four exports under ``output_dir/exports``, replacing earlier ones;
-    5. write the validation reports under ``output_dir/reports/<run id>``.
-
-    Returns one row per export as read back. A failing step raises :class:`JobFailed`
-    naming the step, so a failed run is never reported as complete.
+    1. withdraw the exports of earlier runs under ``output_dir/exports``;
+    2. load the seven inputs by name with declared schemas, from Parquet or, with ``from_csv``,
+       from headed CSV files, which are stored as typed tables first;
+    3. store the six derived tables under ``output_dir/derived``, reusing those stored from the
+       same input files with the same cutoff;
+    4. score and tier every enrolment from the stored tables;
+    5. write the four exports, and read them back;
+    6. write the validation reports under ``output_dir/reports/<run id>``;
+    7. mark the exports as complete.
+
+    Returns one row per export as read back, with its missing cells. A failing step raises
+    :class:`JobFailed` naming the step, and leaves no export that is marked as complete.
     """
     output_dir = output_dir.rstrip("/")
-    derived_dir = f"{output_dir}/derived"
     export_dir = f"{output_dir}/exports"
-    step = "load"
+    step = "withdraw"
     try:
-        inputs = load_inputs(spark, input_dir)
+        withdraw_exports(spark, export_dir)
+        step = "load"
+        if from_csv:
+            paths = list(csv_paths(spark, input_dir).values())
+            typed = derived_dir(spark, f"{output_dir}/inputs", paths)
+            for name, df in ingest_csv_tables(spark, input_dir).items():
+                write_once(df, table_path(typed, name))
+            inputs = load_inputs(spark, typed)
+        else:
+            paths = parquet_paths(input_dir)
+            inputs = load_inputs(spark, input_dir)
         register_inputs(spark, inputs)
         step = "derive"
-        store_derived(spark, input_dir, derived_dir, cutoff_day)
-        stored = read_stored(spark, derived_dir)
+        stored_dir = derived_dir(spark, f"{output_dir}/derived", paths, cutoff_day)
+        store_derived(inputs, stored_dir, cutoff_day)
+        stored = read_stored(spark, stored_dir)
         step = "score"
         risk = risk_from_derived(stored)
         step = "export"
         write_exports({"student_risk": risk, "funnel_summary": stored["funnel_summary"],
                        "cohort_trends": stored["cohort_trends"],
-                       "assessment_summary": stored["assessment_summary"]}, export_dir)
+                       "assessment_summary": stored["assessment_summary"]}, export_dir,
+                      release=False)
         back = read_exports(spark, export_dir)
         step = "validate"
         report_dir = f"{output_dir}/reports/run-{uuid.uuid4().hex[:12]}"
         for name, df in validation_reports(inputs.as_dict(), stored,
                                            back["student_risk"]).items():
             df.write.mode("error").parquet(f"{report_dir}/{name}")
+        step = "release"
+        release_exports(spark, export_dir)
     except Exception as exc:
         raise JobFailed(step, exc) from exc
     return _union([
-        back[name].agg(F.count(F.lit(1)).alias("n_rows")).select(
+        back[name].agg(F.count(F.lit(1)).alias("n_rows"), null_cells(back[name])
+                       .alias("n_null_cells")).select(
             F.lit(name).alias("output_name"), "n_rows",
-            F.lit(len(back[name].columns)).cast("int").alias("n_columns"))
+            F.lit(len(back[name].columns)).cast("int").alias("n_columns"), "n_null_cells")
         for name in EXPORTS])
 
 
 def early_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch run over ``data_dir`` with the default day-30 cutoff, writing under the
     session's output folder (stable per input folder, so a rerun reuses stored tables)."""
-    return run_early_alert_job(spark, data_dir, stable_dir(spark, "early_alert", data_dir))
+    return run_early_alert_job(spark, data_dir, stable_dir(spark, "early_alert", data_dir)).drop(
+        "n_null_cells")

@@ -1,17 +1,22 @@
 """Durable storage of derived tables: write-once Parquet tables and versioned keyed tables.
 
 Paths go through the Hadoop file system of the session, so the same code works on a local
-disk, HDFS or an object store. A table becomes visible only by a rename of its finished
-staging folder, so readers never see a half-written table.
+disk, HDFS or an object store. Spark's writer leaves an empty ``_SUCCESS`` file when all rows are
+stored. Readers here take a table as present only if it has that file, so what a stopped run left
+behind is never read, also where a folder can't be renamed in one step.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+DONE = "_SUCCESS"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -23,6 +28,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to its end."""
+    return exists(spark, f"{path.rstrip('/')}/{DONE}")
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Give a table that was written without its completion file that file."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/{DONE}")
+    fs.create(p, True).close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
@@ -31,6 +47,25 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def list_tables(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete tables directly under ``path``."""
+    return [name for name in list_names(spark, path) if is_complete(spark, f"{path}/{name}")]
+
+
+def fingerprint(spark: SparkSession, paths: list[str], *settings) -> str:
+    """A short code of the files under ``paths`` (name, size, time of change) and ``settings``:
+    it changes whenever results made from them may."""
+    listing = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            file = files.next()
+            listing.append([file.getPath().toString(), file.getLen(), file.getModificationTime()])
+    said = json.dumps([sorted(listing), settings], default=str)
+    return hashlib.sha256(said.encode()).hexdigest()[:16]
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job itself made in this run, such as a stored
     intermediate table it has finished with; never a path taken from outside."""
@@ -38,31 +73,16 @@ def discard(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
-
-
 def write_once(df: DataFrame, path: str) -> bool:
-    """Store ``df`` as Parquet at ``path`` unless a table is already there.
+    """Store ``df`` as Parquet at ``path`` unless a complete table is already there.
 
-    The rows are written to a fresh staging folder beside ``path`` and renamed into place
-    when the write has finished. Returns True when this call stored the table. A table that
-    is already present is never overwritten or appended to.
+    Returns True when this call stored the table. A complete table is never overwritten or
+    appended to; what a stopped run left at ``path`` is replaced.
     """
-    spark = df.sparkSession
-    if exists(spark, path):
+    if is_complete(df.sparkSession, path):
         return False
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("error").parquet(staging)
-    if not _rename(spark, staging, path):
-        if exists(spark, path):
-            return False
-        raise RuntimeError(f"could not move {staging} to {path}")
+    (df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+     .parquet(path))
     return True
 
 
@@ -81,8 +101,8 @@ class VersionedTable:
 
     def _versions(self) -> list[tuple[int, str]]:
         out = []
-        for name in list_names(self.spark, self.path):
-            if name.startswith("v=") and ".staging-" not in name:
+        for name in list_tables(self.spark, self.path):
+            if name.startswith("v="):
                 number, _, change = name[2:].partition("__")
                 out.append((int(number), change))
         return sorted(out)

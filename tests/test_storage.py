@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
+import pytest
+
 from cohortscope.plans import storage
 from cohortscope.schemas import INPUT_SCHEMAS
-from cohortscope.sources.csv import read_csv_export, write_csv
+from cohortscope.sources.csv import read_csv_export, read_csv_typed, write_csv
 from cohortscope.sources.store import VersionedTable, write_once
 from tests.conftest import data_dir
 
@@ -35,8 +40,6 @@ def test_csv_keeps_text_exact(spark, tmp_path):
 
 
 def test_bind_schema_by_trimmed_name(spark, tmp_path):
-    from cohortscope.sources.csv import read_csv_typed
-
     path = str(tmp_path / "c.csv")
     # Made-up rows; the headers are padded and in reverse order.
     with open(path, "w") as fh:
@@ -47,6 +50,80 @@ def test_bind_schema_by_trimmed_name(spark, tmp_path):
         [("AAA", "2013J", None), ("BBB", "2014B", 250), ("CCC", "2014J", None)], key=str)
 
 
+def marked(out: str) -> list[str]:
+    """Exports of a job folder that are marked as complete."""
+    return sorted(name for name in storage.EXPORTS
+                  if os.path.exists(f"{out}/exports/{name}/_SUCCESS"))
+
+
+def total_clicks(spark, out: str) -> int:
+    return storage.read_exports(spark, f"{out}/exports")["student_risk"].agg(
+        {"early_total_clicks": "sum"}).first()[0]
+
+
+def test_batch_job_derives_anew_for_other_inputs(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "job")
+    shutil.copytree(data_dir("sf0.001"), folder)
+    storage.run_early_alert_job(spark, folder, out, cutoff_day=30)
+    month, derived = total_clicks(spark, out), os.listdir(f"{out}/derived")
+    storage.run_early_alert_job(spark, folder, out, cutoff_day=30)
+    assert os.listdir(f"{out}/derived") == derived  # unchanged: reused
+    storage.run_early_alert_job(spark, folder, out, cutoff_day=7)
+    assert total_clicks(spark, out) < month
+    clicks = spark.read.parquet(f"{folder}/student_vle.parquet").limit(100).toPandas()
+    os.remove(f"{folder}/student_vle.parquet")
+    clicks.to_parquet(f"{folder}/student_vle.parquet")
+    storage.run_early_alert_job(spark, folder, out, cutoff_day=30)
+    assert total_clicks(spark, out) < month
+    assert marked(out) == sorted(storage.EXPORTS)
+
+
+@pytest.mark.parametrize("step, broken", [
+    ("load", "register_inputs"), ("derive", "store_derived"), ("score", "risk_from_derived"),
+    ("export", "read_exports"), ("validate", "validation_reports"), ("release", "release_exports")])
+def test_failed_batch_job_releases_nothing(spark, tmp_path, monkeypatch, released_job, step, broken):
+    def fail(*args, **kwargs):
+        raise ValueError("stopped by the test")
+
+    out = str(tmp_path / "job")
+    shutil.copytree(released_job, out)
+    assert marked(out) == sorted(storage.EXPORTS)
+    monkeypatch.setattr(storage, broken, fail)
+    with pytest.raises(storage.JobFailed, match=step):
+        storage.run_early_alert_job(spark, data_dir("sf0.001"), out)
+    assert marked(out) == []
+
+
+@pytest.fixture(scope="module")
+def released_job(spark, tmp_path_factory):
+    out = str(tmp_path_factory.mktemp("released"))
+    storage.run_early_alert_job(spark, data_dir("sf0.001"), out)
+    return out
+
+
+def test_write_once_replaces_what_a_stopped_run_left(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(5).write.parquet(path)
+    os.remove(f"{path}/_SUCCESS")
+    assert write_once(spark.range(3), path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_large_logs_are_read_by_several_tasks(spark, tmp_path):
+    path = str(tmp_path / "studentVle.csv")
+    with open(path, "w") as file:  # made-up clicks
+        file.write("code_module,code_presentation,id_student,id_site,date,sum_click\n")
+        file.writelines(f"AAA,2013J,{i},1,NULL,{i % 7}\n" for i in range(100_000))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        df = read_csv_typed(spark, path, INPUT_SCHEMAS["student_vle"], multi_line=False)
+        assert df.rdd.getNumPartitions() > 3
+        assert df.where("date IS NULL").count() == df.count() == 100_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_batch_job_twice_gives_same_rows(spark, tmp_path):
     out = str(tmp_path / "job")
     first = sorted(map(tuple, storage.run_early_alert_job(

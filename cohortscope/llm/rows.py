@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 # Texts handled at once; bounds a task's memory when an Arrow batch holds many long texts.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def column(name: str) -> Column:

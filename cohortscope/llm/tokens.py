@@ -23,10 +23,10 @@ from cohortscope.llm.rows import map_texts
 # Bytes under the rolling hash, and the mean length of a chunk in bytes (a power of two).
 HASH_WINDOW = 16
 CHUNK_BYTES = 512
-# Words and chunks remembered per Python worker; a full memory starts anew, which costs time but
-# changes no result.
-MAX_WORDS = 800_000
-MAX_CHUNKS = 20_000
+# Words and chunks remembered per Python worker. When there are more, only the words of the texts at
+# hand stay, and no chunks; what is forgotten is encoded again, with the same result.
+MAX_WORDS = 400_000
+MAX_CHUNKS = 10_000
 
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**32, 256, dtype=np.uint32)
 
@@ -57,16 +57,20 @@ class ChunkEncoder:
         self.words: dict[bytes, tuple[int, ...]] = {}
         self.chunks: dict[bytes, tuple[bytes, list[int] | None, bytes]] = {}
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.ids = list(range(size))
         self.names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
 
     def learn(self, texts: list[bytes]) -> None:
         """Encode the words of some texts that were not seen before, all at once."""
+        seen = {w for text in texts for w in text.split()}
         if len(self.words) > MAX_WORDS:
-            self.words.clear()
-        new = list({w for text in texts for w in text.split()}.difference(self.words))
+            self.words = {w: ids for w, ids in self.words.items() if w in seen}
+        new = list(seen.difference(self.words))
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new],
                                                  add_special_tokens=False)
-        self.words.update(zip(new, [tuple(x.ids) for x in found]))
+        # Tuples of the same few integers take far less memory than those the library makes.
+        self.words.update((w, tuple(map(self.ids.__getitem__, x.ids)))
+                          for w, x in zip(new, found))
 
     def _words(self, words: list[bytes]) -> list[int]:
         """Ids of words in order."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.config import ENROLMENT
+from cohortscope.config import COHORT, ENROLMENT
 from cohortscope.operators.joins import broadcast_if_small
 
 
@@ -90,46 +90,59 @@ def orphan_records(
     return out
 
 
-def _flag_known(df: DataFrame, parents: DataFrame, keys: list[str], flag: str) -> DataFrame:
-    marks = parents.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return df.join(marks, keys, "left").fillna(False, subset=[flag])
+# Copies of a row that one task writes; a larger group of copies is spread over several.
+COPIES_PER_TASK = 10_000
 
 
-def _mark_repeats(df: DataFrame, data_columns: list[str], eligible: Column) -> DataFrame:
-    """Add ``_repeat``: True on all but one row of each group of identical eligible rows.
+def _flag_unknown(groups: DataFrame, facts: DataFrame, parents: DataFrame, keys: list[str],
+                  flag: str) -> DataFrame:
+    """Add ``flag``: whether the row's ``keys`` match no row of ``parents``.
 
-    ``df`` carries ``_rid``, a unique row id given at the scan. The smallest id of each group
-    (a map-side combined aggregate, so a huge group of copies costs one row per map task)
-    stays clean. The id itself is the join key, so the join is free of skew.
+    Few keys are unknown. They are found from the distinct keys and sent to the rows, so the fact
+    rows themselves are not moved by key.
     """
-    keep = (df.where(eligible).groupBy(*[F.col(f"`{c}`") for c in data_columns])
-            .agg(F.min("_rid").alias("_rid")).select("_rid").withColumn("_keep", F.lit(True)))
-    marked = df.join(keep, "_rid", "left")
-    return marked.withColumn("_repeat", eligible & F.col("_keep").isNull()).drop("_keep")
+    unknown = (facts.select(*keys).distinct().join(parents.select(*keys), keys, "left_anti")
+               .dropna().withColumn(flag, F.lit(True)))
+    missing = F.lit(False)
+    for key in keys:
+        missing = missing | F.col(key).isNull()
+    return groups.join(broadcast_if_small(unknown), keys, "left").withColumn(
+        flag, F.coalesce(F.col(flag), F.lit(False)) | missing)
 
 
-def with_row_id(df: DataFrame) -> DataFrame:
-    """Tag each row with a unique id. Apply it right at the scan, before any shuffle, so every
-    recomputation of the scan gives a row the same id."""
-    return df.withColumn("_rid", F.monotonically_increasing_id())
+def row_groups(df: DataFrame) -> DataFrame:
+    """Each distinct row with its number of copies ``_copies``."""
+    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
+        F.count(F.lit(1)).alias("_copies"))
 
 
-def classify_rows(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
-    """Give each row the first failing check's reason, then ``repeated_row``, else ``clean``.
+def classify_rows(groups: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
+    """All rows of the groups, each with the ``reason`` why it is quarantined or ``clean``.
 
-    ``df`` carries ``_rid`` (see :func:`with_row_id`); ``checks`` are (reason, condition that
-    fails) in priority order and may use helper columns whose names start with ``_``.
+    ``checks`` are (reason, condition that fails) in priority order and may use helper columns
+    whose names start with ``_``. Of rows that pass, one copy is clean and the others are a
+    ``repeated_row``.
     """
     why = F.lit(None).cast("string")
     for reason, failing in reversed(checks):
         why = F.when(failing, F.lit(reason)).otherwise(why)
-    data_columns = [c for c in df.columns if not c.startswith("_")]
-    staged = df.withColumn("_why", why)
-    marked = _mark_repeats(staged, data_columns, F.col("_why").isNull())
-    final = F.coalesce(F.col("_why"),
-                       F.when(F.col("_repeat"), F.lit("repeated_row")),
-                       F.lit("clean"))
-    return marked.withColumn("reason", final).select(*data_columns, "reason")
+    data = [F.col(f"`{c}`") for c in groups.columns if not c.startswith("_")]
+    copies = F.col("_copies").cast("int")
+    few = groups.where(F.col("_copies") <= COPIES_PER_TASK).select(*data, F.explode(
+        F.when(why.isNotNull(), F.array_repeat(why, copies)).otherwise(
+            F.concat(F.array(F.lit("clean")), F.array_repeat(F.lit("repeated_row"), copies - 1)))
+    ).alias("reason"))
+    starts = F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(COPIES_PER_TASK)
+                        .cast("long"))
+    many = (groups.where(F.col("_copies") > COPIES_PER_TASK)
+            .select(*data, "_copies", why.alias("_why"), F.explode(starts).alias("_start"))
+            .repartition("_start")
+            .withColumn("_number", F.explode(F.sequence(
+                F.col("_start"),
+                F.least(F.col("_start") + COPIES_PER_TASK, F.col("_copies")) - 1)))
+            .select(*data, F.coalesce("_why", F.when(F.col("_number") == 0, "clean").otherwise(
+                "repeated_row")).alias("reason")))
+    return few.unionByName(many)
 
 
 def quarantine_split(
@@ -140,34 +153,33 @@ def quarantine_split(
     student_vle: DataFrame,
     vle: DataFrame,
 ) -> dict[str, DataFrame]:
-    """Every row of the four fact tables with the reason it is quarantined, or ``clean``."""
-    info_keys = student_info.select(*ENROLMENT)
-    student_registration = with_row_id(student_registration)
-    student_assessment = with_row_id(student_assessment)
-    student_vle = with_row_id(student_vle)
-    reg = _flag_known(student_registration, info_keys, ENROLMENT, "_k")
+    """Every row of the four fact tables with the reason it is quarantined, or ``clean``.
+
+    Each table is moved once, as its distinct rows.
+    """
     cohorts = broadcast_if_small(assessments.select(
-        "id_assessment", F.col("code_module").alias("_cm"),
-        F.col("code_presentation").alias("_cp"), F.lit(True).alias("_a")).distinct())
-    sa = student_assessment.join(cohorts, "id_assessment", "left").fillna(False, subset=["_a"])
-    enrol = info_keys.distinct().select(
-        F.col("code_module").alias("_cm"), F.col("code_presentation").alias("_cp"),
-        "id_student", F.lit(True).alias("_k"))
-    sa = sa.join(enrol, ["_cm", "_cp", "id_student"], "left").fillna(False, subset=["_k"])
-    sa = sa.drop("_cm", "_cp")
-    vl = _flag_known(student_vle, info_keys, ENROLMENT, "_k")
-    sites = broadcast_if_small(vle.select("id_site").distinct().withColumn("_s", F.lit(True)))
-    vl = vl.join(sites, "id_site", "left").fillna(False, subset=["_s"])
-    return {
-        "student_info": classify_rows(with_row_id(student_info), []),
-        "student_registration": classify_rows(reg, [("unknown_enrolment", ~F.col("_k"))]),
-        "student_assessment": classify_rows(sa, [
-            ("unknown_assessment", ~F.col("_a")),
-            ("null_banked", F.col("is_banked").isNull()),
-            ("unknown_enrolment", ~F.col("_k")),
-        ]),
-        "student_vle": classify_rows(vl, [
-            ("unknown_enrolment", ~F.col("_k")),
-            ("unknown_site", ~F.col("_s")),
-        ]),
+        F.col("id_assessment").alias("_assessment"), *COHORT).distinct())
+
+    def with_cohort(df: DataFrame) -> DataFrame:
+        return df.join(cohorts, F.col("id_assessment") == F.col("_assessment"), "left")
+
+    registrations = _flag_unknown(row_groups(student_registration), student_registration,
+                                  student_info, ENROLMENT, "_stranger")
+    submissions = _flag_unknown(
+        with_cohort(row_groups(student_assessment)),
+        with_cohort(student_assessment.select("id_assessment", "id_student").distinct()),
+        student_info, ENROLMENT, "_stranger").drop(*COHORT)
+    clicks = _flag_unknown(row_groups(student_vle), student_vle, student_info, ENROLMENT,
+                           "_stranger")
+    clicks = _flag_unknown(clicks, student_vle, vle, ["id_site"], "_no_site")
+    stranger = ("unknown_enrolment", F.col("_stranger"))
+    split = {
+        "student_info": (student_info, row_groups(student_info), []),
+        "student_registration": (student_registration, registrations, [stranger]),
+        "student_assessment": (student_assessment, submissions, [
+            ("unknown_assessment", F.col("_assessment").isNull()),
+            ("null_banked", F.col("is_banked").isNull()), stranger]),
+        "student_vle": (student_vle, clicks, [stranger, ("unknown_site", F.col("_no_site"))]),
     }
+    return {name: classify_rows(groups, checks).select(*df.columns, "reason")
+            for name, (df, groups, checks) in split.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortscope.operators import quality
 from cohortscope.session import fresh_dir
@@ -21,40 +22,28 @@ def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
                                   t.assessments, t.student_vle, t.vle)
 
 
-def write_quarantine(split: dict[str, DataFrame], target: str) -> dict[str, str]:
-    """Write a clean copy and a quarantine table (rows with their reason) per fact table."""
-    written = {}
+def write_quarantine(split: dict[str, DataFrame], target: str) -> None:
+    """Write each fact table once, its rows in one folder per reason: the clean copy is
+    ``<target>/<table>/reason=clean``, all other folders are quarantine."""
     for name, df in split.items():
-        df.where(df.reason == "clean").drop("reason").write.mode("error").parquet(
-            f"{target}/clean/{name}")
-        df.where(df.reason != "clean").write.mode("error").parquet(
-            f"{target}/quarantine/{name}")
-        written[name] = target
-    return written
+        df.write.mode("error").partitionBy("reason").parquet(f"{target}/{name}")
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the fact tables into clean and quarantined rows; rows per table and reason.
 
-    The clean and quarantine tables are written under a new folder of the output location;
-    the counts are read back from what was written.
+    The tables are written under a new folder of the output location; the counts are read back
+    from what was written.
     """
-    from pyspark.sql import functions as F
-
     t = load_inputs(spark, data_dir)
     split = quality.quarantine_split(t.student_info, t.student_registration,
                                      t.student_assessment, t.assessments, t.student_vle, t.vle)
     target = fresh_dir(spark, "quarantine")
     write_quarantine(split, target)
-    parts = []
-    for name in split:
-        clean = spark.read.parquet(f"{target}/clean/{name}").withColumn("reason",
-                                                                         F.lit("clean"))
-        bad = spark.read.parquet(f"{target}/quarantine/{name}")
-        stored = clean.unionByName(bad)
-        parts.append(stored.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
-                     .select(F.lit(name).alias("table_name"), "reason", "n_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = None
+    for name, df in split.items():
+        stored = spark.read.schema(df.schema).parquet(f"{target}/{name}")
+        part = stored.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "reason", "n_rows")
+        out = part if out is None else out.unionByName(part)
     return out

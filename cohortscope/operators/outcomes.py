@@ -192,3 +192,47 @@ def label_vocabulary_audit(student_info: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+STUDY_DAYS = 14
+
+
+def study_before_submission(assessments: DataFrame, student_assessment: DataFrame,
+                            student_vle: DataFrame) -> DataFrame:
+    """Per assessment, whether students who click more in the two weeks up to the day they submit
+    score higher: the median of those clicks and the rank correlation with the score.
+
+    Clicks are summed per enrolment and day, and each submission looks up its 14 days. Ranks come
+    from counts per value, never from a sorted list of an assessment's students.
+    """
+    days = student_vle.groupBy(*ENROLMENT, "date").agg(F.sum("sum_click").alias("_clicks"))
+    cohorts = assessments.select("id_assessment", *COHORT)
+    submissions = (student_assessment.where((F.col("is_banked") == 0) & F.col("score").isNotNull())
+                   .distinct().join(broadcast_if_small(cohorts), "id_assessment"))
+    key = ["id_assessment", *ENROLMENT, "date_submitted", "score"]
+    window = F.sequence(F.col("date_submitted") - (STUDY_DAYS - 1), F.col("date_submitted"))
+    studied = (submissions.select(*key, F.explode(window).alias("date"))
+               .join(days, [*ENROLMENT, "date"], "left")
+               .groupBy(*key).agg(F.coalesce(F.sum("_clicks"), F.lit(0)).alias("clicks")))
+    pairs = studied.groupBy("id_assessment", "clicks", "score").agg(
+        F.count(F.lit(1)).alias("n"))
+
+    def ranks(value: str) -> DataFrame:
+        """The mean rank of each value within its assessment, less the mean of all ranks."""
+        own = Window.partitionBy("id_assessment")
+        counts = pairs.groupBy("id_assessment", value).agg(F.sum("n").alias("_n"))
+        up_to = F.sum("_n").over(own.orderBy(value))
+        return counts.select("id_assessment", value, (
+            up_to - (F.col("_n") - 1) / 2 - (F.sum("_n").over(own) + 1) / 2).alias(f"{value}_rank"))
+
+    ranked = (pairs.join(ranks("clicks"), ["id_assessment", "clicks"])
+              .join(ranks("score"), ["id_assessment", "score"]))
+    x, y, n = F.col("clicks_rank"), F.col("score_rank"), F.col("n")
+    per = ranked.groupBy("id_assessment").agg(
+        F.sum("n").cast("long").alias("n_submissions"),
+        F.percentile("clicks", F.lit(0.5), F.col("n")).cast("double").alias("median_clicks"),
+        F.sum(n * x * y).alias("_xy"), F.sum(n * x * x).alias("_xx"),
+        F.sum(n * y * y).alias("_yy"))
+    r = F.try_divide(F.col("_xy"), F.sqrt(F.col("_xx")) * F.sqrt(F.col("_yy")))
+    return per.select("id_assessment", "n_submissions", "median_clicks", F.when(
+        r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))).alias("rank_correlation"))

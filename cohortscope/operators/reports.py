@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.config import COHORT
 from cohortscope.functions.numeric import count_where, ratio, round_half_even
+from cohortscope.schemas import STUDENT_RISK
 
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
@@ -141,3 +142,48 @@ def engagement_by_outcome(risk: DataFrame) -> DataFrame:
         .alias("share_no_early_assessment"),
         F.avg("risk_score_total").alias("mean_risk_score"),
     )
+
+
+AUDITED_ATTRIBUTES = ("gender", "disability", "age_band", "region", "highest_education",
+                      "imd_band")
+
+
+def risk_fairness_audit(scores: DataFrame) -> DataFrame:
+    """Per attribute and value (a missing one is a group of its own), how the global risk tiers
+    serve its enrolments: who does not complete without being flagged High, and who completes
+    though flagged.
+
+    Enrolments are first counted per value, tier, outcome and score; rates and the ROC area
+    (as in :func:`risk_score_auc`) come from these few counts.
+    """
+    columns = [f.name for f in STUDENT_RISK.fields if f.name in scores.columns]
+    attributes = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("attribute"), F.col(name).alias("value"))
+        for name in AUDITED_ATTRIBUTES])).alias("_of")
+    counts = (scores.select(*columns).distinct()
+              .select(attributes, (F.col("risk_tier") == "High").alias("_high"),
+                      (F.col("did_not_complete") == 1).alias("_left"), "risk_score_total")
+              .groupBy("_of.attribute", "_of.value", "_high", "_left", "risk_score_total")
+              .agg(F.count(F.lit(1)).alias("_n")))
+
+    def total(condition=None):
+        return F.coalesce(F.sum(F.when(condition, F.col("_n")) if condition is not None
+                                else F.col("_n")), F.lit(0))
+
+    high, left = F.col("_high"), F.col("_left")
+    per_score = counts.groupBy("attribute", "value", "risk_score_total").agg(
+        total(left).alias("_pos"), total(~left).alias("_neg"), total(high).alias("_flagged"),
+        total(left & ~high).alias("_missed"), total(~left & high).alias("_false"))
+    below = Window.partitionBy("attribute", "value").orderBy("risk_score_total").rowsBetween(
+        Window.unboundedPreceding, -1)
+    wins = F.col("_pos") * (F.coalesce(F.sum("_neg").over(below), F.lit(0)) + F.col("_neg") * 0.5)
+    sums = per_score.withColumn("_wins", wins).groupBy("attribute", "value").agg(
+        *[F.sum(c).alias(c) for c in ("_pos", "_neg", "_flagged", "_missed", "_false", "_wins")])
+    n = F.col("_pos") + F.col("_neg")
+    return sums.select(
+        "attribute", "value", n.cast("long").alias("n_enrolments"),
+        F.try_divide(F.col("_flagged"), n).alias("flagged_share"),
+        F.try_divide(F.col("_pos"), n).alias("non_completion_rate"),
+        F.try_divide("_missed", "_pos").alias("miss_rate"),
+        F.try_divide("_false", "_neg").alias("false_alarm_rate"),
+        F.try_divide(F.col("_wins"), F.col("_pos").cast("double") * F.col("_neg")).alias("auc"))

@@ -30,8 +30,8 @@ def check_fill(strategy: str) -> None:
                          f"not by {strategy!r}")
 
 
-def scaling_statistics(df: DataFrame, components=RISK_COMPONENTS) -> Column:
-    """One struct (a scalar subquery) with min, max and median of every scaled column."""
+def scaling_table(df: DataFrame, components=RISK_COMPONENTS) -> DataFrame:
+    """One row with min, max and median of every scaled column."""
     aggs = []
     for comp in components:
         if comp.fill == "flag":
@@ -46,17 +46,21 @@ def scaling_statistics(df: DataFrame, components=RISK_COMPONENTS) -> Column:
         ]
         if comp.fill == "median":
             aggs.append(F.percentile(x.cast("double"), F.lit(0.5)).alias(f"{comp.name}_median"))
-    stats = df.agg(*aggs)
-    return stats.select(F.struct(*stats.columns).alias("stats")).scalar()
+    return df.agg(*aggs)
 
 
-def scaled_component(comp: RiskComponent, stats: Column) -> Column:
+def as_struct(row: DataFrame) -> Column:
+    """The single row of a table as one struct (a scalar subquery)."""
+    return row.select(F.struct(*row.columns).alias("row")).scalar()
+
+
+def scaled_component(comp: RiskComponent, stats: Column, within: bool = False) -> Column:
     """``comp``'s points for each row, before the no-early-coursework override.
 
     Missing values are filled (median of known values, or 0), then ``n = (x - min) / (max -
     min)`` (``1 - n`` when low values are risky) is multiplied by the points and rounded half
     to even to 2 places. A constant column gives half the points; an all-missing column
-    gives NULL.
+    gives NULL. ``within`` limits ``n`` to 0 to 1, for rows that the statistics don't cover.
     """
     if comp.fill == "flag":
         return (F.col(comp.source) * F.lit(int(comp.points))).cast("double")
@@ -67,16 +71,23 @@ def scaled_component(comp: RiskComponent, stats: Column) -> Column:
     n = (x - lo) / (hi - lo)
     if comp.low_is_risky:
         n = F.lit(1.0) - n
+    if within:
+        n = F.least(F.greatest(n, F.lit(0.0)), F.lit(1.0))
     scaled = round_half_even(n * F.lit(comp.points), 2)
     return F.when(hi == lo, F.lit(comp.points / 2)).otherwise(scaled)
 
 
-def add_components(features: DataFrame, components=RISK_COMPONENTS) -> DataFrame:
-    """Add every component column and the clipped, rounded total to the feature table."""
-    stats = scaling_statistics(features, components)
+def add_components(features: DataFrame, components=RISK_COMPONENTS,
+                   scales: DataFrame | None = None) -> DataFrame:
+    """Add every component column and the clipped, rounded total to the feature table.
+
+    The scales are those of ``features`` itself, or a :func:`scaling_table` learned from other
+    rows, in which case no component leaves its range.
+    """
+    stats = as_struct(scaling_table(features, components) if scales is None else scales)
     cols = {}
     for comp in components:
-        value = scaled_component(comp, stats)
+        value = scaled_component(comp, stats, within=scales is not None)
         if comp.override is not None:
             value = F.when(F.col("has_early_assessment") == 1, value).otherwise(
                 F.lit(comp.override))
@@ -131,3 +142,22 @@ def student_risk(scores: DataFrame, summary: DataFrame) -> DataFrame:
     """The 38 export columns: the scores with each enrolment's whole-course assessment summary,
     which never feeds the score."""
     return conform(scores.join(summary, ENROLMENT, "left"), STUDENT_RISK)
+
+
+def learn_scales(past: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The scales and the tier cut points of past enrolments, one row each."""
+    scales = scaling_table(past)
+    return scales, tier_thresholds(add_components(past))
+
+
+def score_with(new: DataFrame, scales: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Score new enrolments with learned scales and cut points; one row per distinct enrolment.
+
+    A row's score depends on the row and the learned values alone. Cut points learned from no
+    row give no output.
+    """
+    learned = cuts.select(F.col("n_scores") > 0).scalar()
+    scored = assign_tiers(add_components(new.where(learned), scales=scales), cuts)
+    return scored.select("code_module", "code_presentation", "id_student",
+                         *[comp.name for comp in RISK_COMPONENTS], "risk_score_total",
+                         "risk_tier").distinct()

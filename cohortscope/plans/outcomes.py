@@ -81,3 +81,9 @@ def cohort_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_inputs(spark, data_dir)
     return dashboard.cohort_overview(t.courses, t.student_info, build_funnel_summary(t),
                                      build_scores(t), t.student_vle)
+
+
+def study_before_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per assessment, how clicks before submitting go with the score."""
+    t = load_inputs(spark, data_dir)
+    return outcomes.study_before_submission(t.assessments, t.student_assessment, t.student_vle)

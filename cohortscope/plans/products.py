@@ -195,6 +195,11 @@ def engagement_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.engagement_by_outcome(scored_enrolments(spark, data_dir))
 
 
+def risk_fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missed and needlessly flagged enrolments per group of students."""
+    return reports.risk_fairness_audit(scored_enrolments(spark, data_dir))
+
+
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the inputs, the six derived tables and the risk export. The
     derived tables are computed once, into a checkpoint that both counts and scores read."""

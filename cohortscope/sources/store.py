@@ -124,3 +124,12 @@ class VersionedTable:
             return False
         number = len(self._versions()) + 1
         return write_once(df, f"{self.path}/v={number:06d}__{change_id}")
+
+    def empty_old_versions(self) -> None:
+        """Replace every version but the current one by an empty table, so that rows which the
+        current one lacks are nowhere in the folder. Their changes still count as applied."""
+        for number, change in self._versions()[:-1]:
+            path = f"{self.path}/v={number:06d}__{change}"
+            old = self.spark.read.parquet(path)
+            if not old.isEmpty():
+                self.spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(path)

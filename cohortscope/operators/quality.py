@@ -16,27 +16,26 @@ from cohortscope.operators.joins import broadcast_if_small
 def column_profile(name: str, df: DataFrame) -> DataFrame:
     """Per column of ``df``: rows, NULL cells, distinct non-NULL values, repeated rows.
 
-    All columns are profiled in one aggregation over one scan: Spark plans the per-column
-    distinct counts as one expanded aggregate that drops repeated values map-side before
-    the shuffle. Repeated rows are table rows minus distinct rows, a second aggregate.
+    Rows are first grouped as wholes, which gives the repeated ones; the columns are then
+    profiled in one aggregation over the groups, weighted by their copies.
     """
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = [F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_groups")]
     for i, column in enumerate(cols):
         c = F.col(f"`{column}`")
-        aggs += [F.sum(F.when(c.isNull(), 1).otherwise(0)).cast("long").alias(f"_null{i}"),
+        aggs += [F.sum(F.when(c.isNull(), F.col("_copies")).otherwise(0)).alias(f"_null{i}"),
                  F.count_distinct(c).alias(f"_dist{i}")]
-    stats = df.agg(*aggs)
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+    rows = F.coalesce("_rows", F.lit(0))
     per_column = F.explode(F.array(*[
-        F.struct(F.lit(column).alias("column_name"), F.col(f"_null{i}").alias("n_null"),
+        F.struct(F.lit(column).alias("column_name"),
+                 F.coalesce(f"_null{i}", F.lit(0)).alias("n_null"),
                  F.col(f"_dist{i}").alias("n_distinct"))
         for i, column in enumerate(cols)])).alias("_c")
-    return stats.select("_rows", per_column).select(
+    return row_groups(df).agg(*aggs).select(rows.alias("_rows"), "_groups", per_column).select(
         F.lit(name).alias("table_name"), F.col("_c.column_name").alias("column_name"),
         F.col("_rows").alias("n_rows"), F.col("_c.n_null").alias("n_null"),
         F.col("_c.n_distinct").alias("n_distinct"),
-        (F.col("_rows") - distinct_rows).cast("long").alias("n_repeated_rows"))
+        (F.col("_rows") - F.col("_groups")).alias("n_repeated_rows"))
 
 
 def input_quality_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -52,7 +52,7 @@ def test_unknown_fill_strategy_rejected():
 
 def _scored(spark, rows, comps):
     df = spark.createDataFrame(rows, "x double, has_early_assessment int")
-    stats = scoring.scaling_statistics(df, comps)
+    stats = scoring.as_struct(scoring.scaling_table(df, comps))
     return [r[0] for r in df.select(scoring.scaled_component(comps[0], stats)).collect()]
 
 

@@ -48,9 +48,10 @@ def score_quartiles_by_assessment(assessments: DataFrame,
     per = scored.groupBy("id_assessment").agg(
         F.count(F.lit(1)).alias("n_scores"), F.min("score").alias("min_score"),
         q.alias("_q"), F.max("score").alias("max_score"))
-    return per.join(assessments.select("id_assessment"), "id_assessment", "left_semi").select("id_assessment", "n_scores", F.col("min_score").cast("double"),
-             F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-             F.col("_q")[2].alias("q3"), F.col("max_score").cast("double"))
+    return per.join(assessments.select("id_assessment"), "id_assessment", "left_semi").select(
+        "id_assessment", "n_scores", F.col("min_score").cast("double"),
+        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+        F.col("max_score").cast("double"))
 
 
 def submission_timeliness(assessments: DataFrame, student_assessment: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def test_fairness_audit(spark, folder):
         wins = sum((a.risk_score_total > b.risk_score_total)
                    + (a.risk_score_total == b.risk_score_total) / 2 for a in left for b in stayed)
         want = (len(own), share(sum(r.risk_tier == "High" for r in own), len(own)),
-                share(len(left), len(own)), share(sum(r.risk_tier != "High" for r in left), len(left)),
+                share(len(left), len(own)),
+                share(sum(r.risk_tier != "High" for r in left), len(left)),
                 share(sum(r.risk_tier == "High" for r in stayed), len(stayed)),
                 share(wins, len(left) * len(stayed)))
         assert found[name] == pytest.approx(want), name
@@ -85,8 +86,8 @@ def test_new_course_scores_do_not_depend_on_each_other(spark, tmp_path):
     some = str(tmp_path / "some")
     shutil.copytree(folder, some, ignore=shutil.ignore_patterns("student_info.parquet"))
     info = spark.read.parquet(f"{folder}/student_info.parquet")
-    info.where((F.col("code_presentation") < newest) | (F.col("id_student") % 3 == 0)).write.parquet(
-        f"{some}/student_info.parquet")
+    info.where((F.col("code_presentation") < newest) | (F.col("id_student") % 3 == 0)
+               ).write.parquet(f"{some}/student_info.parquet")
     part = {key(r.asDict()): r for r in release.score_new_presentation(spark, some).collect()}
     assert 0 < len(part) < len(whole)
     assert all(whole[k] == row for k, row in part.items())

@@ -81,7 +81,8 @@ def test_batch_job_derives_anew_for_other_inputs(spark, tmp_path):
 @pytest.mark.parametrize("step, broken", [
     ("load", "register_inputs"), ("derive", "store_derived"), ("score", "risk_from_derived"),
     ("export", "read_exports"), ("validate", "validation_reports"), ("release", "release_exports")])
-def test_failed_batch_job_releases_nothing(spark, tmp_path, monkeypatch, released_job, step, broken):
+def test_failed_batch_job_releases_nothing(spark, tmp_path, monkeypatch, released_job, step,
+                                           broken):
     def fail(*args, **kwargs):
         raise ValueError("stopped by the test")
 

@@ -35,7 +35,8 @@ def test_languages_are_found_without_their_declaration(spark):
 
 
 def test_markup_language(spark):
-    rows = ['<!doctype html><HTML class="x" lang="en-GB"><p lang="fr">', "<html lang=de>", "<p>", None]
+    rows = ['<!doctype html><HTML class="x" lang="en-GB"><p lang="fr">', "<html lang=de>", "<p>",
+            None]
     found = spark.createDataFrame([(x,) for x in rows], "html string").select(
         language.markup_language(F.col("html"))).collect()
     assert [r[0] for r in found] == ["en", "de", None, None]

@@ -51,7 +51,8 @@ def test_every_near_fingerprint_is_linked(spark, monkeypatch, part_size):
             prints.add(value)
     prints = sorted(prints)
     table = spark.createDataFrame([(x - 2**64 if x >= 2**63 else x, i)
-                                   for i, x in enumerate(prints)], "fingerprint bigint, node bigint")
+                                   for i, x in enumerate(prints)],
+                                  "fingerprint bigint, node bigint")
     links = simhash.near_links(table)
     assert all((prints[r.a] ^ prints[r.b]).bit_count() <= 3 for r in links.collect())
     found = {r.node: r.component for r in connected_components(links).collect()}
@@ -151,7 +152,8 @@ def test_proximity_finds_a_passage_with_a_word_put_in(spark):
         spark.createDataFrame([(1, f"so {near} so"), (2, passage), (3, passage[:40])],
                               "doc_id bigint, text string"),
         spark.createDataFrame([(7, passage)], "item_id bigint, text string")).collect()
-    assert {r.doc_id: (r.n_items, r.n_near_items) for r in rows} == {1: (0, 1), 2: (1, 0), 3: (0, 0)}
+    assert {r.doc_id: (r.n_items, r.n_near_items) for r in rows} == {
+        1: (0, 1), 2: (1, 0), 3: (0, 0)}
 
 
 def test_tree_links_connect_what_the_matrix_connects():

@@ -1,6 +1,6 @@
 """Removing lines that documents share, also where a few words differ.
 
-A line is known by the set of its eight-byte shingles. Minimum hashes of the set, put together in
+A line is known by the set of its four-character shingles. Minimum hashes of the set, put together in
 bands, bring lines with much in common under the same index entry; the exact Jaccard similarity of
 their sets then decides. Of each group of linked lines, the first one stays in its document.
 """
@@ -26,7 +26,9 @@ from cohortscope.sources.store import discard
 SIMILARITY = 0.8
 # Shorter lines (headings, greetings, table rows) may recur in any document and stay.
 MIN_BYTES = 50
-SHINGLE_BYTES = 8
+# Four characters (UTF-16 units) fill an integer. One changed letter costs four shingles on either
+# side; with fewer characters, long lines of a language would have most shingles in common.
+SHINGLE = 4
 # Of lines at the similarity above, 1 in 70 shares no band; at 0.9, 1 in 7,000.
 BANDS, BAND_HASHES = 8, 4
 # Index entries with more lines than this are compared part against part in several tasks.
@@ -46,20 +48,29 @@ def plain_line(line: bytes) -> bytes:
 
 
 def shingles(data: bytes) -> np.ndarray:
-    """All runs of eight bytes of ``data``, as integers."""
-    return np.ndarray(max(len(data) - SHINGLE_BYTES + 1, 0), "<u8", data, strides=(1,)).copy()
+    """All runs of four characters of ``data`` (in UTF-8), as integers."""
+    return _runs(_wide(data))
+
+
+def _wide(data: bytes) -> bytes:
+    return data.decode("utf-8", "replace").encode("utf-16-le")
+
+
+def _runs(wide: bytes) -> np.ndarray:
+    return np.ndarray(max(len(wide) // 2 - SHINGLE + 1, 0), "<u8", wide, strides=(2,)).copy()
 
 
 def band_codes(lines: list[bytes]) -> np.ndarray:
-    """One row of band codes for each plain line; lines need eight bytes at least. Each band
+    """One row of band codes for each plain line; lines need four characters at least. Each band
     mixes its hashes in its own way, so codes of different bands do not meet."""
-    lengths = np.array([len(line) for line in lines])
-    runs = shingles(b"".join(lines))
+    wide = [_wide(line) for line in lines]
+    lengths = np.array([len(line) // 2 for line in wide])
+    runs = _runs(b"".join(wide))
     inside = np.ones(len(runs), bool)
-    for reach in range(1, SHINGLE_BYTES):  # runs that reach into the next line
+    for reach in range(1, SHINGLE):  # runs that reach into the next line
         inside[np.cumsum(lengths)[:-1] - reach] = False
     hashes = (runs[inside] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
-    starts = np.concatenate([[0], np.cumsum(lengths - SHINGLE_BYTES + 1)[:-1]])
+    starts = np.concatenate([[0], np.cumsum(lengths - SHINGLE + 1)[:-1]])
     least = np.array([np.minimum.reduceat(hashes * factor ^ shift, starts)
                       for factor, shift in zip(_FACTORS, _SHIFTS)], np.uint64)
     mixed = (least.reshape(BANDS, BAND_HASHES, -1) * _MIXERS[..., None]).sum(1, np.uint64)

@@ -106,6 +106,24 @@ def test_similar_lines_leave_one_each(spark, monkeypatch, part_size):
                                      if n not in row.removed_lines)
 
 
+def test_lines_with_one_changed_letter_or_word_are_linked(spark):
+    rng = random.Random(6)
+
+    def word(size: int) -> str:
+        return "".join(rng.choice("abcdefghijklmnoprstuvwyé") for _ in range(size))
+
+    docs = []
+    for i in range(50):
+        letter, own = [word(5) for _ in range(9 + i % 8)], [word(5) for _ in range(14 + i % 3)]
+        docs += [(4 * i, " ".join(letter)), (4 * i + 2, " ".join(own))]  # from 53 characters on
+        letter[4] = letter[4][:2] + "x" + letter[4][3:]
+        own[6] = word(5)
+        docs += [(4 * i + 1, " ".join(letter)), (4 * i + 3, " ".join(own))]
+    result = lines.dedup_lines(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    removed = {r.doc_id for r in result if r.removed_lines}
+    assert removed <= set(range(1, 200, 2)) and len(removed) >= 96  # bands miss a few
+
+
 def contamination_by_hand(docs, items) -> dict:
     def words(text):
         text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")

@@ -23,8 +23,8 @@ from cohortscope.session import checkpoint_dir
 
 # Triples of letters fall into so many bins.
 BINS = 8192
-# Declared languages with at least this share of all triples are told apart, 200 at most.
-MIN_SHARE = 0.005
+# Declared languages with at least so many triples (about a page of text) are told apart.
+MIN_TRIPLES = 2000
 UNKNOWN = "und"
 # Triples overlap and words repeat, so a text counts as if it had one triple in so many.
 TRIPLES_PER_EVIDENCE = 5
@@ -86,12 +86,13 @@ def learn_triples(source: DataFrame) -> tuple[list[str], np.ndarray]:
     """The languages and, for each and for the unknown one, the log rate of every bin."""
     counts = triple_counts(source).checkpoint()
     sizes = counts.groupBy("declared").agg(F.sum("n").alias("size"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
     languages = sorted(row.declared for row in
-                       sizes.where(F.col("size") >= MIN_SHARE * total).collect())
+                       sizes.where(F.col("size") >= MIN_TRIPLES).collect())
     rates = np.full((len(languages) + 1, BINS), 0.5)
-    for row in counts.where(F.col("declared").isin(languages)).collect():
-        rates[languages.index(row.declared), row.bin] += row.n
+    places = {name: at for at, name in enumerate(languages)}
+    for part in counts.where(F.col("declared").isin(languages)).toArrow().to_batches():
+        own = [places[name] for name in part["declared"].to_pylist()]
+        rates[own, part["bin"].to_numpy()] += part["n"].to_numpy()
     return languages, np.log(rates / rates.sum(axis=1, keepdims=True))
 
 
@@ -105,8 +106,10 @@ def identify(
     """Per row its id, ``language``, ``confidence`` (0 to 1) and ``kept``.
 
     ``kept`` is false for texts without a plain word, missing ones included (their language is
-    ``und``), for texts in none of the corpus's languages and for undecided ones. A missing
-    declaration, host or suffix is no evidence. Without any declared language in the corpus, all
+    ``und``), for texts in none of the corpus's languages and for undecided ones. A declared
+    language with too little text to be told apart is taken at its word: its texts are kept, and
+    those that read as none of the others are said to be in it. A missing declaration, host or
+    suffix is no evidence. Without any declared language in the corpus, all
     is unknown and nothing is rejected but texts without a word. Repeated rows are each judged.
     """
     checkpoint_dir(df.sparkSession)
@@ -130,7 +133,7 @@ def identify(
                 found = np.full((part.num_rows, n), np.nan)
                 for at, text in enumerate(part["text"].to_pylist()):
                     if len(own := triples(text)):
-                        found[at] = rates[:, own].sum(axis=1) / TRIPLES_PER_EVIDENCE
+                        found[at] = rates @ np.bincount(own, minlength=BINS) / TRIPLES_PER_EVIDENCE
                 best = np.where(np.isnan(found[:, 0]), -1, np.nan_to_num(found).argmax(axis=1))
                 yield pa.RecordBatch.from_arrays(
                     [part[i].cast(read_types[i].type) for i in range(4)] + [
@@ -180,18 +183,22 @@ def identify(
                 suffixes.sum(1, keepdims=True) + SUFFIX_WEIGHT)
             prior = (hosts + HOST_WEIGHT * prior) / (hosts.sum(1, keepdims=True) + HOST_WEIGHT)
             score = matrix(batch["likelihood"]) + np.log(prior)
-            for at, declared in enumerate(batch["declared"].to_pylist()):
+            said_to_be = batch["declared"].to_pylist()
+            for at, declared in enumerate(said_to_be):
                 if declared in said_rates:
                     score[at] += said_rates[declared]
+            rare = np.array([x is not None and x not in said_rates for x in said_to_be], bool)
             readable = ~np.isnan(score[:, 0])
             score = np.where(readable[:, None], score, 0.0)
             share = np.exp(score - score.max(1, keepdims=True))
             share /= share.sum(1, keepdims=True)
             best = np.where(readable, share.argmax(1), n - 1)
             confidence = np.where(readable, share.max(1), 0.0)
-            kept = readable & (confidence >= MIN_CONFIDENCE) & ((best < n - 1) | (n == 1))
+            kept = readable & (rare | (confidence >= MIN_CONFIDENCE) & ((best < n - 1) | (n == 1)))
+            named = [declared if own and i == n - 1 else names[i] for declared, own, i in
+                     zip(said_to_be, rare & readable, best)]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].cast(result_types[0].type), pa.array([names[i] for i in best]),
+                [batch["id"].cast(result_types[0].type), pa.array(named, pa.string()),
                  pa.array(confidence), pa.array(kept)], schema=result_types)
 
     return placed.mapInArrow(weigh, result)

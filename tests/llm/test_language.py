@@ -34,6 +34,20 @@ def test_languages_are_found_without_their_declaration(spark):
     assert sum(r.kept for r in rows) >= 0.99 * len(rows)
 
 
+def test_languages_with_little_text_are_kept(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    spanish = [r.doc_id for r in docs.where("lang = 'es'").orderBy("doc_id").limit(4).collect()]
+    finnish = "sää oli kaunis ja kävelimme joen rantaa pitkin ystäviemme kanssa"
+    few = (docs.where(F.col("lang").isin("en", "de") | F.col("doc_id").isin(spanish))
+           .select("doc_id", "text", "lang", F.lit(None).cast("string").alias("source"))
+           .unionByName(spark.createDataFrame([(-1, finnish, "fi", None), (-2, "12 3", "fi", None)],
+                                              "doc_id bigint, text string, lang string, "
+                                              "source string")))
+    found = {r.doc_id: (r.language, r.kept) for r in language.identify(few).collect()}
+    assert [found[i] for i in spanish] == [("es", True)] * 4  # under 0.5 % of the text
+    assert found[-1][1] and not found[-2][1]  # too little Finnish for rates of its own
+
+
 def test_markup_language(spark):
     rows = ['<!doctype html><HTML class="x" lang="en-GB"><p lang="fr">', "<html lang=de>", "<p>",
             None]

@@ -27,10 +27,15 @@ _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "api", "credential", "login")
 _CONTEXT = re.compile(
     r"(?<![A-Za-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_ -]?key|credentials?|"
-    r"login)[\"']?(?:\x20{0,3}[:=]\x20{0,3}|\x20is\x20)[\"']?([!-~]{4,64})",
+    r"login)[\"']?(?:\x20{0,3}[:=]\x20{0,3}|\x20is\x20)[\"']?([!-~]{4,})",
     re.ASCII | re.IGNORECASE)
 # Values needing at least so many guesses (as a power of ten) count as secrets.
 MIN_GUESSES = 8.0
+# Longest unit whose repeats are looked for. Once so many places in a row cost MIN_GUESSES, no
+# longer value can cost less, as each repeat, walk, word or date over them ends at one or costs more.
+MAX_UNIT = 32
+# Up to this length a value's exact cost is told, and a keyboard walk is taken as one.
+EXACT_LENGTH = 64
 
 # Words that people choose or leave as placeholders, most common first.
 COMMON_WORDS = (
@@ -62,7 +67,8 @@ def _blind_cost(char: str) -> float:
 
 
 def guess_cost(value: str) -> float:
-    """Guesses needed for a value, as a power of ten: the minimum over all its segmentations."""
+    """Guesses needed for a value, as a power of ten: the minimum over all its segmentations. For
+    a value of over ``EXACT_LENGTH`` characters that is certain to be hard, a lower bound."""
     low = value.lower()
     plain = low.translate(_LOOK_ALIKES)
     dates = {}
@@ -70,7 +76,10 @@ def guess_cost(value: str) -> float:
         if hit := _DATE.match(value, start):
             dates.setdefault(hit.end(), []).append(start)
     best = [0.0]
+    same = [0] * (MAX_UNIT + 1)  # characters up to here that equal the one so many places before
     for end in range(1, len(value) + 1):
+        if end > EXACT_LENGTH and (least := min(best[-MAX_UNIT:])) >= MIN_GUESSES:
+            return least
         options = [best[end - 1] + _blind_cost(value[end - 1])]
         for start in range(max(0, end - _LONGEST), end - 2):
             if (rank := _RANKS.get(low[start:end])) is not None:
@@ -82,14 +91,14 @@ def guess_cost(value: str) -> float:
         for start in dates.get(end, ()):
             options.append(best[start] + log10(366 * 120))
         start = end - 1
-        while start and low[start - 1:start + 1] in _NEXT:  # a walk over neighbouring keys
+        while (start and end - start < EXACT_LENGTH
+               and low[start - 1:start + 1] in _NEXT):  # a walk over neighbouring keys
             start -= 1
             if end - start > 2:
                 options.append(best[start] + log10(47 * (end - start)))
-        for width in range(1, end // 2 + 1):  # the span before, once more or several times
-            start = end - width
-            while start >= width and value[start - width:start] == value[end - width:end]:
-                start -= width
+        for width in range(1, min(end - 1, MAX_UNIT) + 1):  # the span before, repeated
+            same[width] = same[width] + 1 if value[end - 1] == value[end - 1 - width] else 0
+            start = end - width - same[width] // width * width
             if start < end - width and end - start > 2:
                 unit = min(best[start + width] - best[start],
                            sum(map(_blind_cost, value[end - width:end])))
@@ -112,7 +121,8 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def guarded_values(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, float]]:
-    """Start, end and guess cost of hard values in credential contexts outside ``taken``."""
+    """Start, end and guess cost of hard values in credential contexts, whole, unless a
+    span of ``taken`` covers them."""
     low = text.lower()
     if not any(word in low for word in _CONTEXT_WORDS):
         return []
@@ -120,7 +130,7 @@ def guarded_values(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[i
     for m in _CONTEXT.finditer(text):
         value = m[1].rstrip("\"',;.)]}>")
         start, end = m.start(1), m.start(1) + len(value)
-        if not any(a < end and start < b for a, _, b in taken):
+        if not any(a <= start and end <= b for a, _, b in taken):
             cost = guess_cost(value)
             if cost >= MIN_GUESSES:
                 found.append((start, end, cost))

@@ -73,9 +73,10 @@ def find_notices(text: str) -> list[tuple[str, int, int, int]]:
         for notice, seed_end in places:
             label, length, edits, pattern = notices[notice]
             start = last + 1 - seed_end
-            low, high = max(0, start - edits), start + length + edits
-            if low < searched.get(notice, 0):  # an earlier piece has led here already
+            free = searched.get(notice, 0)
+            if last < free:  # an earlier piece has led here already
                 continue
+            low, high = max(free, start - edits), start + length + edits
             if hit := pattern.search(text, low, high):
                 found.append((label, hit.start(), hit.end(), sum(hit.fuzzy_counts)))
                 searched[notice] = hit.end()

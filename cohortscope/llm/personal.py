@@ -30,6 +30,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 REACH = 6
 # Longer stretches are read in pieces, so that a text full of numbers needs no endless sequence.
 LONGEST = 200
+# Words that a piece reads beyond its own on either side, so that no border hides a neighbour.
+MARGIN = 3 * REACH
 _CUE = re.compile(r"[0-9]|\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme)\b", re.ASCII)
 # Words that the model sees as such; of all others it sees the form only.
 CUE_WORDS = frozenset(
@@ -201,8 +203,9 @@ def learn_model(path: str | None = None) -> WordFormModel:
     return model
 
 
-def cue_sequences(text: str) -> list[list[re.Match]]:
-    """The stretches of words that lie within ``REACH`` words of a digit or a title."""
+def cue_sequences(text: str) -> list[tuple[list[re.Match], int, int]]:
+    """The stretches of words that lie within ``REACH`` words of a digit or a title, in pieces:
+    the words to read, and from where to where they are the piece's own."""
     if not _CUE.search(text):
         return []
     words = list(re.finditer(r"\S+", text))
@@ -213,13 +216,19 @@ def cue_sequences(text: str) -> list[list[re.Match]]:
             if not stretches or start > end:
                 stretches.append([start, start])
             end = stretches[-1][1] = min(at + REACH + 1, len(words))
-    return [words[at:min(at + LONGEST, b)] for a, b in stretches for at in range(a, b, LONGEST)]
+    pieces = []
+    for a, b in stretches:
+        for at in range(a, b, LONGEST):
+            start, stop = max(at - MARGIN, a), min(at + LONGEST, b)
+            pieces.append((words[start:min(stop + MARGIN, b)], at - start, stop - start))
+    return pieces
 
 
 def model_spans(texts: list[str], model: WordFormModel) -> list[list[tuple[str, int, int]]]:
     """Kind, start and end of what the model finds in each text."""
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    sequences = [(i, words) for i, text in enumerate(texts) for words in cue_sequences(text)]
+    labelled: list[list[tuple[re.Match, str]]] = [[] for _ in texts]
+    sequences = [(i, *piece) for i, text in enumerate(texts) for piece in cue_sequences(text)]
     sequences.sort(key=lambda x: len(x[1]))
     start = 0
     while start < len(sequences):  # sequences of like length together, 100,000 words at most
@@ -227,18 +236,19 @@ def model_spans(texts: list[str], model: WordFormModel) -> list[list[tuple[str,
         while end < len(sequences) and len(sequences[end][1]) * (end + 1 - start) <= 100_000:
             end += 1
         part = sequences[start:end]
-        decoded = model.decode([features([w[0] for w in words]) for _, words in part])
-        for (i, words), labels in zip(part, decoded):
-            before = ""
-            for word, label in zip(words, labels):
-                if label:
-                    stop = word.start() + len(word[0].rstrip(".,;:!?\"'"))
-                    if label == before:
-                        found[i][-1] = (label, found[i][-1][1], stop)
-                    else:
-                        found[i].append((label, word.start(), stop))
-                before = label
+        decoded = model.decode([features([w[0] for w in words]) for _, words, _, _ in part])
+        for (i, words, first, stop), labels in zip(part, decoded):
+            labelled[i] += [x for x in zip(words[first:stop], labels[first:stop]) if x[1]]
         start = end
+    for text, own, spans in zip(texts, labelled, found):
+        before, last = "", 0
+        for word, label in sorted(own, key=lambda x: x[0].start()):
+            stop = word.start() + len(word[0].rstrip(".,;:!?\"'"))
+            if label == before and text[last:word.start()].isspace():  # the very next word
+                spans[-1] = (label, spans[-1][1], stop)
+            else:
+                spans.append((label, word.start(), stop))
+            before, last = label, word.end()
     return found
 
 

@@ -1,12 +1,13 @@
 """Removing lines that documents share, also where a few words differ.
 
-A line is known by the set of its four-character shingles. Minimum hashes of the set, put together in
+A line is known by the set of its five-character shingles. Minimum hashes of the set, put together in
 bands, bring lines with much in common under the same index entry; the exact Jaccard similarity of
 their sets then decides. Of each group of linked lines, the first one stays in its document.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,13 +25,15 @@ from cohortscope.session import checkpoint_dir, fresh_dir
 from cohortscope.sources.store import discard
 
 SIMILARITY = 0.8
-# Shorter lines (headings, greetings, table rows) may recur in any document and stay.
-MIN_BYTES = 50
-# Four characters (UTF-16 units) fill an integer. One changed letter costs four shingles on either
-# side; with fewer characters, long lines of a language would have most shingles in common.
-SHINGLE = 4
-# Of lines at the similarity above, 1 in 70 shares no band; at 0.9, 1 in 7,000.
-BANDS, BAND_HASHES = 8, 4
+# Lines without a word (brackets, rules) give a text its form and stay if they are shorter.
+MARKS_BYTES = 50
+_WORD = re.compile(r"[^\W_]")
+# Characters (UTF-16 units) of a shingle. One changed letter costs five shingles, so lines from 50
+# characters on stay linked; shorter shingles are common to so many lines that most would have to be
+# compared.
+SHINGLE = 5
+# Of lines at the similarity above, 1 in 80 shares no band; at 0.9, 1 in 30,000.
+BANDS, BAND_HASHES = 11, 5
 # Index entries with more lines than this are compared part against part in several tasks.
 PART_SIZE = 256
 # Tables of up to so many rows are sent to all executors instead of moving the texts.
@@ -48,21 +51,23 @@ def plain_line(line: bytes) -> bytes:
 
 
 def shingles(data: bytes) -> np.ndarray:
-    """All runs of four characters of ``data`` (in UTF-8), as integers."""
+    """All runs of five characters of ``data`` (in UTF-8), as integers."""
     return _runs(_wide(data))
 
 
 def _wide(data: bytes) -> bytes:
-    return data.decode("utf-8", "replace").encode("utf-16-le")
+    """UTF-16, filled up to one shingle, so that the shortest lines are compared as a whole."""
+    return data.decode("utf-8", "replace").encode("utf-16-le").ljust(2 * SHINGLE, b"\0")
 
 
 def _runs(wide: bytes) -> np.ndarray:
-    return np.ndarray(max(len(wide) // 2 - SHINGLE + 1, 0), "<u8", wide, strides=(2,)).copy()
+    fours = np.ndarray(len(wide) // 2 - SHINGLE + 2, "<u8", wide, strides=(2,))
+    return fours[:-1] * np.uint64(0xD6E8FEB86659FD93) + fours[1:]
 
 
 def band_codes(lines: list[bytes]) -> np.ndarray:
-    """One row of band codes for each plain line; lines need four characters at least. Each band
-    mixes its hashes in its own way, so codes of different bands do not meet."""
+    """One row of band codes for each plain line. Each band mixes its hashes in its own way, so
+    codes of different bands do not meet."""
     wide = [_wide(line) for line in lines]
     lengths = np.array([len(line) // 2 for line in wide])
     runs = _runs(b"".join(wide))
@@ -78,7 +83,7 @@ def band_codes(lines: list[bytes]) -> np.ndarray:
 
 
 def find_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every long enough line: where it stands (``id``, ``text_hash``, ``number``), its code
+    """Every line with a word, or of many marks: where it stands (``id``, ``text_hash``, ``number``), its code
     ``line``, its plain form and its ``bands``."""
     source = df.where(column(text_col).isNotNull()).select(
         column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("text_hash"),
@@ -96,7 +101,9 @@ def find_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 row, number, lines = [], [], []
                 for at, text in enumerate(part["text"].to_pylist()):
                     for i, line in enumerate(text.split(b"\n")):
-                        if len(line) >= MIN_BYTES and len(plain := plain_line(line)) >= MIN_BYTES:
+                        plain = plain_line(line)
+                        if (len(plain) >= MARKS_BYTES
+                                or _WORD.search(plain.decode("utf-8", "replace"))):
                             row.append(at)
                             number.append(i)
                             lines.append(plain)
@@ -150,6 +157,11 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every line (by its code) that is similar to another one."""
     postings = lines.select(F.col("line").alias("member"),
                             F.explode("bands").alias("code"))
+    # Most codes belong to one line only; without them, little is left to shuffle.
+    shared = (postings.groupBy("code").agg(F.min("member").alias("least"),
+                                           F.max("member").alias("greatest"))
+              .where("least <> greatest").select("code").checkpoint())
+    postings = postings.join(broadcast_if_small(shared, BROADCAST_ROWS), "code", "left_semi")
     lists = (lists_to_compare(postings, ["code"], PART_SIZE)
              .select(F.array_sort("members").alias("lines")).distinct()
              .select(F.xxhash64("lines").alias("list"), "lines").checkpoint())
@@ -188,7 +200,8 @@ def dedup_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     ``removed_lines`` with the numbers (from 0) of the lines taken out (in place of a column of
     that name).
 
-    Lines of fewer than 50 bytes stay. The first line of a group, by id and then by place, stays.
+    Lines of any length count if they hold a letter or digit; others (brackets, rules) from 50
+    bytes on. The first line of a group, by id and then by place, stays.
     Missing and empty texts stay as they are. Rows that share id and text count as one row, so
     none of them loses lines to the other. A text can become empty.
     """

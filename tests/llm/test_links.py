@@ -91,7 +91,7 @@ def test_similar_lines_leave_one_each(spark, monkeypatch, part_size):
     docs += [(1000 + i, edited(" ".join(base[:3]))) for i in range(100)]
     places = [(i, n, lines.plain_line(line.encode())) for i, text in docs
               for n, line in enumerate(text.split("\n"))]
-    places = [p for p in places if len(p[2]) >= lines.MIN_BYTES]
+    places = [p for p in places if p[2]]
     sets = [set(lines.shingles(line).tolist()) for *_, line in places]
     want = groups(len(places), lambda i, j: len(sets[i] & sets[j])
                   >= lines.SIMILARITY * len(sets[i] | sets[j]))
@@ -106,6 +106,14 @@ def test_similar_lines_leave_one_each(spark, monkeypatch, part_size):
                                      if n not in row.removed_lines)
 
 
+def test_short_lines_are_removed_too(spark):
+    docs = [(1, "Read more\n}\nhome\né\n\none of its own"), (2, "read  MORE\n}\nHome\né\n\nab"),
+            (3, "}\nhome\n---")]
+    result = lines.dedup_lines(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in result} == {
+        1: (docs[0][1], []), 2: ("}\n\nab", [0, 2, 3]), 3: ("}\n---", [1])}
+
+
 def test_lines_with_one_changed_letter_or_word_are_linked(spark):
     rng = random.Random(6)
 
@@ -114,7 +122,7 @@ def test_lines_with_one_changed_letter_or_word_are_linked(spark):
 
     docs = []
     for i in range(50):
-        letter, own = [word(5) for _ in range(9 + i % 8)], [word(5) for _ in range(14 + i % 3)]
+        letter, own = [word(5) for _ in range(9 + i % 8)], [word(5) for _ in range(15 + i % 3)]
         docs += [(4 * i, " ".join(letter)), (4 * i + 2, " ".join(own))]  # from 53 characters on
         letter[4] = letter[4][:2] + "x" + letter[4][3:]
         own[6] = word(5)

@@ -1,7 +1,7 @@
 """Removing lines that documents share, also where a few words differ.
 
-A line is known by the set of its five-character shingles. Minimum hashes of the set, put together in
-bands, bring lines with much in common under the same index entry; the exact Jaccard similarity of
+A line is known by the set of its five-character shingles. Minimum hashes of the set, put together
+in bands, bring lines with much in common under the same index entry; the exact Jaccard similarity of
 their sets then decides. Of each group of linked lines, the first one stays in its document.
 """
 
@@ -83,8 +83,8 @@ def band_codes(lines: list[bytes]) -> np.ndarray:
 
 
 def find_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line with a word, or of many marks: where it stands (``id``, ``text_hash``, ``number``), its code
-    ``line``, its plain form and its ``bands``."""
+    """Every line with a word, or of many marks: where it stands (``id``, ``text_hash``,
+    ``number``), its code ``line``, its plain form and its ``bands``."""
     source = df.where(column(text_col).isNotNull()).select(
         column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("text_hash"),
         column(text_col).cast("string").cast("binary").alias("text"))

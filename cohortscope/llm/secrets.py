@@ -32,7 +32,7 @@ _CONTEXT = re.compile(
 # Values needing at least so many guesses (as a power of ten) count as secrets.
 MIN_GUESSES = 8.0
 # Longest unit whose repeats are looked for. Once so many places in a row cost MIN_GUESSES, no
-# longer value can cost less, as each repeat, walk, word or date over them ends at one or costs more.
+# longer value can cost less: a repeat, walk, word or date over them costs as much at one of them.
 MAX_UNIT = 32
 # Up to this length a value's exact cost is told, and a keyboard walk is taken as one.
 EXACT_LENGTH = 64

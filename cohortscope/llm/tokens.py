@@ -2,7 +2,8 @@
 
 A rolling hash over the bytes cuts every text into chunks whose borders depend on nearby
 content alone, so a passage that several documents share falls into the same chunks wherever it
-stands. Encodings are kept by word, and a chunk seen before gives its words' ids at once. A border may cut a word. The words cut by a border are put
+stands. Encodings are kept by word, and a chunk seen before gives its words' ids at once. A border
+may cut a word. The words cut by a border are put
 together and encoded anew, which gives the ids of the whole text: the vocabularies meant here
 split at white space first, so no token and no normalisation reaches across it.
 """

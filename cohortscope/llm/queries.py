@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortscope.llm import (language, licenses, lines, personal, phrases, quality, secrets,
-                             simhash, tokens)
+from cohortscope.llm import (language, licenses, lines, packing, personal, phrases, quality,
+                             secrets, simhash, tokens)
 from cohortscope.sources.tables import table_path
 
 
@@ -68,3 +68,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, and whether it is certain enough to keep the document."""
     return language.identify(documents(spark, data_dir))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 4,096 tokens."""
+    return packing.packed_documents(documents(spark, data_dir), word_vocabulary())

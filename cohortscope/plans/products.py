@@ -8,9 +8,11 @@ Each public function here takes ``(spark, data_dir)``: it binds the seven inputs
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortscope.config import EARLY_CUTOFF_DAY
 from cohortscope.operators import cleaning, features, funnel, reports, scoring, trends
+from cohortscope.schemas import STUDENT_RISK
 from cohortscope.session import checkpoint_dir
 from cohortscope.sources.tables import Inputs, load_inputs
 
@@ -201,10 +203,17 @@ def risk_fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts of the inputs, the six derived tables and the risk export. The
-    derived tables are computed once, into a checkpoint that both counts and scores read."""
-    checkpoint_dir(spark)
+    """Row and column counts of the inputs, the six derived tables and the risk export.
+
+    Nothing is scored or stored to count it: the risk export has one row for each row of
+    ``base_students``, as each table joined to it has one row per enrolment at most.
+    """
     t = load_inputs(spark, data_dir)
-    derived = {name: df.checkpoint() for name, df in build_derived(t).items()}
-    return reports.table_shapes({**t.as_dict(), **derived,
-                                 "student_risk": risk_from_derived(derived)})
+    shapes = reports.table_shapes({**t.as_dict(), **build_derived(t)})
+    own = F.struct("table_name", "n_columns")
+    risk = F.struct(F.lit("student_risk").alias("table_name"),
+                    F.lit(len(STUDENT_RISK.fields)).alias("n_columns"))
+    named = F.when(F.col("table_name") == "base_students", F.array(own, risk)).otherwise(
+        F.array(own))
+    return shapes.select("n_rows", F.explode(named).alias("of")).select(
+        "of.table_name", "n_rows", "of.n_columns")

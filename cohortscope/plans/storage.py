@@ -7,6 +7,7 @@ the validation reports out.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from cohortscope.plans.products import (DERIVED_TABLES, build_assessment_summary
 from cohortscope.schemas import DERIVED_SCHEMAS, EXPORT_SCHEMAS, INPUT_SCHEMAS
 from cohortscope.session import checkpoint_dir, output_dir, stable_dir
 from cohortscope.sources.csv import read_csv_export, same_rows, write_csv
-from cohortscope.sources.store import exists, fingerprint, mark_complete, write_once
+from cohortscope.sources.store import fingerprint, is_complete, list_tables, mark_complete, write_once
 from cohortscope.sources.tables import Inputs, load_inputs, register_inputs, table_path
 
 EXPORTS = ("student_risk", "funnel_summary", "cohort_trends", "assessment_summary")
@@ -96,25 +97,13 @@ def materialize_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in DERIVED_TABLES])
 
 
-def write_exports(products: dict[str, DataFrame], target: str, release: bool = True) -> None:
+def write_exports(products: dict[str, DataFrame], target: str, mark: bool = True) -> None:
     """Write each product as a headed CSV folder under ``target``, replacing an earlier one,
-    with columns in the export schema's order. Without ``release`` no folder is marked as
-    complete yet; :func:`release_exports` does that."""
+    with columns in the export schema's order. Without ``mark`` no folder says that it is
+    complete."""
     for name, df in products.items():
         write_csv(df.select(*[f.name for f in EXPORT_SCHEMAS[name].fields]),
-                  f"{target}/{name}", mark=release)
-
-
-def withdraw_exports(spark: SparkSession, target: str) -> None:
-    """Replace the exports of earlier runs by empty ones that are not marked as complete."""
-    write_exports({name: spark.createDataFrame([], EXPORT_SCHEMAS[name]) for name in EXPORTS
-                   if exists(spark, f"{target}/{name}")}, target, release=False)
-
-
-def release_exports(spark: SparkSession, target: str) -> None:
-    """Mark all exports as complete."""
-    for name in EXPORTS:
-        mark_complete(spark, f"{target}/{name}")
+                  f"{target}/{name}", mark=mark)
 
 
 def read_exports(spark: SparkSession, target: str, names=EXPORTS) -> dict[str, DataFrame]:
@@ -149,11 +138,8 @@ def validation_reports(
     inputs: dict[str, DataFrame], derived: dict[str, DataFrame], risk: DataFrame
 ) -> dict[str, DataFrame]:
     """The run's validation reports, by name."""
-    shapes = dict(inputs)
-    shapes.update(derived)
-    shapes["student_risk"] = risk
     return {
-        "table_shapes": reports.table_shapes(shapes),
+        "table_shapes": reports.table_shapes({**inputs, **derived, "student_risk": risk}),
         "score_summary": reports.score_summary(risk),
         "null_counts": reports.null_counts(risk),
         "coverage_counts": reports.coverage_counts(risk),
@@ -163,31 +149,51 @@ def validation_reports(
     }
 
 
+def latest_exports(spark: SparkSession, output_dir: str) -> str | None:
+    """The folder of the newest finished run's exports under a job's ``output_dir``."""
+    exports = f"{output_dir.rstrip('/')}/exports"
+    finished = list_tables(spark, exports)
+    return f"{exports}/{max(finished)}" if finished else None
+
+
+def _confirm(spark: SparkSession, written: dict[str, DataFrame], target: str) -> list[tuple]:
+    """Name, rows, columns and missing cells of each export as read back, once its rows are found to
+    be as many as those it was written from."""
+    found = []
+    for name, df in read_exports(spark, target).items():
+        n_rows, n_nulls = df.agg(F.count(F.lit(1)), null_cells(df)).first()
+        expected = written[name].count()
+        if n_rows != expected:
+            raise ValueError(f"{name}: {n_rows} rows read back, {expected} written")
+        found.append((name, n_rows, len(df.columns), n_nulls))
+    return found
+
+
 def run_early_alert_job(
     spark: SparkSession, input_dir: str, output_dir: str, cutoff_day: int = EARLY_CUTOFF_DAY,
     from_csv: bool = False,
 ) -> DataFrame:
     """The whole batch run.
 
-    1. withdraw the exports of earlier runs under ``output_dir/exports``;
-    2. load the seven inputs by name with declared schemas, from Parquet or, with ``from_csv``,
+    1. load the seven inputs by name with declared schemas, from Parquet or, with ``from_csv``,
        from headed CSV files, which are stored as typed tables first;
-    3. store the six derived tables under ``output_dir/derived``, reusing those stored from the
+    2. store the six derived tables under ``output_dir/derived``, reusing those stored from the
        same input files with the same cutoff;
-    4. score and tier every enrolment from the stored tables;
-    5. write the four exports, and read them back;
-    6. write the validation reports under ``output_dir/reports/<run id>``;
-    7. mark the exports as complete.
-
-    Returns one row per export as read back, with its missing cells. A failing step raises
-    :class:`JobFailed` naming the step, and leaves no export that is marked as complete.
+    3. score and tier every enrolment from the stored tables, and store the scores beside them;
+    4. write the four exports into a folder of this run, ``output_dir/exports/<run>``, and read
+       them back;
+    5. write the validation reports under ``output_dir/reports/<run>``;
+    6. mark the run's exports as complete, which makes them those of :func:`latest_exports`.
+
+    Exports of earlier runs stay readable all the while and afterwards. Returns one row per export as
+    read back, with its missing cells. A failing step raises :class:`JobFailed` naming the step, and
+    no export of this run is marked as complete.
     """
     output_dir = output_dir.rstrip("/")
-    export_dir = f"{output_dir}/exports"
-    step = "withdraw"
+    run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    export_dir = f"{output_dir}/exports/{run}"
+    step = "load"
     try:
-        withdraw_exports(spark, export_dir)
-        step = "load"
         if from_csv:
             paths = list(csv_paths(spark, input_dir).values())
             typed = derived_dir(spark, f"{output_dir}/inputs", paths)
@@ -203,28 +209,23 @@ def run_early_alert_job(
         store_derived(inputs, stored_dir, cutoff_day)
         stored = read_stored(spark, stored_dir)
         step = "score"
-        risk = risk_from_derived(stored)
+        risk_path = f"{stored_dir}/student_risk"
+        if not is_complete(spark, risk_path):
+            write_once(risk_from_derived(stored), risk_path)
+        risk = spark.read.schema(EXPORT_SCHEMAS["student_risk"]).parquet(risk_path)
         step = "export"
-        write_exports({"student_risk": risk, "funnel_summary": stored["funnel_summary"],
-                       "cohort_trends": stored["cohort_trends"],
-                       "assessment_summary": stored["assessment_summary"]}, export_dir,
-                      release=False)
-        back = read_exports(spark, export_dir)
+        products = {"student_risk": risk} | {name: stored[name] for name in EXPORTS[1:]}
+        write_exports(products, export_dir, mark=False)
+        found = _confirm(spark, products, export_dir)
         step = "validate"
-        report_dir = f"{output_dir}/reports/run-{uuid.uuid4().hex[:12]}"
-        for name, df in validation_reports(inputs.as_dict(), stored,
-                                           back["student_risk"]).items():
-            df.write.mode("error").parquet(f"{report_dir}/{name}")
+        for name, df in validation_reports(inputs.as_dict(), stored, risk).items():
+            df.write.mode("error").parquet(f"{output_dir}/reports/{run}/{name}")
         step = "release"
-        release_exports(spark, export_dir)
+        mark_complete(spark, export_dir)
     except Exception as exc:
         raise JobFailed(step, exc) from exc
-    return _union([
-        back[name].agg(F.count(F.lit(1)).alias("n_rows"), null_cells(back[name])
-                       .alias("n_null_cells")).select(
-            F.lit(name).alias("output_name"), "n_rows",
-            F.lit(len(back[name].columns)).cast("int").alias("n_columns"), "n_null_cells")
-        for name in EXPORTS])
+    return spark.createDataFrame(
+        found, "output_name string, n_rows bigint, n_columns int, n_null_cells bigint")
 
 
 def early_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -22,6 +23,15 @@ def data_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
+def copy_of(name: str, target: str, without: tuple[str, ...] = ()) -> str:
+    """A writable copy of an input folder at ``target``, whatever the folder's own permissions."""
+    os.makedirs(target)
+    for table in os.listdir(data_dir(name)):
+        if table.removesuffix(".parquet") not in without:
+            shutil.copyfile(os.path.join(data_dir(name), table), os.path.join(target, table))
+    return target
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     work = tempfile.mkdtemp(prefix="cohortscope-tests-")

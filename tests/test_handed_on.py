@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.operators import release as operators
 from cohortscope.plans import outcomes, products, release
-from tests.conftest import data_dir
+from tests.conftest import copy_of, data_dir
 from tests.test_cleaned_tables import band, key, outcome, rows
 
 FOLDERS = ["sf0.001", "odd"]
@@ -76,15 +76,12 @@ def test_study_before_submission(spark, folder):
 
 
 def test_new_course_scores_do_not_depend_on_each_other(spark, tmp_path):
-    import shutil
-
     folder = data_dir("sf0.001")
     whole = {key(r.asDict()): r for r in release.score_new_presentation(spark, folder).collect()}
     newest = max(r["code_presentation"] for r in rows("sf0.001", "student_info"))
     assert {k for k in whole} == {key(r) for r in rows("sf0.001", "student_info")
                                   if r["code_presentation"] == newest}
-    some = str(tmp_path / "some")
-    shutil.copytree(folder, some, ignore=shutil.ignore_patterns("student_info.parquet"))
+    some = copy_of("sf0.001", str(tmp_path / "some"), without=("student_info",))
     info = spark.read.parquet(f"{folder}/student_info.parquet")
     info.where((F.col("code_presentation") < newest) | (F.col("id_student") % 3 == 0)
                ).write.parquet(f"{some}/student_info.parquet")
@@ -92,8 +89,7 @@ def test_new_course_scores_do_not_depend_on_each_other(spark, tmp_path):
     assert 0 < len(part) < len(whole)
     assert all(whole[k] == row for k, row in part.items())
 
-    alone = str(tmp_path / "alone")
-    shutil.copytree(folder, alone, ignore=shutil.ignore_patterns("student_info.parquet"))
+    alone = copy_of("sf0.001", str(tmp_path / "alone"), without=("student_info",))
     info.where(F.col("code_presentation") == newest).write.parquet(f"{alone}/student_info.parquet")
     assert release.score_new_presentation(spark, alone).count() == 0
 

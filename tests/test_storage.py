@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
-import shutil
 
 import pytest
 
 from cohortscope.plans import storage
+from cohortscope.plans.ingest import CSV_FILES
 from cohortscope.schemas import INPUT_SCHEMAS
+from cohortscope.session import output_dir
 from cohortscope.sources.csv import read_csv_export, read_csv_typed, write_csv
 from cohortscope.sources.store import VersionedTable, write_once
-from tests.conftest import data_dir
+from cohortscope.sources.tables import load_inputs
+from tests.conftest import assert_same_rows, copy_of, data_dir
+from tests.queries import query_function
 
 
 def test_write_once_never_overwrites(spark, tmp_path):
@@ -50,20 +53,13 @@ def test_bind_schema_by_trimmed_name(spark, tmp_path):
         [("AAA", "2013J", None), ("BBB", "2014B", 250), ("CCC", "2014J", None)], key=str)
 
 
-def marked(out: str) -> list[str]:
-    """Exports of a job folder that are marked as complete."""
-    return sorted(name for name in storage.EXPORTS
-                  if os.path.exists(f"{out}/exports/{name}/_SUCCESS"))
-
-
 def total_clicks(spark, out: str) -> int:
-    return storage.read_exports(spark, f"{out}/exports")["student_risk"].agg(
+    return storage.read_exports(spark, storage.latest_exports(spark, out))["student_risk"].agg(
         {"early_total_clicks": "sum"}).first()[0]
 
 
 def test_batch_job_derives_anew_for_other_inputs(spark, tmp_path):
-    folder, out = str(tmp_path / "in"), str(tmp_path / "job")
-    shutil.copytree(data_dir("sf0.001"), folder)
+    folder, out = copy_of("sf0.001", str(tmp_path / "in")), str(tmp_path / "job")
     storage.run_early_alert_job(spark, folder, out, cutoff_day=30)
     month, derived = total_clicks(spark, out), os.listdir(f"{out}/derived")
     storage.run_early_alert_job(spark, folder, out, cutoff_day=30)
@@ -71,35 +67,78 @@ def test_batch_job_derives_anew_for_other_inputs(spark, tmp_path):
     storage.run_early_alert_job(spark, folder, out, cutoff_day=7)
     assert total_clicks(spark, out) < month
     clicks = spark.read.parquet(f"{folder}/student_vle.parquet").limit(100).toPandas()
-    os.remove(f"{folder}/student_vle.parquet")
     clicks.to_parquet(f"{folder}/student_vle.parquet")
     storage.run_early_alert_job(spark, folder, out, cutoff_day=30)
     assert total_clicks(spark, out) < month
-    assert marked(out) == sorted(storage.EXPORTS)
+
+
+@pytest.fixture(scope="module")
+def finished_job(spark, tmp_path_factory):
+    """A job's output folder after one good run, and what the run returned."""
+    out = str(tmp_path_factory.mktemp("finished"))
+    return out, storage.run_early_alert_job(spark, data_dir("sf0.001"), out).collect()
 
 
 @pytest.mark.parametrize("step, broken", [
-    ("load", "register_inputs"), ("derive", "store_derived"), ("score", "risk_from_derived"),
-    ("export", "read_exports"), ("validate", "validation_reports"), ("release", "release_exports")])
-def test_failed_batch_job_releases_nothing(spark, tmp_path, monkeypatch, released_job, step,
-                                           broken):
+    ("load", "register_inputs"), ("derive", "store_derived"), ("score", "is_complete"),
+    ("export", "read_exports"), ("validate", "validation_reports"), ("release", "mark_complete")])
+def test_failed_batch_job_leaves_earlier_exports(spark, monkeypatch, finished_job, step, broken):
     def fail(*args, **kwargs):
         raise ValueError("stopped by the test")
 
-    out = str(tmp_path / "job")
-    shutil.copytree(released_job, out)
-    assert marked(out) == sorted(storage.EXPORTS)
+    out, _ = finished_job
+    exports, clicks = storage.latest_exports(spark, out), total_clicks(spark, out)
     monkeypatch.setattr(storage, broken, fail)
     with pytest.raises(storage.JobFailed, match=step):
         storage.run_early_alert_job(spark, data_dir("sf0.001"), out)
-    assert marked(out) == []
-
-
-@pytest.fixture(scope="module")
-def released_job(spark, tmp_path_factory):
-    out = str(tmp_path_factory.mktemp("released"))
-    storage.run_early_alert_job(spark, data_dir("sf0.001"), out)
-    return out
+    monkeypatch.undo()
+    assert storage.latest_exports(spark, out) == exports and total_clicks(spark, out) == clicks
+    for run in os.listdir(f"{out}/exports"):  # nothing of the failed run claims to be complete
+        marks = [name for name, _, files in os.walk(f"{out}/exports/{run}") if "_SUCCESS" in files]
+        assert marks == ([exports] if exports.endswith(run) else [])
+
+
+def test_batch_job_exports_the_products(spark, finished_job):
+    out, returned = finished_job
+    latest = storage.latest_exports(spark, out)
+    exports = storage.read_exports(spark, latest)
+    found = {row.output_name: tuple(row)[1:] for row in returned}
+    for name in storage.EXPORTS:
+        want = query_function(name)(spark, data_dir("sf0.001"))
+        assert_same_rows(exports[name].collect(), want.collect())
+        cells = [value for row in want.collect() for value in row]
+        assert found[name] == (want.count(), len(want.columns), cells.count(None))
+    reports = f"{out}/reports/{os.path.basename(latest)}"
+    for name in os.listdir(reports):
+        want = query_function(name)(spark, data_dir("sf0.001"))
+        assert_same_rows(spark.read.parquet(f"{reports}/{name}").collect(),
+                         want.collect())
+
+
+def test_batch_job_from_csv_equals_that_from_parquet(spark, tmp_path, finished_job):
+    for name, df in load_inputs(spark, data_dir("sf0.001")).as_dict().items():
+        write_csv(df, f"{tmp_path}/in/{CSV_FILES[name]}")
+    found = storage.run_early_alert_job(spark, f"{tmp_path}/in", f"{tmp_path}/out", from_csv=True)
+    assert found.collect() == finished_job[1]
+    both = [storage.read_exports(spark, storage.latest_exports(spark, out))
+            for out in (f"{tmp_path}/out", finished_job[0])]
+    for name in storage.EXPORTS:
+        assert_same_rows(both[0][name].collect(), both[1][name].collect())
+
+
+def test_stored_tables_are_reused_and_missing_ones_added(spark, tmp_path):
+    folder = copy_of("sf0.001", str(tmp_path / "in"))
+    first = storage.materialize_derived_tables(spark, folder).collect()
+    assert {row.table_name: row.n_rows for row in first} == {
+        name: query_function(name)(spark, folder).count() for name in storage.DERIVED_TABLES}
+    assert all(row.written for row in first)
+    target = storage.derived_dir(spark, f"{output_dir(spark)}/derived",
+                                 storage.parquet_paths(folder))
+    os.remove(f"{target}/cohort_trends/_SUCCESS")  # as if the run had stopped while writing it
+    for missing in ({"cohort_trends"}, set()):
+        again = storage.materialize_derived_tables(spark, folder).collect()
+        assert [tuple(row)[:2] for row in again] == [tuple(row)[:2] for row in first]
+        assert {row.table_name for row in again if row.written} == missing
 
 
 def test_write_once_replaces_what_a_stopped_run_left(spark, tmp_path):
@@ -125,20 +164,7 @@ def test_large_logs_are_read_by_several_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
-def test_batch_job_twice_gives_same_rows(spark, tmp_path):
-    out = str(tmp_path / "job")
-    first = sorted(map(tuple, storage.run_early_alert_job(
-        spark, data_dir("sf0.001"), out).collect()))
-    second = sorted(map(tuple, storage.run_early_alert_job(
-        spark, data_dir("sf0.001"), out).collect()))
-    assert first == second
-    assert {r[0]: r[2] for r in first} == {"student_risk": 38, "funnel_summary": 13,
-                                           "cohort_trends": 7, "assessment_summary": 8}
-
-
 def test_batch_job_reports_failure(spark, tmp_path):
-    import pytest
-
     with pytest.raises(storage.JobFailed) as err:
         storage.run_early_alert_job(spark, str(tmp_path / "missing"), str(tmp_path / "o"))
     assert err.value.step == "load"

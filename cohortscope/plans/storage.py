@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,10 @@ from cohortscope.sources.tables import Inputs, load_inputs, register_inputs, tab
 EXPORTS = ("student_risk", "funnel_summary", "cohort_trends", "assessment_summary")
 
 
+# Jobs that one step submits together; tasks of one fill the cores that another leaves idle.
+JOBS_AT_ONCE = 4
+
+
 class JobFailed(RuntimeError):
     """A step of the batch job failed; nothing the step wrote is reported as done."""
 
@@ -37,6 +43,12 @@ class JobFailed(RuntimeError):
         self.step = step
 
 
+def _together(step: Callable, names: Iterable[str]) -> list:
+    """The results of ``step`` for each name, a few at a time; the first failure is raised."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return list(pool.map(step, names))
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -63,7 +75,8 @@ def store_derived(t: Inputs, target: str, cutoff_day: int = EARLY_CUTOFF_DAY) ->
     belongs to these inputs and this cutoff alone.
     """
     derived = build_derived(t, cutoff_day)
-    return {name: write_once(derived[name], f"{target}/{name}") for name in DERIVED_TABLES}
+    return dict(zip(DERIVED_TABLES, _together(
+        lambda name: write_once(derived[name], f"{target}/{name}"), DERIVED_TABLES)))
 
 
 def derived_dir(spark: SparkSession, folder: str, input_paths: list[str],
@@ -101,9 +114,9 @@ def write_exports(products: dict[str, DataFrame], target: str, mark: bool = True
     """Write each product as a headed CSV folder under ``target``, replacing an earlier one,
     with columns in the export schema's order. Without ``mark`` no folder says that it is
     complete."""
-    for name, df in products.items():
-        write_csv(df.select(*[f.name for f in EXPORT_SCHEMAS[name].fields]),
-                  f"{target}/{name}", mark=mark)
+    _together(lambda name: write_csv(
+        products[name].select(*[f.name for f in EXPORT_SCHEMAS[name].fields]),
+        f"{target}/{name}", mark=mark), products)
 
 
 def read_exports(spark: SparkSession, target: str, names=EXPORTS) -> dict[str, DataFrame]:
@@ -159,14 +172,17 @@ def latest_exports(spark: SparkSession, output_dir: str) -> str | None:
 def _confirm(spark: SparkSession, written: dict[str, DataFrame], target: str) -> list[tuple]:
     """Name, rows, columns and missing cells of each export as read back, once its rows are found to
     be as many as those it was written from."""
-    found = []
-    for name, df in read_exports(spark, target).items():
+    exports = read_exports(spark, target)
+
+    def confirm(name: str) -> tuple:
+        df = exports[name]
         n_rows, n_nulls = df.agg(F.count(F.lit(1)), null_cells(df)).first()
         expected = written[name].count()
         if n_rows != expected:
             raise ValueError(f"{name}: {n_rows} rows read back, {expected} written")
-        found.append((name, n_rows, len(df.columns), n_nulls))
-    return found
+        return name, n_rows, len(df.columns), n_nulls
+
+    return _together(confirm, EXPORTS)
 
 
 def run_early_alert_job(
@@ -218,8 +234,9 @@ def run_early_alert_job(
         write_exports(products, export_dir, mark=False)
         found = _confirm(spark, products, export_dir)
         step = "validate"
-        for name, df in validation_reports(inputs.as_dict(), stored, risk).items():
-            df.write.mode("error").parquet(f"{output_dir}/reports/{run}/{name}")
+        found_reports = validation_reports(inputs.as_dict(), stored, risk)
+        _together(lambda name: found_reports[name].write.mode("error").parquet(
+            f"{output_dir}/reports/{run}/{name}"), found_reports)
         step = "release"
         mark_complete(spark, export_dir)
     except Exception as exc:

@@ -11,7 +11,8 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-BUILT_TABLES = ("base_students", "funnel_stage_flags")
+BUILT_TABLES = ("base_students", "funnel_stage_flags", "early_assess_features",
+                "assessment_summary")
 
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 

@@ -80,6 +80,51 @@ def test_stage_flags(spark, folder):
     assert Counter(map(tuple, found)) == want
 
 
+def mean(values: list) -> float | None:
+    known = [value for value in values if value is not None]
+    return sum(known) / len(known) if known else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_coursework_results(spark, folder):
+    tasks = {row["id_assessment"]: row for row in rows(folder, "assessments")}
+    whole, early = defaultdict(list), defaultdict(list)
+    for row in rows(folder, "student_assessment"):
+        task = tasks.get(row["id_assessment"])
+        if task and row["is_banked"] == 0:
+            who = key(task | row)
+            late = None if task["date"] is None else row["date_submitted"] - task["date"]
+            weight = 1 if task["weight"] is None else task["weight"]
+            whole[who].append((row["score"], late, weight))
+            if task["assessment_type"] in ("TMA", "CMA") and row["date_submitted"] <= 30:
+                early[who].append((row["score"], late))
+
+    def results(own: list[tuple]) -> dict:
+        scores = [submission[0] for submission in own]
+        return {"submitted": len(own), "score": mean(scores), "late": mean([x[1] for x in own]),
+                "fails": sum(score is not None and score < 40 for score in scores)}
+
+    found = {key(row.asDict()): {
+        "submitted": row.early_assessments_submitted, "score": row.early_avg_score,
+        "late": row.early_avg_days_late, "fails": row.early_fails}
+        for row in products.early_assess_features(spark, data_dir(folder)).collect()
+        if row.has_early_assessment == 1}
+    assert found == {who: pytest.approx(results(own)) for who, own in early.items()}
+
+    found = {key(row.asDict()): {
+        "submitted": row.total_assessments_submitted, "score": row.overall_avg_score,
+        "late": row.overall_avg_days_late, "fails": row.total_failed_assessments,
+        "weighted": row.weighted_avg_score}
+        for row in products.assessment_summary(spark, data_dir(folder)).collect()}
+    want = {}
+    for who, own in whole.items():
+        weights = sum(weight for *_, weight in own)
+        marked = [score * weight for score, _, weight in own if score is not None]
+        want[who] = results(own) | {
+            "weighted": sum(marked) / weights if marked and weights else None}
+    assert found == {who: pytest.approx(own) for who, own in want.items()}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_label_audit(spark, folder):
     want = Counter()

@@ -2,7 +2,9 @@
 
 A line is known by the set of its five-character shingles. Minimum hashes of the set, put together
 in bands, bring lines with much in common under the same index entry; the exact Jaccard similarity of
-their sets then decides. Of each group of linked lines, the first one stays in its document.
+their sets then decides. Every line of an entry is compared with the entry's first one. Only lines that
+are unlike it are compared with the others, so an entry with very many copies of one line costs no more
+than their number. Of each group of linked lines, the first one stays in its document.
 """
 
 from __future__ import annotations
@@ -18,15 +20,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortscope.llm.components import connected_components
-from cohortscope.llm.entries import lists_to_compare, tree_links
+from cohortscope.llm.joins import join_common
 from cohortscope.llm.rows import column, free_name, slices
 from cohortscope.operators.joins import broadcast_if_small
 from cohortscope.session import checkpoint_dir, fresh_dir
 from cohortscope.sources.store import discard
 
 SIMILARITY = 0.8
-# Lines without a word (brackets, rules) give a text its form and stay if they are shorter.
-MARKS_BYTES = 50
 _WORD = re.compile(r"[^\W_]")
 # Characters (UTF-16 units) of a shingle. One changed letter costs five shingles, so lines from 50
 # characters on stay linked; shorter shingles are common to so many lines that most would have to be
@@ -34,9 +34,11 @@ _WORD = re.compile(r"[^\W_]")
 SHINGLE = 5
 # Of lines at the similarity above, 1 in 80 shares no band; at 0.9, 1 in 30,000.
 BANDS, BAND_HASHES = 11, 5
-# Index entries with more lines than this are compared part against part in several tasks.
-PART_SIZE = 256
-# Tables of up to so many rows are sent to all executors instead of moving the texts.
+# Of an entry's lines that are unlike its first one, and of those they are compared with, so many go
+# into one list; larger entries make several lists for several tasks.
+PART_SIZE = 128
+# Tables of up to so many rows (of a few numbers each) are sent to all executors instead of moving the
+# texts.
 BROADCAST_ROWS = 1_000_000
 
 _RANDOM = np.random.default_rng(11)
@@ -55,6 +57,12 @@ def shingles(data: bytes) -> np.ndarray:
     return _runs(_wide(data))
 
 
+def _distinct(data: bytes) -> np.ndarray:
+    """The shingles of ``data`` in order, each once."""
+    found = np.sort(shingles(data))
+    return found[np.concatenate([[True], found[1:] != found[:-1]])]
+
+
 def _wide(data: bytes) -> bytes:
     """UTF-16, filled up to one shingle, so that the shortest lines are compared as a whole."""
     return data.decode("utf-8", "replace").encode("utf-16-le").ljust(2 * SHINGLE, b"\0")
@@ -83,7 +91,7 @@ def band_codes(lines: list[bytes]) -> np.ndarray:
 
 
 def find_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line with a word, or of many marks: where it stands (``id``, ``text_hash``,
+    """Every line with a letter or digit: where it stands (``id``, ``text_hash``,
     ``number``), its code ``line``, its plain form and its ``bands``."""
     source = df.where(column(text_col).isNotNull()).select(
         column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("text_hash"),
@@ -102,8 +110,7 @@ def find_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 for at, text in enumerate(part["text"].to_pylist()):
                     for i, line in enumerate(text.split(b"\n")):
                         plain = plain_line(line)
-                        if (len(plain) >= MARKS_BYTES
-                                or _WORD.search(plain.decode("utf-8", "replace"))):
+                        if _WORD.search(plain.decode("utf-8", "replace")):
                             row.append(at)
                             number.append(i)
                             lines.append(plain)
@@ -123,55 +130,101 @@ def find_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return source.mapInArrow(run, schema)
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the similar lines of each list of (line, plain)."""
+def alike(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets of shingles (sorted, without repeats) are similar enough."""
+    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+        return False
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared >= SIMILARITY * (len(a) + len(b) - shared)
+
+
+def _judge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``alike`` for each pair of lines; pairs with the same first line follow one another."""
+    last, own = None, None
+    for batch in batches:
+        found = []
+        for first, first_plain, plain in zip(*(batch[name].to_pylist() for name in
+                                               ("first", "first_plain", "plain"))):
+            if first != last:
+                last, own = first, _distinct(first_plain)
+            found.append(alike(own, _distinct(plain)))
+        yield pa.RecordBatch.from_arrays([batch["first"], batch["line"], pa.array(found, pa.bool_())],
+                                         ["first", "line", "alike"])
+
+
+def _compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from the ``unlike`` lines of each list to its other lines, one at most to each group
+    that is not linked yet. All lines that are not ``unlike`` are in one group."""
     for batch in batches:
         a, b = [], []
-        for members in batch["members"]:
-            rows = members.as_py()
-            sets = [np.unique(shingles(row["plain"])) for row in rows]
-            sizes = np.array([len(x) for x in sets])
+        for members in batch["members"].to_pylist():
+            lines = [row["line"] for row in members]
+            sets = [_distinct(row["plain"]) for row in members]
+            sizes = np.array(list(map(len, sets)))
             starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
             values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            unlike = np.array([row["unlike"] for row in members])
+            group = np.where(unlike, np.arange(len(lines)), -1)
+            for i in np.flatnonzero(unlike):
+                own = np.zeros(len(values), bool)
+                own[codes[starts[i]:starts[i] + sizes[i]]] = True
+                shared = np.add.reduceat(own[codes], starts, dtype=np.int64)
+                similar = shared >= SIMILARITY * (sizes + sizes[i] - shared)
+                for j in np.flatnonzero(similar & (group != group[i])):
+                    if group[j] != group[i]:
+                        a.append(lines[i])
+                        b.append(lines[j])
+                        group[group == group[i]] = group[j]
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
+                                         ["a", "b"])
 
-            class Similar:
-                """Row ``i`` tells which lines are similar to line ``i``; made when asked for."""
 
-                def __len__(self) -> int:
-                    return len(rows)
+def _lists_of_unlike(entries: DataFrame) -> DataFrame:
+    """Lists of lines still to compare, of an entry's ``line`` values and whether each is ``unlike`` the
+    first one: every unlike line meets every other line of its entry in a list."""
+    sizes = (entries.groupBy("code").agg(F.count("*").alias("size"),
+                                         F.count_if("unlike").alias("n_unlike"))
+             .where("n_unlike > 0 AND size > 1")
+             .select("code", F.ceil(F.col("size") / PART_SIZE).alias("parts"),
+                     F.ceil(F.col("n_unlike") / PART_SIZE).alias("unlike_parts")))
+    rows = entries.join(sizes, "code").withColumn("own", F.xxhash64("line"))
 
-                def __getitem__(self, i: int) -> np.ndarray:
-                    own = np.zeros(len(values), bool)
-                    own[codes[starts[i]:starts[i] + sizes[i]]] = True
-                    shared = np.add.reduceat(own[codes], starts, dtype=np.int64)
-                    return shared >= SIMILARITY * (sizes + sizes[i] - shared)
+    def dealt(part: str, parts: str, other: str, others: str) -> DataFrame:
+        return rows.select("code", "line", "unlike", F.pmod("own", F.col(parts)).alias(part),
+                           F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other))
 
-            for x, y in tree_links(Similar()):
-                a.append(rows[x]["line"])
-                b.append(rows[y]["line"])
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
-                                         ["a", "b"])
+    by_unlike = dealt("left", "unlike_parts", "right", "parts").where("unlike")
+    by_all = dealt("right", "parts", "left", "unlike_parts")
+    return (by_unlike.unionByName(by_all).groupBy("code", "left", "right")
+            .agg(F.array_sort(F.collect_set(F.struct("line", "unlike"))).alias("lines"))
+            .select("lines").distinct())
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every line (by its code) that is similar to another one."""
-    postings = lines.select(F.col("line").alias("member"),
-                            F.explode("bands").alias("code"))
+    postings = lines.select("line", F.explode("bands").alias("code"))
     # Most codes belong to one line only; without them, little is left to shuffle.
-    shared = (postings.groupBy("code").agg(F.min("member").alias("least"),
-                                           F.max("member").alias("greatest"))
-              .where("least <> greatest").select("code").checkpoint())
-    postings = postings.join(broadcast_if_small(shared, BROADCAST_ROWS), "code", "left_semi")
-    lists = (lists_to_compare(postings, ["code"], PART_SIZE)
-             .select(F.array_sort("members").alias("lines")).distinct()
-             .select(F.xxhash64("lines").alias("list"), "lines").checkpoint())
-    wanted = lists.select(F.explode("lines").alias("line")).distinct()
+    shared = (postings.groupBy("code").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+              .where("first <> last").select("code", "first").checkpoint())
+    entries = (postings.join(broadcast_if_small(shared, BROADCAST_ROWS), "code")
+               .where("line <> first").distinct().checkpoint())
+    pairs = entries.select("first", "line").distinct().checkpoint()
+    wanted = pairs.select(F.explode(F.array("first", "line")).alias("line")).distinct()
     plain = (lines.select("line", "plain").join(broadcast_if_small(wanted, BROADCAST_ROWS), "line",
-                                                "left_semi").dropDuplicates(["line"]))
-    members = (lists.select("list", F.explode("lines").alias("line")).join(plain, "line")
-               .groupBy("list").agg(F.collect_list(F.struct("line", "plain")).alias("members")))
-    return connected_components(members.select("members").mapInArrow(_compare,
-                                                                     "a bigint, b bigint"))
+                                                "left_semi").dropDuplicates(["line"]).checkpoint())
+    first_plain = plain.toDF("first", "first_plain")
+    judged = (join_common(pairs.join(plain, "line"), first_plain, ["first"])
+              .select("first", "first_plain", "line", "plain")
+              .mapInArrow(_judge_pairs, "first bigint, line bigint, alike boolean").checkpoint())
+    lists = (_lists_of_unlike(entries.join(judged, ["first", "line"])
+                              .select("code", "line", (~F.col("alike")).alias("unlike")))
+             .select(F.xxhash64("lines").alias("list"), F.explode("lines").alias("of"))
+             .select("list", "of.line", "of.unlike"))
+    members = (lists.join(plain, "line").groupBy("list")
+               .agg(F.collect_list(F.struct("line", "unlike", "plain")).alias("members")))
+    return connected_components(
+        judged.where("alike").select(F.col("first").alias("a"), F.col("line").alias("b"))
+        .unionByName(members.select("members").mapInArrow(_compare_lists, "a bigint, b bigint")))
 
 
 def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,23 +238,24 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     groups = (lines.groupBy("line").agg(F.count("*").alias("n"))
               .join(similar_lines(lines).withColumnRenamed("node", "line"), "line", "left")
               .where("n > 1 OR component IS NOT NULL")
-              .select("line", F.coalesce("component", "line").alias("component")))
-    found = lines.select("line", place.alias("place")).join(groups, "line")
+              .select("line", F.coalesce("component", "line").alias("component")).checkpoint())
+    found = join_common(lines.select("line", place.alias("place")), groups, ["line"]).checkpoint()
     first = found.groupBy("component").agg(F.min("place").alias("first"))
-    repeated = (found.join(first, "component").where("place <> first").select("place.*")
+    repeated = (join_common(found, first, ["component"]).where("place <> first").select("place.*")
                 .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("number"))
                                                 .alias("numbers")).checkpoint())
     discard(spark, path)
     return repeated
 
 
-def dedup_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def dedup_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                removed_col: str | None = "removed_lines") -> DataFrame:
     """``df`` without its repeated lines: all rows and columns, the text shortened, and
-    ``removed_lines`` with the numbers (from 0) of the lines taken out (in place of a column of
-    that name).
+    ``removed_col`` with the numbers (from 0) of the lines taken out, in place of a column of that
+    name; without ``removed_col``, the columns of ``df`` alone.
 
-    Lines of any length count if they hold a letter or digit; others (brackets, rules) from 50
-    bytes on. The first line of a group, by id and then by place, stays.
+    Lines of any length count if they hold a letter or digit; others (brackets, rules) give a text its
+    form and stay. The first line of a group, by id and then by place, stays.
     Missing and empty texts stay as they are. Rows that share id and text count as one row, so
     none of them loses lines to the other. A text can become empty.
     """
@@ -214,7 +268,7 @@ def dedup_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
         lambda line, at: ~F.array_contains(numbers, at)), "\n"))
     same = (column(id_col).eqNullSafe(column(names[0]))
             & (F.xxhash64(column(text_col)) == column(names[1])))
+    removed = F.coalesce(numbers, F.array().cast("array<int>"))
     return df.join(repeated, same, "left").select(
         *[text.alias(name) if name == text_col else column(name) for name in df.columns
-          if name != "removed_lines"],
-        F.coalesce(numbers, F.array().cast("array<int>")).alias("removed_lines"))
+          if name != removed_col], *([removed.alias(removed_col)] if removed_col else []))

@@ -22,7 +22,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that stand in an earlier one."""
-    return lines.dedup_lines(docs).drop("removed_lines").withColumn(
+    return lines.dedup_lines(docs, removed_col=None).withColumn(
         "n_chars", F.length("text").cast("bigint"))
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortscope.llm.components import connected_components
-from cohortscope.llm.joins import join_common
 from cohortscope.llm.rows import column, free_name, slices
 from cohortscope.operators.joins import broadcast_if_small
 from cohortscope.session import checkpoint_dir, fresh_dir
@@ -200,6 +199,13 @@ def _lists_of_unlike(entries: DataFrame) -> DataFrame:
             .select("lines").distinct())
 
 
+def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line`` and ``plain`` of the wanted lines, once each."""
+    return lines.select("line", "plain").join(
+        broadcast_if_small(wanted.distinct().checkpoint(), BROADCAST_ROWS), "line",
+        "left_semi").dropDuplicates(["line"])
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every line (by its code) that is similar to another one."""
     postings = lines.select("line", F.explode("bands").alias("code"))
@@ -209,18 +215,16 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     entries = (postings.join(broadcast_if_small(shared, BROADCAST_ROWS), "code")
                .where("line <> first").distinct().checkpoint())
     pairs = entries.select("first", "line").distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("first", "line")).alias("line")).distinct()
-    plain = (lines.select("line", "plain").join(broadcast_if_small(wanted, BROADCAST_ROWS), "line",
-                                                "left_semi").dropDuplicates(["line"]).checkpoint())
-    first_plain = plain.toDF("first", "first_plain")
-    judged = (join_common(pairs.join(plain, "line"), first_plain, ["first"])
+    plain = _texts(lines, pairs.select(F.explode(F.array("first", "line")).alias("line")))
+    # Nothing after these joins needs a line's rows together, so Spark splits the rows of common ones.
+    judged = (pairs.join(plain, "line").join(plain.toDF("first", "first_plain"), "first")
               .select("first", "first_plain", "line", "plain")
               .mapInArrow(_judge_pairs, "first bigint, line bigint, alike boolean").checkpoint())
     lists = (_lists_of_unlike(entries.join(judged, ["first", "line"])
                               .select("code", "line", (~F.col("alike")).alias("unlike")))
              .select(F.xxhash64("lines").alias("list"), F.explode("lines").alias("of"))
-             .select("list", "of.line", "of.unlike"))
-    members = (lists.join(plain, "line").groupBy("list")
+             .select("list", "of.line", "of.unlike").checkpoint())
+    members = (lists.join(_texts(lines, lists.select("line")), "line").groupBy("list")
                .agg(F.collect_list(F.struct("line", "unlike", "plain")).alias("members")))
     return connected_components(
         judged.where("alike").select(F.col("first").alias("a"), F.col("line").alias("b"))
@@ -239,9 +243,9 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
               .join(similar_lines(lines).withColumnRenamed("node", "line"), "line", "left")
               .where("n > 1 OR component IS NOT NULL")
               .select("line", F.coalesce("component", "line").alias("component")).checkpoint())
-    found = join_common(lines.select("line", place.alias("place")), groups, ["line"]).checkpoint()
+    found = lines.select("line", place.alias("place")).join(groups, "line").checkpoint()
     first = found.groupBy("component").agg(F.min("place").alias("first"))
-    repeated = (join_common(found, first, ["component"]).where("place <> first").select("place.*")
+    repeated = (found.join(first, "component").where("place <> first").select("place.*")
                 .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("number"))
                                                 .alias("numbers")).checkpoint())
     discard(spark, path)

@@ -36,6 +36,8 @@ BANDS, BAND_HASHES = 11, 5
 # Of an entry's lines that are unlike its first one, and of those they are compared with, so many go
 # into one list; larger entries make several lists for several tasks.
 PART_SIZE = 128
+# Lines that one task compares with the first line of an entry.
+FIRST_PARTS = 4096
 # Tables of up to so many rows (of a few numbers each) are sent to all executors instead of moving the
 # texts.
 BROADCAST_ROWS = 1_000_000
@@ -138,17 +140,20 @@ def alike(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def _judge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``alike`` for each pair of lines; pairs with the same first line follow one another."""
-    last, own = None, None
+    """Whether each line is ``alike`` its ``first`` one, which stands ahead of it."""
+    own = None
     for batch in batches:
-        found = []
-        for first, first_plain, plain in zip(*(batch[name].to_pylist() for name in
-                                               ("first", "first_plain", "plain"))):
-            if first != last:
-                last, own = first, _distinct(first_plain)
-            found.append(alike(own, _distinct(plain)))
-        yield pa.RecordBatch.from_arrays([batch["first"], batch["line"], pa.array(found, pa.bool_())],
-                                         ["first", "line", "alike"])
+        firsts, lines, found = [], [], []
+        for first, line, plain in zip(*(batch[name].to_pylist()
+                                        for name in ("first", "line", "plain"))):
+            if line == first:
+                own = _distinct(plain)
+            else:
+                firsts.append(first)
+                lines.append(line)
+                found.append(alike(own, _distinct(plain)))
+        yield pa.RecordBatch.from_arrays([pa.array(firsts, pa.int64()), pa.array(lines, pa.int64()),
+                                          pa.array(found, pa.bool_())], ["first", "line", "alike"])
 
 
 def _compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,31 +205,53 @@ def _lists_of_unlike(entries: DataFrame) -> DataFrame:
 
 
 def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``line`` and ``plain`` of the wanted lines, once each."""
-    return lines.select("line", "plain").join(
-        broadcast_if_small(wanted.distinct().checkpoint(), BROADCAST_ROWS), "line",
-        "left_semi").dropDuplicates(["line"])
+    """``wanted``, with one row per ``line``, and the ``plain`` form of each. Of equal lines, only one
+    is ever moved."""
+    place = F.struct("id", "text_hash", "number")
+    one = (lines.join(broadcast_if_small(wanted.select("line"), BROADCAST_ROWS), "line")
+           .groupBy("line").agg(F.min(place).alias("place")))
+    wanted = wanted.join(one, "line").checkpoint()
+    return (lines.select("line", "plain", place.alias("own_place"))
+            .join(broadcast_if_small(wanted, BROADCAST_ROWS), "line")
+            .where(F.col("own_place").eqNullSafe(F.col("place"))).drop("own_place", "place"))
+
+
+def _judged(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (``first``, ``line``) and whether their lines are ``alike``."""
+    # A line that many are compared with goes to several tasks, each with a part of them.
+    parts = pairs.groupBy("first").agg(F.ceil(F.count("*") / FIRST_PARTS).alias("parts"))
+    goals = pairs.join(parts, "first").select(
+        "line", F.struct("first", F.pmod(F.xxhash64("line"), "parts").alias("part")).alias("goal"))
+    own = parts.select(F.col("first").alias("line"), F.explode(
+        F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")).select(
+        "line", F.struct(F.col("line").alias("first"), "part").alias("goal"))
+    wanted = (goals.unionByName(own).groupBy("line").agg(F.collect_list("goal").alias("goals"))
+              .checkpoint())
+    return (_texts(lines, wanted).select("line", "plain", F.explode("goals").alias("goal"))
+            .select("goal.*", "line", "plain").repartition("first", "part")
+            .sortWithinPartitions("first", "part", F.col("line") != F.col("first"))
+            .mapInArrow(_judge_pairs, "first bigint, line bigint, alike boolean"))
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every line (by its code) that is similar to another one."""
     postings = lines.select("line", F.explode("bands").alias("code"))
-    # Most codes belong to one line only; without them, little is left to shuffle.
-    shared = (postings.groupBy("code").agg(F.min("line").alias("first"), F.max("line").alias("last"))
-              .where("first <> last").select("code", "first").checkpoint())
-    entries = (postings.join(broadcast_if_small(shared, BROADCAST_ROWS), "code")
-               .where("line <> first").distinct().checkpoint())
-    pairs = entries.select("first", "line").distinct().checkpoint()
-    plain = _texts(lines, pairs.select(F.explode(F.array("first", "line")).alias("line")))
-    # Nothing after these joins needs a line's rows together, so Spark splits the rows of common ones.
-    judged = (pairs.join(plain, "line").join(plain.toDF("first", "first_plain"), "first")
-              .select("first", "first_plain", "line", "plain")
-              .mapInArrow(_judge_pairs, "first bigint, line bigint, alike boolean").checkpoint())
+    # Most codes belong to one line only; without them, little is left to shuffle. Two lines are told
+    # apart by the last 16 bits of their codes, so one in 65,536 shared codes is overlooked.
+    short = F.col("line").bitwiseAND(65535).cast("int")
+    shared = (postings.groupBy("code").agg(F.min(short).alias("least"), F.max(short).alias("most"))
+              .where("least <> most").select("code").checkpoint())
+    found = (postings.join(broadcast_if_small(shared, BROADCAST_ROWS), "code").distinct()
+             .checkpoint())
+    firsts = found.groupBy("code").agg(F.min("line").alias("first"))
+    entries = found.join(firsts, "code").where("line <> first").checkpoint()
+    judged = _judged(lines, entries.select("first", "line").distinct().checkpoint()).checkpoint()
     lists = (_lists_of_unlike(entries.join(judged, ["first", "line"])
                               .select("code", "line", (~F.col("alike")).alias("unlike")))
              .select(F.xxhash64("lines").alias("list"), F.explode("lines").alias("of"))
              .select("list", "of.line", "of.unlike").checkpoint())
-    members = (lists.join(_texts(lines, lists.select("line")), "line").groupBy("list")
+    members = (lists.join(_texts(lines, lists.select("line").distinct().checkpoint()), "line")
+               .groupBy("list")
                .agg(F.collect_list(F.struct("line", "unlike", "plain")).alias("members")))
     return connected_components(
         judged.where("alike").select(F.col("first").alias("a"), F.col("line").alias("b"))

@@ -75,6 +75,7 @@ def test_fingerprint_by_its_definition(spark):
 @pytest.mark.parametrize("part_size", [256, 20])
 def test_similar_lines_leave_one_each(spark, monkeypatch, part_size):
     monkeypatch.setattr(lines, "PART_SIZE", part_size)
+    monkeypatch.setattr(lines, "FIRST_PARTS", part_size)
     rng = random.Random(4)
     vocabulary = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 9)))
                   for _ in range(2000)]

@@ -7,7 +7,9 @@ every candidate place; bounded-error matching around it then decides and gives t
 
 from __future__ import annotations
 
+from bisect import bisect
 from functools import lru_cache
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -82,9 +84,10 @@ def find_notices(text: str) -> list[tuple[str, int, int, int]]:
                 searched[notice] = hit.end()
     kept = []  # of notices that overlap, the one with fewest edits, then the longest
     for hit in sorted(found, key=lambda x: (x[3], x[1] - x[2], x[0])):
-        if not any(hit[1] < end and start < hit[2] for _, start, end, _ in kept):
-            kept.append(hit)
-    return sorted(kept, key=lambda x: x[1])
+        at = bisect(kept, (hit[1],))  # those kept do not overlap, so only two can meet this one
+        if not any(hit[1] < end and start < hit[2] for start, end, *_ in kept[max(at - 1, 0):at + 1]):
+            kept.insert(at, (hit[1], hit[2], hit[0], hit[3]))
+    return [(label, start, end, edits) for start, end, label, edits in kept]
 
 
 def scan_text(data: bytes) -> tuple:
@@ -93,18 +96,26 @@ def scan_text(data: bytes) -> tuple:
     text = b" ".join(words).decode()
     padded = f" {text} "
     places, base, labels, score = [], set(), set(), 0.0
+    notices = find_notices(text)
+    starts: list[int] = []  # where each word starts, once anything is found
+
+    def word_at(place: int) -> int:
+        if not starts:
+            starts.extend(accumulate((len(word) + 1 for word in text.split(" ")), initial=0))
+        return bisect(starts, place) - 1
+
     for phrase, label in PHRASES.items():
         at = padded.find(f" {phrase} ")
         while at >= 0:
-            places.append(padded.count(" ", 0, at))
+            places.append(word_at(at))
             base.add(label)
             at = padded.find(f" {phrase} ", at + 1)
     spans = []
-    for label, start, end, edits in find_notices(text):
+    for label, start, end, edits in notices:
         labels.add(label)
         score = max(score, 1 - edits / (end - start))
-        first = text.count(" ", 0, start + (text[start] == " "))
-        last = text.count(" ", 0, end - (text[end - 1] == " "))
+        first = word_at(start + (text[start] == " "))
+        last = word_at(end - 1 - (text[end - 1] == " "))
         spans.append({"label": label, "first_word": first, "last_word": last, "edits": edits})
     return (len(words), len(places), min(places, default=None), max(places, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | labels)), 1.0 if base else score, spans)

@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortscope.llm.rows import map_texts
+from cohortscope.llm.spans import Spans
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
@@ -267,8 +268,8 @@ def personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         rows = []
         for text, added in zip(texts, model_spans(texts, learned)):
             base = base_spans(text)
-            added = [x for x in added if x[1] < x[2]
-                     and not any(x[1] < end and start < x[2] for _, start, end in base)]
+            matches = Spans((start, end) for _, start, end in base)
+            added = [x for x in added if x[1] < x[2] and not matches.overlap(*x[1:])]
             said = [f"{kind}:{start}:{end}" for kind, start, end in base]
             rows.append((*(sum(x[0] == kind for x in base) for kind in KINDS),
                          hashlib.sha256(",".join(said).encode()).hexdigest(),

@@ -36,7 +36,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials standing in every document."""
-    return secrets.secret_scan(documents(spark, data_dir))
+    docs = documents(spark, data_dir)
+    return secrets.secret_scan(docs, ranks=secrets.word_ranks(docs))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ records share only once, the others referring to it.
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,10 +37,40 @@ WARC_RECORDS = ("record_id string, record_type string, target_uri string, date s
                 "intact boolean")
 
 
+# What reading a damaged file raises: cut or broken compression, or a line that is no record line.
+_DAMAGE = (EOFError, OSError, zlib.error, ValueError, LookupError)
+
+
+class _Gunzipped(io.RawIOBase):
+    """The contents of gzip members in a row. Where they are cut off, all that can be read comes before
+    the error."""
+
+    def __init__(self, content: bytes):
+        self.source, self.rest = io.BytesIO(content), b""
+        self.member = zlib.decompressobj(31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while True:
+            self.rest = self.rest or self.source.read(1 << 16)
+            if self.member.eof:
+                if not self.rest:
+                    return 0
+                self.member = zlib.decompressobj(31)
+            data = self.member.decompress(self.rest, len(buffer))
+            if not data and not self.rest:
+                raise EOFError("the compressed data is cut off")
+            self.rest = self.member.unused_data or self.member.unconsumed_tail
+            if data:
+                buffer[:len(data)] = data
+                return len(data)
+
+
 def _opened(content: bytes) -> io.BufferedIOBase:
-    stream = io.BytesIO(content)
-    return io.BufferedReader(gzip.GzipFile(fileobj=stream)) if content[:2] == b"\x1f\x8b" \
-        else stream
+    return io.BufferedReader(_Gunzipped(content)) if content[:2] == b"\x1f\x8b" \
+        else io.BytesIO(content)
 
 
 def _http_parts(block: bytes) -> tuple[bytes, bytes]:
@@ -51,16 +82,16 @@ def _http_parts(block: bytes) -> tuple[bytes, bytes]:
 def warc_date(arc_date: str) -> str:
     """``20200131120000`` as ``2020-01-31T12:00:00Z``; what is missing or no date starts 1970."""
     digits = arc_date if re.fullmatch("[0-9]{4,14}", arc_date) else ""
-    year, *rest = re.fullmatch("(....)(..)(..)(..)(..)(..)",
-                               digits + "19700101000000"[len(digits):]).groups()
-    return "{}-{}-{}T{}:{}:{}Z".format(year, *rest)
+    try:
+        date = datetime.strptime(digits + "19700101000000"[len(digits):], "%Y%m%d%H%M%S")
+    except ValueError:  # such as a 13th month
+        return warc_date("")
+    return f"{date:%Y-%m-%dT%H:%M:%SZ}".rjust(20, "0")
 
 
 def parse_arc(name: str, content: bytes) -> Iterator[tuple]:
-    """The records of one ARC file, gzipped or not, as rows of ``ARC_RECORDS``.
-
-    A record that the end of the file cuts off is left out.
-    """
+    """The records of one ARC file, gzipped or not, as rows of ``ARC_RECORDS``. Damage raises an
+    error once the records before it are read."""
     stream = _opened(content)
     length = int(stream.readline().rsplit(b" ", 1)[-1])
     fields = stream.read(length).splitlines()[1].decode().split(" ")
@@ -72,7 +103,7 @@ def parse_arc(name: str, content: bytes) -> Iterator[tuple]:
                        .rsplit(" ", len(fields) - 1)))
         block = stream.read(int(row["Archive-length"]))
         if len(block) < int(row["Archive-length"]):
-            return
+            raise EOFError("a record is cut off")
         number += 1
         head, payload = _http_parts(block)
         yield (f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{number}')}", row["URL"],
@@ -90,7 +121,10 @@ def parse_warc(name: str, content: bytes) -> Iterator[tuple]:
         while (line := stream.readline().strip()):
             key, _, value = line.decode().partition(": ")
             fields[key] = value
-        head, payload = _http_parts(stream.read(int(fields["Content-Length"])))
+        block = stream.read(int(fields["Content-Length"]))
+        if len(block) < int(fields["Content-Length"]):
+            raise EOFError("a record is cut off")
+        head, payload = _http_parts(block)
         digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
         size, intact = len(payload), None
         if fields["WARC-Type"] == "revisit":
@@ -102,8 +136,39 @@ def parse_warc(name: str, content: bytes) -> Iterator[tuple]:
                fields["WARC-Date"], size, digest, fields.get("WARC-Refers-To-Target-URI"), intact)
 
 
+def _undamaged(records: Iterator[tuple]) -> Iterator[tuple]:
+    """The records up to the first damage."""
+    try:
+        yield from records
+    except _DAMAGE:
+        return
+
+
+def damaged_files(files: DataFrame, kind: str = "arc") -> DataFrame:
+    """``path``, readable ``n_records`` and ``damage`` of the ``kind`` of archives (``arc`` or
+    ``warc``) that can't be read to their end. Spark's table has no row for a file of no bytes."""
+    parse = {"arc": parse_arc, "warc": parse_warc}[kind]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                n_records = 0
+                try:
+                    for _ in parse(path, content.as_py()):
+                        n_records += 1
+                except _DAMAGE as error:
+                    found.append({"path": path, "n_records": n_records,
+                                  "damage": f"{type(error).__name__}: {error}"})
+            yield pa.RecordBatch.from_pylist(found, pa.schema([
+                ("path", pa.string()), ("n_records", pa.int64()), ("damage", pa.string())]))
+
+    return files.select("path", "content").mapInArrow(
+        run, "path string, n_records bigint, damage string")
+
+
 def _records(files: DataFrame, parse, kinds: str, columns: list[str] | None = None) -> DataFrame:
-    """Rows that ``parse`` makes of each file of a ``binaryFile`` table."""
+    """Rows that ``parse`` makes of each file of a ``binaryFile`` table, up to a file's first damage."""
     names = [part.split()[0] for part in kinds.split(", ")]
     types = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64(),
              "boolean": pa.bool_()}
@@ -119,7 +184,8 @@ def _records(files: DataFrame, parse, kinds: str, columns: list[str] | None = No
         rows, held = [], 0
         for files_read in batches:
             for at in range(files_read.num_rows):
-                for row in parse(files_read["path"][at].as_py(), files_read["content"][at].as_py()):
+                for row in _undamaged(parse(files_read["path"][at].as_py(),
+                                            files_read["content"][at].as_py())):
                     rows.append(row)
                     held += 200 + sum(len(x) for x in row if isinstance(x, bytes))
                     if held > BATCH_BYTES:
@@ -147,6 +213,9 @@ def convert_arc(files: DataFrame, path: str, order: Column | None = None) -> Non
     Of the records that share a payload of 100 bytes or more, the one with the least ``order``
     (a column over ``target_uri`` and ``date``, by default these two) holds it; the others become
     revisits of it. Equal orders are settled by the record id.
+
+    Of a damaged file, the records before the damage are converted; :func:`damaged_files` names such
+    files. An empty payload is a record like others. Without records, an empty archive is written.
     """
     checkpoint_dir(files.sparkSession)
     order = F.struct("target_uri", "date") if order is None else order

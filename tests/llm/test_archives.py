@@ -3,7 +3,9 @@
 import gzip
 import hashlib
 
-from cohortscope.llm.archives import convert_arc, read_warc, warc_date
+from pyspark.sql.functions import regexp_extract
+
+from cohortscope.llm.archives import convert_arc, damaged_files, read_warc, warc_date
 
 PAGE = b"<html>" + b"same page " * 20 + b"</html>"
 
@@ -56,4 +58,42 @@ def test_both_versions_become_one_archive(spark, tmp_path):
 def test_dates():
     assert warc_date("20200131120000") == "2020-01-31T12:00:00Z"
     assert warc_date("1999") == "1999-01-01T00:00:00Z"
-    assert warc_date("soon") == "1970-01-01T00:00:00Z"
+    assert warc_date("soon") == warc_date("19991399256199") == "1970-01-01T00:00:00Z"
+
+
+def test_damaged_files_give_what_stands_before_the_damage(spark, tmp_path):
+    good = arc(1, [(f"http://a.org/{i}", "2000", answer(PAGE + b"%d" % i)) for i in range(3)])
+    files = {"good.arc": (good, 3), "cut.arc": (good[:-9], 2), "empty.arc": (b"", 0),
+             "cut.arc.gz": (gzip.compress(good + bytes(range(256)) * 9)[:-8], 3),
+             "odd.arc": (good + b"no record line\n", 3), "none.arc": (b"no archive\n", 0)}
+    (tmp_path / "in").mkdir()
+    for name, (content, _) in files.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    read = spark.read.format("binaryFile").load(str(tmp_path / "in"))
+    convert_arc(read, str(tmp_path / "out"))
+    found = read_warc(spark.read.format("binaryFile").load(str(tmp_path / "out")))
+    assert found.count() == sum(n for _, n in files.values())
+    assert {row.path.rsplit("/", 1)[1]: row.n_records for row in damaged_files(read).collect()} == {
+        name: n for name, (_, n) in files.items() if name not in ("good.arc", "empty.arc")}
+
+
+def test_shared_payloads_by_comparing_all(spark, tmp_path):
+    sizes = [0, 0, 99, 99, 100, 100, 300, 100, 101, 300]  # a reference is made from 100 bytes on
+    pages = {f"http://a.org/{i}": b"x" * size for i, size in enumerate(sizes)}
+    (tmp_path / "in").mkdir()
+    for part in (0, 1):
+        (tmp_path / "in" / f"{part}.arc").write_bytes(arc(1 + part, [
+            (url, "2000", answer(body)) for i, (url, body) in enumerate(pages.items())
+            if i % 2 == part]))
+    order = regexp_extract("target_uri", "[0-9]+$", 0).cast("int")
+    convert_arc(spark.read.format("binaryFile").load(str(tmp_path / "in")), str(tmp_path / "out"),
+                order=order)
+    found = read_warc(spark.read.format("binaryFile").load(str(tmp_path / "out"))).collect()
+    assert len(found) == len(pages)
+    for row in found:
+        body = pages[row.target_uri]
+        first = min(url for url in pages if pages[url] == body)
+        revisit = len(body) >= 100 and row.target_uri != first
+        assert row.record_type == ("revisit" if revisit else "response")
+        assert row.refers_to_uri == (first if revisit else None)
+        assert row.payload_bytes == len(body)

@@ -45,6 +45,10 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
 
 INPUT_TABLES = tuple(INPUT_SCHEMAS)
 
+# Live signals: a day on which an enrolment used the platform, and the day on which that was known.
+ACTIVITY_FEED = _schema(("code_module", S), ("code_presentation", S), ("id_student", L),
+                        ("date", L), ("arrival_day", L))
+
 BASE_STUDENTS = _schema(
     ("code_module", S), ("code_presentation", S), ("id_student", L), ("gender", S),
     ("region", S), ("highest_education", S), ("age_band", S), ("num_of_prev_attempts", L),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm.rows import column, map_texts, slices
 from cohortscope.llm.spans import Spans
+from cohortscope.session import checkpoint_dir
 
 KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(
@@ -172,9 +173,18 @@ def word_ranks(df: DataFrame, text_col: str = "text") -> dict[str, float]:
 
     texts = df.where(column(text_col).isNotNull()).select(
         column(text_col).cast("string").cast("binary").alias("text"))
-    common = (texts.mapInArrow(count, "word string, n bigint").groupBy("word")
-              .agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
-              .orderBy(F.desc("n"), "word").limit(MAX_WORDS).collect())
+    checkpoint_dir(df.sparkSession)
+    words = (texts.mapInArrow(count, "word string, n bigint").groupBy("word")
+             .agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
+             .withColumn("level", F.floor(8 * F.log2("n"))).checkpoint())
+    least, kept = None, 0  # the lowest level of frequency down to which there are not too many words
+    for level, number in sorted(words.groupBy("level").count().collect(), reverse=True):
+        kept += number
+        if kept > MAX_WORDS:
+            break
+        least = level
+    common = words.where(F.col("level") >= least).collect() if least is not None else []
+    common.sort(key=lambda row: (-row.n, row.word))
     found = {row.word: log10(rank + 1) for rank, row in enumerate(common, 1)}
     return found | {word: min(cost, found.get(word, cost)) for word, cost in _RANKS.items()}
 

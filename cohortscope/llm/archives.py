@@ -42,8 +42,8 @@ _DAMAGE = (EOFError, OSError, zlib.error, ValueError, LookupError)
 
 
 class _Gunzipped(io.RawIOBase):
-    """The contents of gzip members in a row. Where they are cut off, all that can be read comes before
-    the error."""
+    """The contents of gzip members in a row. Where they are cut off, all that can be read comes
+    before the error."""
 
     def __init__(self, content: bytes):
         self.source, self.rest = io.BytesIO(content), b""
@@ -168,7 +168,8 @@ def damaged_files(files: DataFrame, kind: str = "arc") -> DataFrame:
 
 
 def _records(files: DataFrame, parse, kinds: str, columns: list[str] | None = None) -> DataFrame:
-    """Rows that ``parse`` makes of each file of a ``binaryFile`` table, up to a file's first damage."""
+    """Rows that ``parse`` makes of each file of a ``binaryFile`` table, up to a file's first
+    damage."""
     names = [part.split()[0] for part in kinds.split(", ")]
     types = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64(),
              "boolean": pa.bool_()}

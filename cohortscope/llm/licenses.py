@@ -85,7 +85,8 @@ def find_notices(text: str) -> list[tuple[str, int, int, int]]:
     kept = []  # of notices that overlap, the one with fewest edits, then the longest
     for hit in sorted(found, key=lambda x: (x[3], x[1] - x[2], x[0])):
         at = bisect(kept, (hit[1],))  # those kept do not overlap, so only two can meet this one
-        if not any(hit[1] < end and start < hit[2] for start, end, *_ in kept[max(at - 1, 0):at + 1]):
+        near = kept[max(at - 1, 0):at + 1]
+        if not any(hit[1] < end and start < hit[2] for start, end, *_ in near):
             kept.insert(at, (hit[1], hit[2], hit[0], hit[3]))
     return [(label, start, end, edits) for start, end, label, edits in kept]
 

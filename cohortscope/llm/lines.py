@@ -1,10 +1,10 @@
 """Removing lines that documents share, also where a few words differ.
 
 A line is known by the set of its five-character shingles. Minimum hashes of the set, put together
-in bands, bring lines with much in common under the same index entry; the exact Jaccard similarity of
-their sets then decides. Every line of an entry is compared with the entry's first one. Only lines that
-are unlike it are compared with the others, so an entry with very many copies of one line costs no more
-than their number. Of each group of linked lines, the first one stays in its document.
+in bands, bring lines with much in common under the same index entry; the exact Jaccard similarity
+of their sets then decides. Every line of an entry is compared with the entry's first one. Only
+lines that are unlike it are compared with the others, so an entry with very many copies of one line
+costs no more than their number. Of each group of linked lines, the first one stays in its document.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ BANDS, BAND_HASHES = 11, 5
 PART_SIZE = 128
 # Lines that one task compares with the first line of an entry.
 FIRST_PARTS = 4096
-# Tables of up to so many rows (of a few numbers each) are sent to all executors instead of moving the
-# texts.
+# Tables of up to so many rows (of a few numbers each) are sent to all executors instead of moving
+# the texts.
 BROADCAST_ROWS = 1_000_000
 
 _RANDOM = np.random.default_rng(11)
@@ -185,8 +185,8 @@ def _compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _lists_of_unlike(entries: DataFrame) -> DataFrame:
-    """Lists of lines still to compare, of an entry's ``line`` values and whether each is ``unlike`` the
-    first one: every unlike line meets every other line of its entry in a list."""
+    """Lists of lines still to compare, of an entry's ``line`` values and whether each is ``unlike``
+    the first one: every unlike line meets every other line of its entry in a list."""
     sizes = (entries.groupBy("code").agg(F.count("*").alias("size"),
                                          F.count_if("unlike").alias("n_unlike"))
              .where("n_unlike > 0 AND size > 1")
@@ -206,8 +206,8 @@ def _lists_of_unlike(entries: DataFrame) -> DataFrame:
 
 
 def _texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted``, with one row per ``line``, and the ``plain`` form of each. Of equal lines, only one
-    is ever moved."""
+    """``wanted``, with one row per ``line``, and the ``plain`` form of each. Of equal lines, only
+    one is ever moved."""
     place = F.struct("id", "text_hash", "number")
     one = (lines.join(broadcast_if_small(wanted.select("line"), BROADCAST_ROWS), "line")
            .groupBy("line").agg(F.min(place).alias("place")))
@@ -237,8 +237,8 @@ def _judged(lines: DataFrame, pairs: DataFrame) -> DataFrame:
 def similar_lines(lines: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every line (by its code) that is similar to another one."""
     postings = lines.select("line", F.explode("bands").alias("code"))
-    # Most codes belong to one line only; without them, little is left to shuffle. Two lines are told
-    # apart by the last 16 bits of their codes, so one in 65,536 shared codes is overlooked.
+    # Most codes belong to one line only; without them, little is left to shuffle. Two lines are
+    # told apart by the last 16 bits of their codes, so one in 65,536 shared codes is overlooked.
     short = F.col("line").bitwiseAND(65535).cast("int")
     shared = (postings.groupBy("code").agg(F.min(short).alias("least"), F.max(short).alias("most"))
               .where("least <> most").select("code").checkpoint())
@@ -286,10 +286,10 @@ def dedup_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``removed_col`` with the numbers (from 0) of the lines taken out, in place of a column of that
     name; without ``removed_col``, the columns of ``df`` alone.
 
-    Lines of any length count if they hold a letter or digit; others (brackets, rules) give a text its
-    form and stay. The first line of a group, by id and then by place, stays.
-    Missing and empty texts stay as they are. Rows that share id and text count as one row, so
-    none of them loses lines to the other. A text can become empty.
+    Lines of any length count if they hold a letter or digit; others (brackets, rules) give a text
+    its form and stay. The first line of a group, by id and then by place, stays. Missing and empty
+    texts stay as they are. Rows that share id and text count as one row, so none of them loses
+    lines to the other. A text can become empty.
     """
     names = [free_name(df, name) for name in ("line_id", "line_text_hash", "line_numbers")]
     repeated = broadcast_if_small(repeated_lines(df, id_col, text_col).toDF(*names),

@@ -1,9 +1,9 @@
 """Packing documents into training sequences of a fixed number of tokens, as few as it can.
 
-Documents are range-sorted by length. Round by round, from the longest to the shortest, all documents
-of one length go to the open sequences with the smallest gap that still holds them, and their gaps
-shrink; new sequences open for what fits nowhere. Documents of one length are told apart by
-their rank alone, as are sequences with equal gaps, so a round needs only the number of documents
+Documents are range-sorted by length. Round by round, from the longest to the shortest, all
+documents of one length go to the open sequences with the smallest gap that still holds them, and
+their gaps shrink; new sequences open for what fits nowhere. Documents of one length are told apart
+by their rank alone, as are sequences with equal gaps, so a round needs only the number of documents
 of each length. The rows stay where they are and learn their place from their rank.
 """
 
@@ -207,6 +207,7 @@ def packed_documents(df: DataFrame, tokenizer_path: str, **options) -> DataFrame
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
-    """The sequences themselves, ``sequence_id`` and ``token_ids``, of pieces that keep their ids."""
+    """The sequences themselves, ``sequence_id`` and ``token_ids``, of pieces that keep their
+    ids."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "token_ids")))
     return packed.groupBy("sequence_id").agg(F.flatten(pieces["token_ids"]).alias("token_ids"))

@@ -1,11 +1,11 @@
 """The tree of beginnings that conversations share, and what a cache of them would save.
 
-A node of the tree is a distinct sequence of first turns. Running digests of every conversation name its
-nodes, so equal beginnings meet by one aggregation. What is summed over whole subtrees is first summed
-within shards: each shard gives its distinct digests the slots of a minimal perfect hash, scatters
-the figures into flat arrays by slot, and adds them up through the slots of the parents, deepest nodes
-first. Every figure belongs to one conversation, whose whole path lies in the shards it is dealt to,
-so the sums of all shards add up to those of the tree.
+A node of the tree is a distinct sequence of first turns. Running digests of every conversation name
+its nodes, so equal beginnings meet by one aggregation. What is summed over whole subtrees is first
+summed within shards: each shard gives its distinct digests the slots of a minimal perfect hash,
+scatters the figures into flat arrays by slot, and adds them up through the slots of the parents,
+deepest nodes first. Every figure belongs to one conversation, whose whole path lies in the shards
+it is dealt to, so the sums of all shards add up to those of the tree.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ _BEFORE = (Window.unboundedPreceding, -1)
 
 
 def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """``rows`` with their ``number`` (from 1) in the order of their group, and the ``part`` into which
-    sorting put them.
+    """``rows`` with their ``number`` (from 1) in the order of their group, and the ``part`` into
+    which sorting put them.
 
     A large group is cut at the borders of the sorted parts, so no task has to hold it.
     """
@@ -46,8 +46,9 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
 
 
 def _paths(turns: DataFrame, conversations: DataFrame) -> DataFrame:
-    """Every conversation's nodes from the root on: ``conv``, ``depth``, the node's digest, its parent's
-    and the ``words`` of its last turn. A node's digest is that of all its turns with their numbers."""
+    """Every conversation's nodes from the root on: ``conv``, ``depth``, the node's digest, its
+    parent's and the ``words`` of its last turn. A node's digest is that of all its turns with their
+    numbers."""
     turns = numbered(turns, "conv", ["turn", "said_x", "said_y"]).select(
         "conv", "part", F.col("number").alias("depth"), "words",
         *[F.xxhash64(F.lit(half), "number", "said_x", "said_y").alias(f"own_{half}")
@@ -157,7 +158,8 @@ def _subtree_totals(paths: DataFrame, figures: DataFrame) -> DataFrame:
 
 
 def _end_digests(ends: DataFrame) -> DataFrame:
-    """Per node the SHA-256 of the ids, in order and joined by commas, of conversations that end there.
+    """Per node the SHA-256 of the ids, in order and joined by commas, of conversations that end
+    there.
 
     Sorted parts write their ids into strings; then the strings of a node are hashed one after
     the other, so that any number of conversations may end at one node.
@@ -189,8 +191,9 @@ def _end_digests(ends: DataFrame) -> DataFrame:
 
     def made(rows: list[tuple]) -> pa.RecordBatch:
         x, y, digests = zip(*rows) if rows else ([], [], [])
-        return pa.RecordBatch.from_pydict({"x": pa.array(x, pa.int64()), "y": pa.array(y, pa.int64()),
-                                           "ends_sha256": pa.array(digests, pa.string())})
+        return pa.RecordBatch.from_pydict({
+            "x": pa.array(x, pa.int64()), "y": pa.array(y, pa.int64()),
+            "ends_sha256": pa.array(digests, pa.string())})
 
     strings = (ends.repartitionByRange(*_NODE, "conv").sortWithinPartitions(*_NODE, "conv")
                .mapInArrow(write, "x bigint, y bigint, first bigint, ids string"))
@@ -204,16 +207,17 @@ def prefix_tree(df: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn"
     """One row per distinct sequence of first turns (role and text), the empty one included.
 
     Conversations have integer ids; turns without one are left out. Turns are in the order of
-    ``turn_col``, missing numbers first, those with equal numbers in an order that their contents decide.
-    A missing role or text is empty. ``conversations`` has the ids of all conversations in its
-    first column, where some have no turns.
+    ``turn_col``, missing numbers first, those with equal numbers in an order that their contents
+    decide. A missing role or text is empty. ``conversations`` has the ids of all conversations in
+    its first column, where some have no turns.
 
     A node is named by the smallest conversation that starts with it (``conv_id``) and its number of
-    turns (``depth``). ``parent_conv_id`` is missing for the root. ``n_convs`` conversations start with the
-    node, ``n_children`` sequences go on from it by one turn, and its subtree has ``n_leaves`` nodes from
-    which none goes on. ``saved_tokens`` are the words that need not be read again in the subtree if every
-    node is read once instead of once per conversation. ``ends_sha256`` tells which conversations end
-    at the node: their ids in order, joined by commas and hashed. Without conversations there is no node.
+    turns (``depth``). ``parent_conv_id`` is missing for the root. ``n_convs`` conversations start
+    with the node, ``n_children`` sequences go on from it by one turn, and its subtree has
+    ``n_leaves`` nodes from which none goes on. ``saved_tokens`` are the words that need not be read
+    again in the subtree if every node is read once instead of once per conversation.
+    ``ends_sha256`` tells which conversations end at the node: their ids in order, joined by commas
+    and hashed. Without conversations there is no node.
     """
     checkpoint_dir(df.sparkSession)
     role, text = (F.coalesce(column(name).cast("string"), F.lit(""))
@@ -225,14 +229,16 @@ def prefix_tree(df: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn"
     ids = turns.select("conv") if conversations is None else conversations.toDF("conv")
     paths = _paths(turns, ids.where("conv IS NOT NULL").distinct()).checkpoint()
     nodes = paths.groupBy("depth", *_NODE).agg(
-        F.min("conv").alias("conv_id"), F.count("*").alias("n_convs"), F.min("words").alias("words"),
+        F.min("conv").alias("conv_id"), F.count("*").alias("n_convs"),
+        F.min("words").alias("words"),
         F.min("parent_x").alias("parent_x"), F.min("parent_y").alias("parent_y")).checkpoint()
     children = nodes.where("depth > 0").groupBy(
         F.col("parent_x").alias("x"), F.col("parent_y").alias("y")).agg(
         F.count("*").alias("n_children"))
     nodes = nodes.join(children, _NODE, "left").fillna(0, ["n_children"]).checkpoint()
     totals = _subtree_totals(paths, nodes.select(
-        F.col("conv_id").alias("conv"), "depth", (F.col("n_children") == 0).cast("bigint").alias("leaves"),
+        F.col("conv_id").alias("conv"), "depth",
+        (F.col("n_children") == 0).cast("bigint").alias("leaves"),
         ((F.col("n_convs") - 1) * F.col("words")).alias("saved")))
     ends = _end_digests(paths.groupBy("conv").agg(F.max(F.struct("depth", *_NODE)).alias("end"))
                         .select("conv", "end.x", "end.y"))

@@ -78,7 +78,8 @@ def _blind_cost(char: str) -> float:
 
 def guess_cost(value: str, ranks: dict[str, float] = _RANKS) -> float:
     """Guesses needed for a value, as a power of ten: the minimum over all its segmentations, with
-    ``ranks`` as the cost of each known word. For a value of over ``EXACT_LENGTH`` characters that is certain to be hard, a lower bound."""
+    ``ranks`` as the cost of each known word. For a value of over ``EXACT_LENGTH`` characters that
+    is certain to be hard, a lower bound."""
     low = value.lower()
     plain = low.translate(_LOOK_ALIKES)
     dates = {}
@@ -177,7 +178,7 @@ def word_ranks(df: DataFrame, text_col: str = "text") -> dict[str, float]:
     words = (texts.mapInArrow(count, "word string, n bigint").groupBy("word")
              .agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
              .withColumn("level", F.floor(8 * F.log2("n"))).checkpoint())
-    least, kept = None, 0  # the lowest level of frequency down to which there are not too many words
+    least, kept = None, 0  # the lowest level of frequency down to which there are few enough
     for level, number in sorted(words.groupBy("level").count().collect(), reverse=True):
         kept += number
         if kept > MAX_WORDS:

@@ -30,10 +30,10 @@ LEAST_SPREAD = 1e-10
 
 @dataclass(frozen=True)
 class Whitening:
-    """What was learned from ``count`` vectors with ``sums`` by dimension. Row by row, ``components``
-    are directions of unit length, ``variances`` and ``explained`` (shares of the total variance) belong
-    to them, and ``identity_error`` is the largest absolute entry by which the covariance of the whitened
-    vectors differs from the identity."""
+    """What was learned from ``count`` vectors with ``sums`` by dimension. Row by row,
+    ``components`` are directions of unit length, ``variances`` and ``explained`` (shares of the
+    total variance) belong to them, and ``identity_error`` is the largest absolute entry by which
+    the covariance of the whitened vectors differs from the identity."""
 
     count: int
     sums: np.ndarray

@@ -70,8 +70,9 @@ def withdrawal_survival(student_info: DataFrame, student_registration: DataFrame
                         courses: DataFrame) -> DataFrame:
     """Per group of students and week, the chance of still being enrolled at its end.
 
-    Enrolments are at risk from their start to their end; who reaches the end of the course just leaves
-    the count. Enrolments are reduced to counts per group and day, and the estimate runs over these.
+    Enrolments are at risk from their start to their end; who reaches the end of the course just
+    leaves the count. Enrolments are reduced to counts per group and day, and the estimate runs over
+    these.
     """
     attributes = F.explode(F.array(*[
         F.struct(F.lit(name).alias("attribute"), F.col(name).alias("value"))
@@ -117,9 +118,10 @@ CUT_COST = 10.0
 
 
 def best_cuts(series: np.ndarray) -> np.ndarray:
-    """For each row, where to cut it into runs of like values: ``result[row, i]`` says that a run starts
-    at ``i``. The sum of squared differences from the runs' means, plus ``CUT_COST`` a cut, is the
-    least of all ways; of equal ones, that with fewer cuts, then with the earliest, counts."""
+    """For each row, where to cut it into runs of like values: ``result[row, i]`` says that a run
+    starts at ``i``. The sum of squared differences from the runs' means, plus ``CUT_COST`` a cut,
+    is the least of all ways; of equal ones, that with fewer cuts, then with the earliest,
+    counts."""
     n, size = series.shape
     sums = np.concatenate([np.zeros((n, 1)), np.cumsum(series, 1)], 1)
     squares = np.concatenate([np.zeros((n, 1)), np.cumsum(series**2, 1)], 1)
@@ -180,8 +182,8 @@ def engagement_change_points(student_info: DataFrame, courses: DataFrame,
 
 
 def weekly_students(student_vle: DataFrame) -> DataFrame:
-    """One small summary per cohort and week (``students``) of who was active, from which the number of
-    different students of several weeks can be told."""
+    """One small summary per cohort and week (``students``) of who was active, from which the number
+    of different students of several weeks can be told."""
     return student_vle.groupBy(*COHORT, week_number("date").alias("week_number")).agg(
         F.hll_sketch_agg("id_student", F.lit(12)).alias("students"))
 
@@ -193,8 +195,8 @@ def merged_weeks(summaries: DataFrame, more: DataFrame) -> DataFrame:
 
 
 def active_students_in_range(summaries: DataFrame) -> DataFrame:
-    """Estimated number of different active students of each cohort for every range between two of its
-    weeks. Ranges with one first week grow week by week, each adding one summary to the last."""
+    """Estimated number of different active students of each cohort for every range between two of
+    its weeks. Ranges with one first week grow week by week, each adding one summary to the last."""
     first = summaries.select(*COHORT, F.col("week_number").alias("first_week"))
     ranges = first.join(broadcast_if_small(summaries), COHORT).where("first_week <= week_number")
     so_far = Window.partitionBy(*COHORT, "first_week").orderBy("week_number").rowsBetween(

@@ -25,7 +25,8 @@ from cohortscope.plans.products import (DERIVED_TABLES, build_assessment_summary
 from cohortscope.schemas import DERIVED_SCHEMAS, EXPORT_SCHEMAS, INPUT_SCHEMAS
 from cohortscope.session import checkpoint_dir, output_dir, stable_dir
 from cohortscope.sources.csv import read_csv_export, same_rows, write_csv
-from cohortscope.sources.store import fingerprint, is_complete, list_tables, mark_complete, write_once
+from cohortscope.sources.store import (fingerprint, is_complete, list_tables, mark_complete,
+                                       write_once)
 from cohortscope.sources.tables import Inputs, load_inputs, register_inputs, table_path
 
 EXPORTS = ("student_risk", "funnel_summary", "cohort_trends", "assessment_summary")
@@ -201,9 +202,9 @@ def run_early_alert_job(
     5. write the validation reports under ``output_dir/reports/<run>``;
     6. mark the run's exports as complete, which makes them those of :func:`latest_exports`.
 
-    Exports of earlier runs stay readable all the while and afterwards. Returns one row per export as
-    read back, with its missing cells. A failing step raises :class:`JobFailed` naming the step, and
-    no export of this run is marked as complete.
+    Exports of earlier runs stay readable all the while and afterwards. Returns one row per export
+    as read back, with its missing cells. A failing step raises :class:`JobFailed` naming the step,
+    and no export of this run is marked as complete.
     """
     output_dir = output_dir.rstrip("/")
     run = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"

@@ -85,7 +85,8 @@ def test_withdrawal_survival(spark, folder):
 
 def test_best_cuts_of_all_ways():
     rng = np.random.default_rng(5)
-    series = np.concatenate([rng.integers(0, 8, (60, 8)), np.repeat(rng.integers(0, 8, (60, 4)), 2, 1),
+    series = np.concatenate([rng.integers(0, 8, (60, 8)),
+                             np.repeat(rng.integers(0, 8, (60, 4)), 2, 1),
                              rng.integers(0, 2, (20, 8)) * 7]).astype(float)
     for row, found in zip(series, operators.best_cuts(series)):
         ways = []

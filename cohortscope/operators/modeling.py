@@ -104,7 +104,7 @@ def classifier_frame(risk: DataFrame) -> DataFrame:
     for name in COUNT_FEATURES:
         cols[f"{name}_value"] = F.coalesce(F.col(name).cast("double"), F.lit(0.0))
     return first.withColumns(cols).select(
-        *ENROLMENT, "final_result", "did_not_complete", *cols.keys())
+        *ENROLMENT, "final_result", "did_not_complete", "risk_score_total", *cols.keys())
 
 
 def feature_names() -> list[str]:

@@ -4,7 +4,8 @@ A line is known by the set of its five-character shingles. Minimum hashes of the
 in bands, bring lines with much in common under the same index entry; the exact Jaccard similarity
 of their sets then decides. Every line of an entry is compared with the entry's first one. Only
 lines that are unlike it are compared with the others, so an entry with very many copies of one line
-costs no more than their number. Of each group of linked lines, the first one stays in its document.
+costs no more than their number. Two bits of every minimum hash, kept as a line's sketch, tell most
+unlike lines apart before their texts are moved. Of each group of linked lines, the first one stays in its document.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,6 +35,11 @@ _WORD = re.compile(r"[^\W_]")
 SHINGLE = 5
 # Of lines at the similarity above, 1 in 80 shares no band; at 0.9, 1 in 30,000.
 BANDS, BAND_HASHES = 11, 5
+# Texts are only compared if so many of the 55 minimum hashes at most differ in their sketches. Of
+# lines at the similarity above that share a band, 1 in 3,000 differs in more.
+SKETCH_DIFFERENCES = 17
+SKETCH = ["sketch_low", "sketch_high"]
+_EVEN_BITS = 0x5555555555555555
 # Of an entry's lines that are unlike its first one, and of those they are compared with, so many go
 # into one list; larger entries make several lists for several tasks.
 PART_SIZE = 128
@@ -75,9 +81,9 @@ def _runs(wide: bytes) -> np.ndarray:
     return fours[:-1] * np.uint64(0xD6E8FEB86659FD93) + fours[1:]
 
 
-def band_codes(lines: list[bytes]) -> np.ndarray:
-    """One row of band codes for each plain line. Each band mixes its hashes in its own way, so
-    codes of different bands do not meet."""
+def band_codes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """One row of band codes for each plain line, and one of its sketch. Each band mixes its hashes
+    in its own way, so codes of different bands do not meet."""
     wide = [_wide(line) for line in lines]
     lengths = np.array([len(line) // 2 for line in wide])
     runs = _runs(b"".join(wide))
@@ -89,18 +95,54 @@ def band_codes(lines: list[bytes]) -> np.ndarray:
     least = np.array([np.minimum.reduceat(hashes * factor ^ shift, starts)
                       for factor, shift in zip(_FACTORS, _SHIFTS)], np.uint64)
     mixed = (least.reshape(BANDS, BAND_HASHES, -1) * _MIXERS[..., None]).sum(1, np.uint64)
-    return (mixed ^ mixed >> np.uint64(29)).T.view(np.int64)
+    places = 2 * np.arange(32, dtype=np.uint64)[:, None]
+    sketch = np.stack([((half & np.uint64(3)) << places[:len(half)]).sum(0, np.uint64)
+                       for half in (least[:32], least[32:])], 1)
+    return (mixed ^ mixed >> np.uint64(29)).T.view(np.int64), sketch.view(np.int64)
+
+
+def _close_sketches() -> Column:
+    """Whether a line's sketch is close to that of its entry's first line."""
+    def differences(name: str) -> Column:
+        apart = F.col(name).bitwiseXOR(F.col(f"first.{name}"))
+        return F.bit_count(apart.bitwiseOR(F.shiftrightunsigned(apart, 1))
+                           .bitwiseAND(F.lit(_EVEN_BITS)))
+
+    return sum((differences(name) for name in SKETCH), F.lit(0)) <= SKETCH_DIFFERENCES
+
+
+def _keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each list that an ``unlike`` line must be compared with, and these lines."""
+    for batch in batches:
+        kept = []
+        for number, members in zip(batch["list"].to_pylist(), batch["lines"].to_pylist()):
+            unlike = np.array([row["unlike"] for row in members])
+            differences = np.zeros((len(members), len(members)), np.int64)
+            for name in SKETCH:
+                half = np.array([row[name] for row in members], np.int64).view(np.uint64)
+                apart = half[:, None] ^ half
+                differences += np.bitwise_count((apart | apart >> np.uint64(1))
+                                                & np.uint64(_EVEN_BITS))
+            close = (differences <= SKETCH_DIFFERENCES) & (unlike[:, None] | unlike)
+            np.fill_diagonal(close, False)
+            kept += [(number, members[i]["line"], members[i]["unlike"])
+                     for i in np.flatnonzero(close.any(1))]
+        columns = list(zip(*kept)) or [(), (), ()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
+             pa.array(columns[2], pa.bool_())], ["list", "line", "unlike"])
 
 
 def find_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line with a letter or digit: where it stands (``id``, ``text_hash``,
-    ``number``), its code ``line``, its plain form and its ``bands``."""
+    ``number``), its code ``line``, its plain form, its ``bands`` and its sketch."""
     source = df.where(column(text_col).isNotNull()).select(
         column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("text_hash"),
         column(text_col).cast("string").cast("binary").alias("text"))
     schema = (T.StructType().add("id", source.schema["id"].dataType).add("text_hash", "long")
               .add("number", "integer").add("line", "long").add("plain", "binary")
-              .add("bands", T.ArrayType(T.LongType())))
+              .add("bands", T.ArrayType(T.LongType())).add(SKETCH[0], "long")
+              .add(SKETCH[1], "long"))
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +159,8 @@ def find_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
                             number.append(i)
                             lines.append(plain)
                 if lines:
-                    codes = np.ascontiguousarray(band_codes(lines)).ravel()
+                    codes, sketch = band_codes(lines)
+                    codes = np.ascontiguousarray(codes).ravel()
                     where = part.select(["id", "text_hash"]).take(pa.array(row))
                     yield pa.RecordBatch.from_arrays([
                         where["id"].cast(arrow[0].type), where["text_hash"],
@@ -127,6 +170,7 @@ def find_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
                         pa.array(lines, pa.binary()),
                         pa.ListArray.from_arrays(
                             np.arange(0, len(codes) + 1, BANDS, dtype=np.int32), codes),
+                        *(pa.array(np.ascontiguousarray(half)) for half in sketch.T),
                     ], schema=arrow)
 
     return source.mapInArrow(run, schema)
@@ -195,13 +239,13 @@ def _lists_of_unlike(entries: DataFrame) -> DataFrame:
     rows = entries.join(sizes, "code").withColumn("own", F.xxhash64("line"))
 
     def dealt(part: str, parts: str, other: str, others: str) -> DataFrame:
-        return rows.select("code", "line", "unlike", F.pmod("own", F.col(parts)).alias(part),
+        return rows.select("code", "line", "unlike", *SKETCH, F.pmod("own", F.col(parts)).alias(part),
                            F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other))
 
     by_unlike = dealt("left", "unlike_parts", "right", "parts").where("unlike")
     by_all = dealt("right", "parts", "left", "unlike_parts")
     return (by_unlike.unionByName(by_all).groupBy("code", "left", "right")
-            .agg(F.array_sort(F.collect_set(F.struct("line", "unlike"))).alias("lines"))
+            .agg(F.array_sort(F.collect_set(F.struct("line", "unlike", *SKETCH))).alias("lines"))
             .select("lines").distinct())
 
 
@@ -236,7 +280,7 @@ def _judged(lines: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def similar_lines(lines: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every line (by its code) that is similar to another one."""
-    postings = lines.select("line", F.explode("bands").alias("code"))
+    postings = lines.select("line", *SKETCH, F.explode("bands").alias("code"))
     # Most codes belong to one line only; without them, little is left to shuffle. Two lines are
     # told apart by the last 16 bits of their codes, so one in 65,536 shared codes is overlooked.
     short = F.col("line").bitwiseAND(65535).cast("int")
@@ -244,13 +288,16 @@ def similar_lines(lines: DataFrame) -> DataFrame:
               .where("least <> most").select("code").checkpoint())
     found = (postings.join(broadcast_if_small(shared, BROADCAST_ROWS), "code").distinct()
              .checkpoint())
-    firsts = found.groupBy("code").agg(F.min("line").alias("first"))
-    entries = found.join(firsts, "code").where("line <> first").checkpoint()
-    judged = _judged(lines, entries.select("first", "line").distinct().checkpoint()).checkpoint()
-    lists = (_lists_of_unlike(entries.join(judged, ["first", "line"])
-                              .select("code", "line", (~F.col("alike")).alias("unlike")))
-             .select(F.xxhash64("lines").alias("list"), F.explode("lines").alias("of"))
-             .select("list", "of.line", "of.unlike").checkpoint())
+    firsts = found.groupBy("code").agg(F.min(F.struct("line", *SKETCH)).alias("first"))
+    entries = (found.join(firsts, "code").where("line <> first.line")
+               .select("code", "line", *SKETCH, F.col("first.line").alias("first"),
+                       _close_sketches().alias("close")).checkpoint())
+    judged = _judged(lines, entries.where("close").select("first", "line").distinct()
+                     .checkpoint()).checkpoint()
+    compared = entries.join(judged, ["first", "line"], "left").select(
+        "code", "line", *SKETCH, (~F.coalesce("alike", F.lit(False))).alias("unlike"))
+    lists = (_lists_of_unlike(compared).select(F.xxhash64("lines").alias("list"), "lines")
+             .mapInArrow(_keep_close, "list bigint, line bigint, unlike boolean").checkpoint())
     members = (lists.join(_texts(lines, lists.select("line").distinct().checkpoint()), "line")
                .groupBy("list")
                .agg(F.collect_list(F.struct("line", "unlike", "plain")).alias("members")))

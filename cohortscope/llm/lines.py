@@ -5,7 +5,8 @@ in bands, bring lines with much in common under the same index entry; the exact
 of their sets then decides. Every line of an entry is compared with the entry's first one. Only
 lines that are unlike it are compared with the others, so an entry with very many copies of one line
 costs no more than their number. Two bits of every minimum hash, kept as a line's sketch, tell most
-unlike lines apart before their texts are moved. Of each group of linked lines, the first one stays in its document.
+unlike lines apart before their texts are moved. Of each group of linked lines, the first one stays
+in its document.
 """
 
 from __future__ import annotations
@@ -239,7 +240,8 @@ def _lists_of_unlike(entries: DataFrame) -> DataFrame:
     rows = entries.join(sizes, "code").withColumn("own", F.xxhash64("line"))
 
     def dealt(part: str, parts: str, other: str, others: str) -> DataFrame:
-        return rows.select("code", "line", "unlike", *SKETCH, F.pmod("own", F.col(parts)).alias(part),
+        return rows.select("code", "line", "unlike", *SKETCH,
+                           F.pmod("own", F.col(parts)).alias(part),
                            F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(other))
 
     by_unlike = dealt("left", "unlike_parts", "right", "parts").where("unlike")

@@ -1,5 +1,5 @@
-"""What earlier presentations of the courses tell about a later one: whether its students look alike,
-and how well a model learned from the earlier ones serves them.
+"""What earlier presentations of the courses tell about a later one: whether its students look
+alike, and how well a model learned from the earlier ones serves them.
 
 Presentations follow each other in the order of their names. The first one has nothing before it, so
 it is never the new one.

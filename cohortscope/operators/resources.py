@@ -57,7 +57,7 @@ def _count_followers(orders: DataFrame, n_kinds: int, paths: list[tuple[int, ...
 
 def common_resource_paths(student_info: DataFrame, vle: DataFrame,
                           student_vle: DataFrame) -> DataFrame:
-    """Orders in which at least a fifth of passing students first turn to kinds of material, with the
+    """Orders in which at least a fifth of passing students first turn to kinds of material, and the
     shares of passing and of other students who do so.
 
     Enrolments are reduced to their first day per kind, and equal ones to a count. Paths grow by one
@@ -81,12 +81,13 @@ def common_resource_paths(student_info: DataFrame, vle: DataFrame,
               .groupBy(F.col("uses.kind").alias("kinds"), F.col("uses.day").alias("days"))
               .agg(F.sum("passing").alias("n_passing"), F.count_if(F.col("passing") == 0)
                    .alias("n_others")).checkpoint())
+    n_others = n_all - n_passing
     common, paths = [], [(kind,) for kind in range(len(kinds))] if n_passing else []
     while paths:
         counts = {path: n for path, n in _count_followers(orders, len(kinds), paths).items()
                   if 100 * n[0] >= COMMON_PERCENT * n_passing}
         common += [(" > ".join(kinds[kind] for kind in path), len(path), passing,
-                    passing / n_passing, others / (n_all - n_passing) if n_all > n_passing else None)
+                    passing / n_passing, others / n_others if n_others else None)
                    for path, (passing, others) in counts.items() if len(path) > 1]
         paths = _longer(sorted(counts))
     return spark.createDataFrame(common, "path string, n_kinds int, n_passing bigint, "
@@ -119,7 +120,7 @@ def _opened_together(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def _best_unopened(block: pd.DataFrame, likeness: pd.DataFrame) -> pd.DataFrame:
-    """The suggestions for each enrolment of a block, from the likeness of its cohort's resources."""
+    """Suggestions for each enrolment of a block, from the likeness of its cohort's resources."""
     columns = [*COHORT, "id_student", "position", "id_site", "score"]
     if block.empty:
         return pd.DataFrame(columns=columns)
@@ -144,8 +145,8 @@ def _best_unopened(block: pd.DataFrame, likeness: pd.DataFrame) -> pd.DataFrame:
 
 def resource_suggestions(student_info: DataFrame, vle: DataFrame,
                          student_vle: DataFrame) -> DataFrame:
-    """For each enrolment, up to ten resources of its course that it has not opened and that are most
-    like those it has. Two resources are alike if the same students open them.
+    """For each enrolment, up to ten resources of its course that it has not opened and that are
+    most like those it has. Two resources are alike if the same students open them.
 
     A cohort's enrolments are dealt into blocks of bounded size. Each block adds up which resources
     its students opened together, as one matrix product instead of a row per student and pair; the

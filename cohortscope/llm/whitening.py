@@ -60,11 +60,9 @@ def _matrix(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return values.reshape(batch.num_rows, -1).astype(float)
 
 
-def _summed(vectors: DataFrame, made: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum over all batches of the matrix that ``made`` gives for the rows of one.
-
-    Each task adds up its own; Spark then sums the matrices row by row.
-    """
+def _task_sums(vectors: DataFrame, made: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Per task the sum over its batches of the matrix that ``made`` gives for the rows of one, as
+    numbered matrix rows ``sums``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -76,11 +74,25 @@ def _summed(vectors: DataFrame, made: Callable[[np.ndarray], np.ndarray]) -> np.
             yield pa.RecordBatch.from_pydict({"row": pa.array(range(len(total)), pa.int32()),
                                               "sums": pa.array(list(total))})
 
-    rows = (vectors.mapInArrow(run, "row int, sums array<double>").groupBy("row")
+    return vectors.mapInArrow(run, "row int, sums array<double>")
+
+
+def _summed(vectors: DataFrame, made: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all batches of the matrix that ``made`` gives for the rows of one, up to
+    rounding: Spark's summarizer keeps running means."""
+    rows = (_task_sums(vectors, made).groupBy("row")
             .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")).collect())
     return np.array([row.sums for row in sorted(rows)])
 
 
+def _dimension_sums(vectors: DataFrame) -> np.ndarray:
+    """The sum of each dimension by plain additions, so sums of whole numbers are exact."""
+    sums = (_task_sums(vectors, lambda rows: rows.sum(0, keepdims=True))
+            .select(F.posexplode("sums").alias("dimension", "own"))
+            .groupBy("dimension").agg(F.sum("own").alias("total")).collect())
+    return np.array([row.total for row in sorted(sums)])
+
+
 def fit(df: DataFrame, vector_col: str = "embedding", n_components: int = 8) -> Whitening:
     """Learn the ``n_components`` whitening components of all usable vectors of a table.
 
@@ -95,7 +107,7 @@ def fit(df: DataFrame, vector_col: str = "embedding", n_components: int = 8) ->
         return Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), np.zeros(0), 0.0)
     size, count = common
     vectors = vectors.where(F.size("vector") == size)
-    sums = _summed(vectors, lambda rows: rows.sum(0, keepdims=True))[0]
+    sums = _dimension_sums(vectors)
 
     factor, unit = np.eye(size), np.eye(size)
     for number in range(PASSES):

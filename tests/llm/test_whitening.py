@@ -48,3 +48,10 @@ def test_few_directions_and_unusable_vectors(spark):
         model = whitening.fit(few)
         assert model.count == few.count() and len(model.components) == 0
         assert [r.whitened for r in whitening.whiten(few, model).collect()] == [[]] * few.count()
+
+
+def test_sums_of_whole_numbers_are_exact(spark):
+    rng = np.random.default_rng(3)
+    rows = rng.integers(99_000, 101_000, (1000, 3))
+    table = spark.createDataFrame([(x.tolist(),) for x in rows], "embedding array<bigint>")
+    assert whitening.fit(table.repartition(7)).sums.tolist() == rows.sum(0).tolist()

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -68,8 +68,10 @@ def build_index(df: DataFrame, path: str, id_col: str = "doc_id", text_col: str
                 ], schema=arrow)
                 segment += 1
 
-    # Small row groups keep the segments that a reader holds at once few.
+    # Small row groups keep the segments that a writer or reader holds at once few. The writer looks
+    # at a group's size after every row, as a hundred segments would be far above it.
     (source.mapInArrow(run, schema).write.option("parquet.block.size", 32 << 20)
+     .option("parquet.page.size.row.check.min", 1).option("parquet.page.size.row.check.max", 1)
      .option("compression", "zstd").parquet(path))
 
 
@@ -98,12 +100,12 @@ def item_pieces(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
 class Segment:
     """One segment of the index, opened for the words of some passages."""
 
-    def __init__(self, row: dict, vocabulary: set[bytes]):
+    def __init__(self, row: Row, vocabulary: set[bytes]):
         ends = np.frombuffer(row["ends"], np.int32)
         places = np.frombuffer(row["places"], np.int32)
         self.places = {
             word: places[ends[at - 1] if at else 0:ends[at]]
-            for at, word in enumerate(row["words"].split(b" ")) if word in vocabulary}
+            for at, word in enumerate(bytes(row["words"]).split(b" ")) if word in vocabulary}
         lengths = np.array(row["n_words"], np.int64)
         self.starts = np.concatenate([[0], (lengths + SLACK + 1).cumsum()[:-1]])
         self.ends = self.starts + lengths
@@ -129,44 +131,42 @@ class Segment:
 
 def find_pieces(index: DataFrame, pieces: list[tuple[str | None, bytes]]) -> DataFrame:
     """Matches of a block of item pieces: the text (``segment``, ``row``), the item, whether the
-    match is exact, and its first and last word (exact matches of an item that touch are one)."""
-    vocabulary = {word for _, words in pieces for word in words.split()}
+    match is exact, and its first and last word (exact matches of an item that touch are one).
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for stored in batch.to_pylist():
-                segment = Segment(stored, vocabulary)
-                for item, piece in pieces:
-                    words, hits, open_from = piece.split(), {True: [], False: []}, 0
-                    size = min(WINDOW, len(words))
-                    for at, word in enumerate(words):
-                        if word not in segment.places:
-                            open_from = at + 1
-                        elif at + 1 - open_from >= size:
-                            found, exact = segment.find(words[at + 1 - size:at + 1])
-                            hits[True].append(found[exact])
-                            hits[False].append(found[~exact])
-                    for exact, lists in hits.items():
-                        starts = np.unique(np.concatenate(lists)) if lists else np.empty(0, int)
-                        text = segment.starts.searchsorted(starts, "right") - 1
-                        new = (np.diff(starts, prepend=-size - 1) > size) | (
-                            np.diff(text, prepend=-1) > 0)
-                        first = np.flatnonzero(new)
-                        last = np.append(first[1:], len(starts))[:len(first)] - 1
-                        begin = segment.starts[text[first]]
-                        rows += zip([stored["segment"]] * len(first), text[first].tolist(),
-                                    [item] * len(first), [exact] * len(first),
-                                    (starts[first] - begin).tolist(),
-                                    (starts[last] - begin + size - 1).tolist())
-            columns = list(zip(*rows)) or [()] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, kind) for x, kind in zip(columns, (
-                    pa.int64(), pa.int32(), pa.string(), pa.bool_(), pa.int64(), pa.int64()))],
-                ["segment", "row", "item", "exact", "first", "last"])
+    Segments are large, and an Arrow batch would hold all those of a task. Plain rows reach Python
+    in batches of a few megabytes.
+    """
+    vocabulary = {word for _, words in pieces for word in words.split()}
 
-    return index.mapInArrow(run, "segment bigint, row int, item string, exact boolean, "
-                                 "first bigint, last bigint")
+    def search(stored: Row) -> Iterator[tuple]:
+        segment = Segment(stored, vocabulary)
+        for item, piece in pieces:
+            words, hits, open_from = piece.split(), {True: [], False: []}, 0
+            size = min(WINDOW, len(words))
+            for at, word in enumerate(words):
+                if word not in segment.places:
+                    open_from = at + 1
+                elif at + 1 - open_from >= size:
+                    found, exact = segment.find(words[at + 1 - size:at + 1])
+                    hits[True].append(found[exact])
+                    hits[False].append(found[~exact])
+            for exact, lists in hits.items():
+                starts = np.unique(np.concatenate(lists)) if lists else np.empty(0, int)
+                text = segment.starts.searchsorted(starts, "right") - 1
+                new = (np.diff(starts, prepend=-size - 1) > size) | (
+                    np.diff(text, prepend=-1) > 0)
+                first = np.flatnonzero(new)
+                last = np.append(first[1:], len(starts))[:len(first)] - 1
+                begin = segment.starts[text[first]]
+                yield from zip([stored["segment"]] * len(first), text[first].tolist(),
+                               [item] * len(first), [exact] * len(first),
+                               (starts[first] - begin).tolist(),
+                               (starts[last] - begin + size - 1).tolist())
+
+    found = index.select("segment", "n_words", "words", "ends", "places").rdd.flatMap(search)
+    return index.sparkSession.createDataFrame(
+        found, "segment bigint, row int, item string, exact boolean, first bigint, last bigint",
+        verifySchema=False)
 
 
 def find_passages(index: DataFrame, benchmark: DataFrame, item_id_col: str = "item_id",

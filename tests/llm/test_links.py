@@ -193,3 +193,15 @@ def test_tree_links_connect_what_the_matrix_connects():
     want = groups(60, lambda i, j: linked[i, j])
     assert groups(60, lambda i, j: frozenset((i, j)) in links) == want
     assert len(links) == 60 - len(set(want))
+
+
+def test_index_of_long_texts_is_written_in_small_groups(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    docs = spark.range(12, numPartitions=1).selectExpr(
+        "id AS doc_id", "repeat('a b c ', 500000) AS text")
+    phrases.build_index(docs, f"{tmp_path}/index")
+    file, = (tmp_path / "index").glob("*.parquet")
+    stored = pq.ParquetFile(file).metadata
+    sizes = [stored.row_group(i).total_byte_size for i in range(stored.num_row_groups)]
+    assert stored.num_rows == 12 and max(sizes) < 50 << 20 < sum(sizes)

@@ -1,6 +1,6 @@
 """Rules that tell prose from junk: repetition counts and distance from each language's habits.
 
-Documents of a language use its kinds of characters and its short common words at steady rates.
+Documents of a language use its kinds of characters and its common words at steady rates.
 Both histograms are summed over the whole corpus per declared language; a document whose own
 histograms lie far from those of every language (Jensen-Shannon distance) is not prose. Short
 texts have unsteady histograms, so each comparison asks for a minimum length.
@@ -25,10 +25,10 @@ SYMBOLS = "#*$%&|<>"
 # A text must have so many words, and at most this percentage of them in repeated 3-word windows.
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# Words of up to so many bytes are counted for the references (function words are short, and
-# their number is bounded), and so many of the most frequent become bins of the histogram.
-COMMON_WORD_BYTES = 4
+# So many of a language's most frequent words become bins of its histogram.
 COMMON_WORDS = 40
+# A task hands its counts on when it holds so many.
+HELD_COUNTS = 200_000
 # Languages with at least so many counted words get a reference; with fewer, chance alone would
 # drive the common words apart.
 MIN_LANGUAGE_WORDS = 2000
@@ -90,12 +90,18 @@ class References:
 
 
 def language_counts(df: DataFrame, text_col: str, language_col: str) -> DataFrame:
-    """Per language: bytes by kind (``kind`` 0 to 7), its words (``kind`` -1) and each short
+    """Per language: bytes by kind (``kind`` 0 to 7), its words (``kind`` -1) and each different
     word (``kind`` -2), counted over all rows with a language."""
     source = df.where(column(language_col).isNotNull() & column(text_col).isNotNull()).select(
         column(language_col).cast("string").alias("language"),
         column(text_col).cast("string").cast("binary").alias("text"))
 
+    def table(counts: Counter) -> pa.RecordBatch:
+        languages, kinds, words = zip(*counts)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(languages), pa.array(kinds, pa.int32()), pa.array(words, pa.binary()),
+             pa.array(counts.values(), pa.int64())], ["language", "kind", "word", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
@@ -109,14 +115,13 @@ def language_counts(df: DataFrame, text_col: str, language_col: str) -> DataFram
                     counts[language, -1, b""] += len(words)
                     for kind, n in enumerate(character_kinds(whole).tolist()):
                         counts[language, kind, b""] += n
-                    for word, n in Counter(
-                            w for w in words if len(w) <= COMMON_WORD_BYTES).items():
+                    for word, n in Counter(words).items():
                         counts[language, -2, word] += n
+                if len(counts) > HELD_COUNTS:
+                    yield table(counts)
+                    counts = Counter()
         if counts:
-            languages, kinds, words = zip(*counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(languages), pa.array(kinds, pa.int32()), pa.array(words, pa.binary()),
-                 pa.array(counts.values(), pa.int64())], ["language", "kind", "word", "n"])
+            yield table(counts)
 
     return (source.mapInArrow(run, "language string, kind int, word binary, n bigint")
             .groupBy("language", "kind", "word").agg(F.sum("n").alias("n")))
@@ -125,15 +130,16 @@ def language_counts(df: DataFrame, text_col: str, language_col: str) -> DataFram
 def learn_references(df: DataFrame, text_col: str = "text",
                      language_col: str = "lang") -> References:
     """The languages' histograms over the whole corpus; for each, ``COMMON_WORDS`` and a few more
-    rows are collected."""
+    rows are collected. The ranking is filtered at once, so Spark drops rarer words before it
+    brings those of a language together."""
     counts = language_counts(df, text_col, language_col)
     per_language = Window.partitionBy("language")
     order = per_language.orderBy(F.when(F.col("kind") == -2, F.col("n")).desc_nulls_first(),
                                  "word")
     ranked = (counts.withColumn("rank", F.row_number().over(order))
+              .where(F.col("rank") <= COMMON_WORDS + N_KINDS + 1)
               .withColumn("n_words", F.max(F.when(F.col("kind") == -1, F.col("n")))
-                          .over(per_language))
-              .where(F.col("rank") <= COMMON_WORDS + N_KINDS + 1))
+                          .over(per_language)))
     rows = (ranked.where(F.col("n_words") >= MIN_LANGUAGE_WORDS)
             .select("language", "kind", "word", "n").collect())
     languages = sorted({row.language for row in rows})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.config import ENROLMENT
 from cohortscope.plans import approximate, engagement, products
+from cohortscope.sources.csv import same_rows
 from tests.conftest import data_dir
 
 
@@ -120,3 +121,14 @@ def test_retention_never_rises_and_bounds_activity(spark):
         series.sort(key=lambda r: r.week_number)
         assert [r.week_number for r in series] == list(range(0, 40))
         assert all(a.n_retained >= b.n_retained for a, b in zip(series, series[1:]))
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_same_rows_counts_copies_and_moves_rows_once(spark):
+    a, b, c = (spark.createDataFrame(rows, "x bigint, y string") for rows in (
+        [(1, None), (1, None), (2, "a")], [(2, "a"), (1, None), (1, None)],
+        [(1, None), (2, "a"), (2, "a")]))
+    assert same_rows(a, b).first().same and not same_rows(a, c).first().same
+    assert plan(same_rows(a, b)).count("Exchange hashpartitioning") == 1

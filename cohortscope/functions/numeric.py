@@ -56,3 +56,15 @@ def days_late(submitted: str | Column, due: str | Column) -> Column:
 def count_where(condition: Column) -> Column:
     """Number of rows where ``condition`` holds (NULL does not count), as a bigint."""
     return F.sum(F.when(condition, F.lit(1)).otherwise(F.lit(0))).cast("long")
+
+
+# Numbers that one bit mask can tell apart: nine weeks of days.
+MASK_BITS = 63
+
+
+def bit_mask(number: str, start: int) -> Column:
+    """Aggregate: a mask whose bit ``i`` says that ``start + i`` is among the values of ``number``;
+    NULL if none of ``start`` to ``start + MASK_BITS - 1`` is."""
+    place = (F.col(number) - start).cast("int")
+    return F.bit_or(F.when(F.col(number).between(start, start + MASK_BITS - 1), F.call_function(
+        "shiftleft", F.lit(1).cast("long"), place)))

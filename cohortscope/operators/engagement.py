@@ -6,11 +6,11 @@ work per enrolment is bounded by the day range, however many rows an enrolment h
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortscope.config import COHORT, EARLY_CUTOFF_DAY, ENROLMENT
-from cohortscope.functions.numeric import ratio, week_number
+from cohortscope.functions.numeric import MASK_BITS, bit_mask, ratio, week_number
 from cohortscope.operators.features import early_activity
 from cohortscope.operators.joins import broadcast_if_small, with_cohort
 
@@ -134,17 +134,26 @@ def cohort_retention_curve(
     with a click row in the week, those still engaged (last click week at or after it) and
     both as shares of the cohort's enrolments.
 
-    One shuffle of the click log gives each enrolment its set of active weeks (bounded by the
-    course's weeks) and its last week; counts per cohort and week follow from small
-    aggregates, and the running "still engaged" count is a window over at most one row per
+    One shuffle of the click log gives each enrolment its active weeks, as bit masks that tasks
+    combine without sorting their rows, and its last week; counts per cohort and week follow from
+    small aggregates, and the running "still engaged" count is a window over at most one row per
     week of a cohort.
     """
     roster = enrolments(student_info)
     weeks = student_vle.withColumn("week_number", week_number("date"))
+    starts = range(first_week, last_week + 1, MASK_BITS)
     per_enrolment = (weeks.groupBy(*ENROLMENT).agg(
-        F.collect_set("week_number").alias("_weeks"), F.max("week_number").alias("_last"))
+        F.max("week_number").alias("_last"),
+        *[bit_mask("week_number", start).alias(f"_from{i}") for i, start in enumerate(starts)])
         .join(roster, ENROLMENT, "left_semi"))
-    active = (per_enrolment.select(*COHORT, F.explode("_weeks").alias("week_number"))
+
+    def weeks_of(mask: str, start: int) -> Column:
+        places = F.sequence(F.lit(0), F.lit(min(MASK_BITS - 1, last_week - start)))
+        own = F.filter(places, lambda place: F.getbit(mask, place) == 1)
+        return F.transform(own, lambda place: place.cast("long") + start)
+
+    active_weeks = F.concat(*[weeks_of(f"_from{i}", start) for i, start in enumerate(starts)])
+    active = (per_enrolment.select(*COHORT, F.explode(active_weeks).alias("week_number"))
               .groupBy(*COHORT, "week_number").agg(F.count(F.lit(1)).alias("n_active")))
     last = (per_enrolment.groupBy(*COHORT, F.col("_last").alias("week_number"))
             .agg(F.count(F.lit(1)).alias("_n_last")))

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from cohortscope.config import ENROLMENT
+from cohortscope.operators import engagement as operators
 from cohortscope.plans import approximate, engagement, products
 from cohortscope.sources.csv import same_rows
 from tests.conftest import data_dir
@@ -126,6 +127,16 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_active_weeks_beyond_one_mask(spark):
+    info = spark.createDataFrame([(1, "A", "J"), (2, "A", "J")], ENROLMENT)
+    clicks = spark.createDataFrame([(1, "A", "J", day) for day in (-14, 0, 434, 441, 490)],
+                                   [*ENROLMENT, "date"])
+    curve = operators.cohort_retention_curve(info, clicks, -2, 69)
+    assert "ObjectHashAggregate" not in plan(curve)  # it sorts a task's rows if keys are many
+    assert {r.week_number: r.n_active for r in curve.collect()} == {
+        week: int(week in (-1, 0, 62, 63)) for week in range(-2, 70)}
+
+
 def test_same_rows_counts_copies_and_moves_rows_once(spark):
     a, b, c = (spark.createDataFrame(rows, "x bigint, y string") for rows in (
         [(1, None), (1, None), (2, "a")], [(2, "a"), (1, None), (1, None)],

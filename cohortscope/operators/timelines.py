@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.config import COHORT, ENROLMENT
 from cohortscope.functions import labels
-from cohortscope.functions.numeric import week_number
+from cohortscope.functions.numeric import MASK_BITS, bit_mask, week_number
 from cohortscope.operators.features import unbanked_submissions
 from cohortscope.operators.joins import broadcast_if_small
 
@@ -147,21 +147,27 @@ def best_cuts(series: np.ndarray) -> np.ndarray:
 
 def engagement_change_points(student_info: DataFrame, courses: DataFrame,
                              student_vle: DataFrame) -> DataFrame:
-    """Per enrolment, the weeks in which its number of active days shifts to a lasting new level."""
+    """Per enrolment, the weeks in which its number of active days shifts to a lasting new level.
+
+    Active days are kept as bit masks of nine weeks each, which tasks combine without sorting their
+    rows.
+    """
     weeks = courses.select(*COHORT, F.floor(F.col("module_presentation_length") / 7).alias("weeks"))
+    longest = weeks.agg(F.max("weeks")).first()[0] or 0
+    starts = range(1, 7 * max(longest, 1) + 1, MASK_BITS)
+    masks = [F.coalesce(bit_mask("date", start), F.lit(0).cast("long")) for start in starts]
     days = (student_vle.join(broadcast_if_small(weeks), COHORT)
             .where((F.col("date") >= 1) & (F.col("date") <= 7 * F.col("weeks")))
-            .groupBy(*ENROLMENT, "weeks").agg(F.collect_set("date").alias("days")))
+            .groupBy(*ENROLMENT, "weeks").agg(F.array(*masks).alias("days")))
     # An enrolment without an active day has no shift, so it needs no series.
     known = days.join(student_info.select(*ENROLMENT).distinct(), ENROLMENT, "left_semi")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["weeks"].to_numpy()
-            counts = np.diff(batch["days"].offsets.to_numpy())
-            series = np.zeros((batch.num_rows, lengths.max(initial=0)))
-            np.add.at(series, (np.repeat(np.arange(batch.num_rows), counts),
-                               (batch["days"].flatten().to_numpy() - 1) // 7), 1)
+            masks = batch["days"].flatten().to_numpy().reshape(batch.num_rows, len(starts), 1)
+            in_weeks = masks >> np.arange(0, MASK_BITS, 7) & 127
+            series = np.bitwise_count(in_weeks).reshape(batch.num_rows, -1).astype(float)
             for size in np.unique(lengths):
                 rows = np.flatnonzero(lengths == size)
                 own = series[rows, :size]

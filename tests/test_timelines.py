@@ -139,3 +139,8 @@ def test_active_students_in_range(spark, tmp_path):
     again = {tuple(row)[:4]: row.approx_active_students
              for row in operators.active_students_in_range(stored).collect()}
     assert again == pytest.approx(found, rel=0.02)
+
+
+def test_active_days_are_combined_without_sorting_rows(spark):
+    found = timelines.engagement_change_points(spark, data_dir("sf0.001"))
+    assert "ObjectHashAggregate" not in found._jdf.queryExecution().executedPlan().toString()

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortscope.llm.components import connected_components
 from cohortscope.llm.joins import join_common
-from cohortscope.llm.rows import column, free_name, slices
+from cohortscope.llm.rows import BROADCAST_ROWS, column, free_name, slices
 from cohortscope.operators.joins import broadcast_if_small
 from cohortscope.session import checkpoint_dir, fresh_dir
 from cohortscope.sources.store import discard
@@ -46,9 +46,9 @@ _EVEN_BITS = 0x5555555555555555
 PART_SIZE = 128
 # Lines that one task compares with the first line of an entry.
 FIRST_PARTS = 4096
-# Tables of up to so many rows (of a few numbers each) are sent to all executors instead of moving
-# the texts.
-BROADCAST_ROWS = 1_000_000
+# Bytes of lines whose hashes are computed at once; they fit into a core's own cache, which is twice as
+# fast as larger portions and takes little memory.
+PORTION = 1 << 17
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(0, 2**31, BANDS * BAND_HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -85,6 +85,13 @@ def _runs(wide: bytes) -> np.ndarray:
 def band_codes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """One row of band codes for each plain line, and one of its sketch. Each band mixes its hashes
     in its own way, so codes of different bands do not meet."""
+    portion = np.cumsum([len(line) for line in lines]) // PORTION
+    cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1), len(lines)]
+    codes, sketches = zip(*(_band_codes(lines[start:end]) for start, end in zip(cuts, cuts[1:])))
+    return np.concatenate(codes), np.concatenate(sketches)
+
+
+def _band_codes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     wide = [_wide(line) for line in lines]
     lengths = np.array([len(line) // 2 for line in wide])
     runs = _runs(b"".join(wide))

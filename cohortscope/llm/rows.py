@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cohortscope.operators.joins import broadcast_if_small
+from cohortscope.session import checkpoint_dir
+
 # Texts handled at once; bounds a task's memory when an Arrow batch holds many long texts.
 SLICE_BYTES = 4 << 20
+# Tables of up to so many rows (of a few numbers each) are sent to all executors instead of moving
+# the texts.
+BROADCAST_ROWS = 1_000_000
 
 
 def column(name: str) -> Column:
@@ -33,9 +39,12 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def join_on_id(df: DataFrame, id_col: str, ids: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of ``df`` with a table of ids; missing ids match one another."""
+    """Semi or anti join of ``df`` with a table of ids; missing ids match one another. The ids are
+    stored, and sent to the rows unless they are very many, so the texts stay where they are."""
+    checkpoint_dir(df.sparkSession)
     name = free_name(df, "wanted_id")
-    return df.join(ids.toDF(name).distinct(), column(id_col).eqNullSafe(column(name)), how)
+    wanted = broadcast_if_small(ids.toDF(name).distinct().checkpoint(), BROADCAST_ROWS)
+    return df.join(wanted, column(id_col).eqNullSafe(column(name)), how)
 
 
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:

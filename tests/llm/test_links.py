@@ -3,11 +3,13 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import pytest
 
 from cohortscope.llm import entries, lines, phrases, simhash
 from cohortscope.llm.components import connected_components
+from cohortscope.llm.rows import join_on_id
 
 
 def groups(n: int, linked) -> list[int]:
@@ -205,3 +207,27 @@ def test_index_of_long_texts_is_written_in_small_groups(spark, tmp_path):
     stored = pq.ParquetFile(file).metadata
     sizes = [stored.row_group(i).total_byte_size for i in range(stored.num_row_groups)]
     assert stored.num_rows == 12 and max(sizes) < 50 << 20 < sum(sizes)
+
+
+def test_codes_of_many_lines_take_little_memory():
+    # Made up for the test.
+    draw = random.Random(5)
+    many = [b"line %d of %d" % (i, draw.randrange(10**40)) for i in range(40_000)]
+    tracemalloc.start()
+    codes, sketches = lines.band_codes(many)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * sum(map(len, many))
+    alone = [lines.band_codes([line]) for line in many[::4001]]
+    assert [c[0].tolist() for c, _ in alone] == codes[::4001].tolist()
+    assert [s[0].tolist() for _, s in alone] == sketches[::4001].tolist()
+
+
+def test_rows_stay_where_they_are_when_chosen_by_id(spark):
+    docs = spark.range(0, 1000, 1, 4).selectExpr("nullif(id, 7) AS doc_id", "'a text' AS text")
+    wanted = spark.createDataFrame([(None,), (3,), (3,), (2000,)], "doc_id bigint")
+    kept = join_on_id(docs, "doc_id", wanted, "left_semi")
+    assert {row.doc_id for row in kept.collect()} == {None, 3}
+    assert join_on_id(docs, "doc_id", wanted, "left_anti").count() == 998
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.rdd.getNumPartitions() == 4

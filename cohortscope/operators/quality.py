@@ -54,6 +54,20 @@ def _count_unmatched(facts: DataFrame, keys: list[str], parents: DataFrame) -> C
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long")).scalar()
 
 
+def _rows_per_enrolment(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per enrolment, how many rows each table has, in a column named after the table.
+
+    All tables go into one aggregation, so a task holds each of its enrolments once, and nothing is
+    sorted for a join.
+    """
+    rows = None
+    for name, df in tables.items():
+        part = df.select(*ENROLMENT, *[F.lit(int(other == name)).cast("long").alias(other)
+                                       for other in tables])
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.groupBy(*ENROLMENT).agg(*[F.sum(name).alias(name) for name in tables])
+
+
 def orphan_records(
     student_info: DataFrame,
     student_registration: DataFrame,
@@ -63,30 +77,36 @@ def orphan_records(
     vle: DataFrame,
 ) -> DataFrame:
     """Per (table, parent kind): rows whose parent enrolment, assessment or site is missing."""
-    known = broadcast_if_small(assessments.select("id_assessment", *["code_module",
-                                                                     "code_presentation"]))
-    with_cohort = student_assessment.join(known, "id_assessment", "inner")
-    checks = [
-        ("student_registration", "enrolment", student_registration,
-         _count_unmatched(student_registration, ENROLMENT, student_info)),
-        ("student_vle", "enrolment", student_vle,
-         _count_unmatched(student_vle, ENROLMENT, student_info)),
-        ("student_vle", "resource", student_vle,
-         _count_unmatched(student_vle, ["id_site"], vle)),
-        ("student_assessment", "assessment", student_assessment,
-         _count_unmatched(student_assessment, ["id_assessment"], assessments)),
-        ("student_assessment", "enrolment", student_assessment,
-         _count_unmatched(with_cohort, ENROLMENT, student_info)),
-        ("student_info", "registration", student_info,
-         _count_unmatched(student_info, ENROLMENT, student_registration)),
-    ]
+    known = broadcast_if_small(assessments.select("id_assessment", *COHORT))
+    per_enrolment = _rows_per_enrolment({
+        "student_info": student_info, "student_registration": student_registration,
+        "student_vle": student_vle,
+        "student_assessment": student_assessment.join(known, "id_assessment", "inner")})
+    no_key = F.lit(False)
+    for key in ENROLMENT:
+        no_key = no_key | F.col(key).isNull()
+
+    def n_rows(df: DataFrame) -> Column:
+        return df.agg(F.count(F.lit(1))).scalar()
+
+    checks = [("student_registration", "enrolment", "student_info", student_registration),
+              ("student_vle", "enrolment", "student_info", student_vle),
+              ("student_assessment", "enrolment", "student_info", student_assessment),
+              ("student_info", "registration", "student_registration", student_info)]
+    orphans = per_enrolment.agg(*[
+        F.coalesce(F.sum(F.when(no_key | (F.col(parent) == 0), F.col(table))), F.lit(0))
+        .alias(f"{table}_orphans") for table, _, parent, _ in checks])
+    by_enrolment = orphans.select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(kind).alias("parent"),
+                 F.col(f"{table}_orphans").alias("n_orphans"), n_rows(df).alias("n_rows"))
+        for table, kind, _, df in checks])))
     parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(table).alias("table_name"), F.lit(parent).alias("parent"),
-        orphans.alias("n_orphans"), "n_rows") for table, parent, df, orphans in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        F.lit(table).alias("table_name"), F.lit(kind).alias("parent"),
+        _count_unmatched(df, [key], parents).alias("n_orphans"), "n_rows")
+        for table, kind, key, df, parents in [
+            ("student_vle", "resource", "id_site", student_vle, vle),
+            ("student_assessment", "assessment", "id_assessment", student_assessment, assessments)]]
+    return by_enrolment.unionByName(parts[0]).unionByName(parts[1])
 
 
 # Copies of a row that one task writes; a larger group of copies is spread over several.

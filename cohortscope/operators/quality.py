@@ -145,7 +145,8 @@ def classify_rows(groups: DataFrame, checks: list[tuple[str, Column]]) -> DataFr
     why = F.lit(None).cast("string")
     for reason, failing in reversed(checks):
         why = F.when(failing, F.lit(reason)).otherwise(why)
-    data = [F.col(f"`{c}`") for c in groups.columns if not c.startswith("_")]
+    # Columns of their own make both parts below read the groups alike, so these are shuffled once.
+    data = [F.col(f"`{c}`").alias(c) for c in groups.columns if not c.startswith("_")]
     copies = F.col("_copies").cast("int")
     few = groups.where(F.col("_copies") <= COPIES_PER_TASK).select(*data, F.explode(
         F.when(why.isNotNull(), F.array_repeat(why, copies)).otherwise(

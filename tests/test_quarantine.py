@@ -63,3 +63,25 @@ def test_all_reasons_together_are_the_input(spark, tmp_path):
         stored = spark.read.parquet(f"{tmp_path}/{name}").drop("reason")
         assert stored.exceptAll(t.table(name)).count() == 0
         assert stored.count() == t.table(name).count()
+
+
+def test_clicks_are_shuffled_once(spark, tmp_path):
+    enrolment = "code_module string, code_presentation string, id_student bigint"
+    known = spark.createDataFrame([("A", "1", 1)], enrolment)
+    spark.createDataFrame([("A", "1", 1, 10, 0, 3)] * 2, enrolment + ", id_site bigint, date bigint"
+                          ", sum_click bigint").write.parquet(f"{tmp_path}/student_vle.parquet")
+    assessments = spark.createDataFrame([(7, "A", "1")], "id_assessment bigint, code_module string,"
+                                        " code_presentation string")
+    submissions = spark.createDataFrame([(7, 1, 0)], "id_assessment bigint, id_student bigint, "
+                                        "is_banked int")
+    clicks = quality.quarantine_split(
+        known, known, submissions, assessments, load_inputs(spark, str(tmp_path)).student_vle,
+        spark.createDataFrame([(10,)], "id_site bigint"))["student_vle"]
+    assert sorted(row.reason for row in clicks.collect()) == ["clean", "repeated_row"]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = clicks.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len([line for line in plan.splitlines()
+                if "+- Exchange hashpartitioning" in line and "sum_click" in line]) == 1

@@ -143,6 +143,15 @@ def _best_unopened(block: pd.DataFrame, likeness: pd.DataFrame) -> pd.DataFrame:
                          "score": best[row, place]})[columns]
 
 
+def _resources_used(student_vle: DataFrame, vle: DataFrame) -> DataFrame:
+    """The resources of its cohort that each enrolment opened, each once. A number stands for the
+    cohort and resource meanwhile, which keeps what a task must remember of its clicks small."""
+    sites = broadcast_if_small(vle.select(*COHORT, "id_site").distinct().withColumn(
+        "place", F.monotonically_increasing_id()).checkpoint())
+    return (student_vle.join(sites, [*COHORT, "id_site"]).select("id_student", "place").distinct()
+            .join(sites, "place").drop("place"))
+
+
 def resource_suggestions(student_info: DataFrame, vle: DataFrame,
                          student_vle: DataFrame) -> DataFrame:
     """For each enrolment, up to ten resources of its course that it has not opened and that are
@@ -153,9 +162,7 @@ def resource_suggestions(student_info: DataFrame, vle: DataFrame,
     sums make the likeness that every block is then scored with.
     """
     checkpoint_dir(student_info.sparkSession)
-    lists = (student_vle.select(*ENROLMENT, "id_site").distinct()
-             .join(broadcast_if_small(vle.select(*COHORT, "id_site").distinct()),
-                   [*COHORT, "id_site"])
+    lists = (_resources_used(student_vle, vle)
              .join(student_info.select(*ENROLMENT).distinct(), ENROLMENT, "left_semi")
              .groupBy(*ENROLMENT).agg(F.collect_list("id_site").alias("sites")).checkpoint())
     blocks = broadcast_if_small(lists.groupBy(*COHORT).agg(

@@ -181,3 +181,17 @@ def test_resource_suggestions(spark, folder, block_size, monkeypatch):
     assert found.keys() == want.keys()
     for which, (site, score) in want.items():
         assert found[which][0] == site and found[which][1] == pytest.approx(score), which
+
+
+def test_resources_used_are_told_apart_by_two_numbers(spark):
+    vle = spark.createDataFrame([("A", "1", 10), ("A", "1", 11), ("B", "1", 10)],
+                                "code_module string, code_presentation string, id_site bigint")
+    clicks = spark.createDataFrame(
+        [("A", "1", 1, 10)] * 2 + [("B", "1", 1, 10), ("B", "1", 1, 11), (None, "1", 1, 10)],
+        "code_module string, code_presentation string, id_student bigint, id_site bigint")
+    used = resources._resources_used(clicks, vle)
+    assert sorted(used.select("code_module", "id_student", "id_site").collect()) == [
+        ("A", 1, 10), ("B", 1, 10)]
+    plan = used._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "HashAggregate(keys" in line]
+    assert keys and not any("code_module" in line for line in keys)

@@ -46,8 +46,8 @@ _EVEN_BITS = 0x5555555555555555
 PART_SIZE = 128
 # Lines that one task compares with the first line of an entry.
 FIRST_PARTS = 4096
-# Bytes of lines whose hashes are computed at once; they fit into a core's own cache, which is twice as
-# fast as larger portions and takes little memory.
+# Bytes of lines whose hashes are computed at once; they fit into a core's own cache, which is twice
+# as fast as larger portions and takes little memory.
 PORTION = 1 << 17
 
 _RANDOM = np.random.default_rng(11)

@@ -26,8 +26,11 @@ HASH_WINDOW = 16
 CHUNK_BYTES = 512
 # Words and chunks remembered per Python worker. When there are more, only the words of the texts at
 # hand stay, and no chunks; what is forgotten is encoded again, with the same result.
-MAX_WORDS = 400_000
+MAX_WORDS = 100_000
 MAX_CHUNKS = 10_000
+# Words given to the tokenizer at once. What it returns for a word takes far more memory than the
+# ids, and a worker keeps for later tasks what it once took.
+WORDS_AT_ONCE = 5_000
 
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**32, 256, dtype=np.uint32)
 
@@ -62,16 +65,18 @@ class ChunkEncoder:
         self.names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
 
     def learn(self, texts: list[bytes]) -> None:
-        """Encode the words of some texts that were not seen before, all at once."""
+        """Encode the words of some texts that were not seen before, many at once."""
         seen = {w for text in texts for w in text.split()}
         if len(self.words) > MAX_WORDS:
             self.words = {w: ids for w, ids in self.words.items() if w in seen}
         new = list(seen.difference(self.words))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new],
-                                                 add_special_tokens=False)
-        # Tuples of the same few integers take far less memory than those the library makes.
-        self.words.update((w, tuple(map(self.ids.__getitem__, x.ids)))
-                          for w, x in zip(new, found))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = new[start:start + WORDS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in part],
+                                                     add_special_tokens=False)
+            # Tuples of the same few integers take far less memory than those the library makes.
+            self.words.update((w, tuple(map(self.ids.__getitem__, x.ids)))
+                              for w, x in zip(part, found))
 
     def _words(self, words: list[bytes]) -> list[int]:
         """Ids of words in order."""

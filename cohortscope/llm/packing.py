@@ -9,8 +9,6 @@ of each length. The rows stay where they are and learn their place from their ra
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -24,56 +22,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cohortscope.llm import tokens
 from cohortscope.llm.rows import column, slices
 from cohortscope.session import checkpoint_dir
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-# Words remembered per Python worker, in two generations; a forgotten word is encoded again.
-MAX_WORDS = 600_000
-_STOPPED = re.compile(r".*[^\W_][.,]", re.DOTALL)
+# Words remembered per Python worker, in each of two generations; a forgotten word is encoded again.
+MAX_WORDS = 400_000
 
 
-class WordIds:
-    """Token ids of texts as little-endian 32-bit integers, put together from those of words.
-
-    For vocabularies that split at white space, lower all letters and keep a full stop or comma
-    apart from the letter before it.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.words: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Bring all ``words`` into memory."""
-        new = words.difference(self.words)
-        known = new.intersection(self.older)
-        self.words.update((word, self.older[word]) for word in known)
-        texts = {word: word.decode() for word in new.difference(known)}
-        stopped = {word for word, text in texts.items() if _STOPPED.fullmatch(text)}
-        if stopped:
-            self._learn({word[:-1] for word in stopped} | {b".", b","})
-            self.words.update((word, self.words[word[:-1]] + self.words[word[-1:]])
-                              for word in stopped)
-        rest = [word for word in texts if word not in stopped]
-        found = self.tokenizer.encode_batch_fast([texts[word] for word in rest],
-                                                 add_special_tokens=False)
-        self.words.update((word, array("I", x.ids).tobytes()) for word, x in zip(rest, found))
+class WordIds(tokens.WordIds):
+    """Token ids of texts, put together from those of words."""
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text in UTF-8."""
-        # The marks of special tokens are the only words in which capital letters count.
-        words = [(text if b"<|" in text else text.lower()).split() for text in texts]
-        if len(self.words) > MAX_WORDS:
-            self.words, self.older = {}, self.words
-        self._learn(set(chain.from_iterable(words)))
+        words = [text.split() for text in texts]
+        self.learn_words(set(chain.from_iterable(words)), MAX_WORDS)
         return [b"".join(map(self.words.__getitem__, own)) for own in words]
 
 

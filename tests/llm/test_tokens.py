@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortscope.llm import queries, tokens
+from cohortscope.llm import packing, queries, tokens
 
 
 class Watched:
@@ -29,7 +29,7 @@ def test_many_new_words_are_encoded_in_portions():
     assert own.encode(text.encode()) == whole.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("kind", [tokens.ChunkEncoder])
+@pytest.mark.parametrize("kind", [tokens.ChunkEncoder, packing.WordIds])
 def test_letters_need_the_model_alone_and_other_words_come_in_portions(kind):
     own = kind(queries.word_vocabulary())
     whole = own.tokenizer
